@@ -7,6 +7,8 @@ player holding a large share of the rows is spread over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -43,23 +45,25 @@ def game_context(df: DataFrame) -> DataFrame:
     )
 
 
-def feature_table(raw: DataFrame, lag: int = 0, player: str = "PlayerId", block: int = DEFAULT_BLOCK) -> DataFrame:
-    """The model dataset: raw log plus home flag, opponent, rolling form, usage,
-    opponent form and next-game points. No row is dropped.
-
-    ``lag=0`` includes the current game in every window, as the points models
-    are defined (their label then sits inside the features). ``lag=1`` shifts
-    every window one game back, so features use only earlier games.
-    """
-    if lag not in (0, 1):
-        raise ValueError("lag must be 0 or 1")
-    staged = (
-        game_context(raw)
-        .withColumn("pointsPerMinute", ratio_or_zero("PTS", "MIN"))
+def with_measures(df: DataFrame) -> DataFrame:
+    """Add the per-game measures the windows read: points and minutes as doubles
+    (NaN as null) and points per minute by the zero-minute rule of the feature table."""
+    return (
+        df.withColumn("pointsPerMinute", ratio_or_zero("PTS", "MIN"))
         .withColumn("_pts", as_double("PTS"))
         .withColumn("_min", as_double("MIN"))
     )
-    placed = positions(staged, [player], "GAME_DATE", out="_pos")
+
+
+def add_player_windows(
+    df: DataFrame, player: str, date_col: str = "GAME_DATE", lag: int = 0, block: int = DEFAULT_BLOCK
+) -> DataFrame:
+    """Rolling form over the player's last 5 and 10 games and next-game points.
+
+    Expects :func:`with_measures` columns. A mean is null unless its window
+    holds the full number of games, all with values.
+    """
+    placed = positions(df, [player], date_col, out="_pos")
 
     def player_windows(w: WindowSpec):
         out = []
@@ -69,10 +73,22 @@ def feature_table(raw: DataFrame, lag: int = 0, player: str = "PlayerId", block:
         for n in (5, 10):
             out.append((f"pointsPerMinuteLast{n}", full_mean(F.col("pointsPerMinute"), w, 1 - n - lag, -lag)))
         out.append(("pointsNextGame", F.lead(F.col("_pts"), 1).over(w)))
+        out.append(("prevPoints", F.lag(F.col("_pts"), 1).over(w)))
+        out.append(("prevMinutes", F.lag(F.col("_min"), 1).over(w)))
         return out
 
-    rolled = blocked_window(placed, [player], "_pos", back=9 + lag, ahead=1, build=player_windows, block=block)
-    met = positions(rolled, [player, OPPONENT], "GAME_DATE", out="_opos")
+    return blocked_window(placed, [player], "_pos", back=9 + lag, ahead=1, build=player_windows, block=block)
+
+
+def add_opponent_windows(
+    df: DataFrame, player: str, date_col: str = "GAME_DATE", lag: int = 0, block: int = DEFAULT_BLOCK
+) -> DataFrame:
+    """Mean points and minutes over the last 3 meetings with the same opponent.
+
+    Expects :func:`with_measures` columns and the opponent column; rows without
+    an opponent get nulls and do not count as meetings.
+    """
+    met = positions(df, [player, OPPONENT], date_col, out="_opos")
 
     def opponent_windows(w: WindowSpec):
         return [
@@ -80,7 +96,22 @@ def feature_table(raw: DataFrame, lag: int = 0, player: str = "PlayerId", block:
             ("minutesVsOpponentLast3", full_mean(F.col("_min"), w, -2 - lag, -lag)),
         ]
 
-    both = blocked_window(met, [player, OPPONENT], "_opos", back=2 + lag, ahead=0, build=opponent_windows, block=block)
+    return blocked_window(met, [player, OPPONENT], "_opos", back=2 + lag, ahead=0, build=opponent_windows, block=block)
+
+
+def feature_table(raw: DataFrame, lag: int = 0, player: str = "PlayerId", block: int = DEFAULT_BLOCK) -> DataFrame:
+    """The model dataset: raw log plus home flag, opponent, rolling form, usage,
+    opponent form and next-game points. No row is dropped.
+
+    ``lag=0`` includes the current game in every window, as the points models
+    are defined (their label then sits inside the features). ``lag=1`` shifts
+    every window one game back, so features use only earlier games.
+    """
+    if lag not in (0, 1):
+        raise ValueError("lag must be 0 or 1")
+    staged = with_measures(game_context(raw))
+    rolled = add_player_windows(staged, player, lag=lag, block=block)
+    both = add_opponent_windows(rolled, player, lag=lag, block=block)
     return both.select(*schemas.FEATURE_TABLE_COLUMNS)
 
 
@@ -199,8 +230,11 @@ def aligned_rows(history: DataFrame) -> DataFrame:
     return _complete(history, sorted(set(cols)))
 
 
-def complete_model_rows(features: DataFrame) -> DataFrame:
-    """Points-model input: the six form features and PTS, incomplete rows dropped."""
+def complete_model_rows(features: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Points-model input: the six form features and PTS, incomplete rows dropped.
+
+    ``keep`` names extra feature-table columns to carry along at the end.
+    """
     cols = schemas.POINTS_FEATURES + [schemas.POINTS_LABEL]
     return _complete(features, cols).select(
         "row_id",
@@ -208,6 +242,7 @@ def complete_model_rows(features: DataFrame) -> DataFrame:
         "PlayerName",
         *schemas.POINTS_FEATURES,
         F.col("PTS").cast("double").alias("PTS"),
+        *keep,
     )
 
 
