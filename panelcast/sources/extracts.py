@@ -92,7 +92,11 @@ def ingest_gaps(
 
 
 def current_extract_ids(game_logs: DataFrame) -> DataFrame:
-    """One row per (Player_ID, season): the extract landed last (ties to the larger id)."""
+    """One row per (Player_ID, season): the extract landed last (ties to the larger id).
+
+    Built from a per-(extract, player, season) aggregate, so it has one row per
+    landed unit rather than per line and is small enough to broadcast.
+    """
     extracts = game_logs.groupBy("extract_id", "Player_ID", "season").agg(
         F.max("landed_at").alias("landed_at")
     )
@@ -102,23 +106,48 @@ def current_extract_ids(game_logs: DataFrame) -> DataFrame:
 
 
 def current_extracts(game_logs: DataFrame) -> DataFrame:
-    """Only the lines of each (player, season)'s current extract, values unchanged."""
-    current = current_extract_ids(game_logs).select("extract_id")
-    return game_logs.join(current, "extract_id", "left_semi").select(*schemas.GAME_LOG_COLUMNS)
+    """Only the lines of each (player, season)'s current extract, values unchanged.
+
+    A line stays when its own (Player_ID, season) group picks its extract, so a
+    stray line of another player inside an extract follows that player's group.
+    """
+    current = current_extract_ids(game_logs)
+    return game_logs.join(current, ["Player_ID", "season", "extract_id"], "left_semi").select(
+        *schemas.GAME_LOG_COLUMNS
+    )
 
 
 def extract_manifest(game_logs: DataFrame) -> DataFrame:
-    """One row per landed extract: owner, size, game-date range, lateness and currency."""
+    """One row per landed extract: owner, size, game-date range, lateness and currency.
+
+    An extract may hold stray lines of other players; its owner is the
+    (Player_ID, season) with the most lines, ties to the smaller Player_ID.
+    """
     dated = game_logs.withColumn("_date", parse_game_date("GAME_DATE"))
-    per_extract = dated.groupBy("extract_id").agg(
-        F.first("Player_ID").alias("Player_ID"),
-        F.first("season").alias("season"),
+    per_unit = dated.groupBy("extract_id", "Player_ID", "season").agg(
         F.max("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("lines"),
         F.min("_date").alias("first_game_date"),
         F.max("_date").alias("last_game_date"),
     )
-    current = current_extract_ids(game_logs).select("extract_id", F.lit(True).alias("_cur"))
+    per_extract = per_unit.groupBy("extract_id").agg(
+        F.max_by(
+            F.struct("Player_ID", "season"), F.struct(F.col("lines"), (-F.col("Player_ID")).alias("_p"))
+        ).alias("_owner"),
+        F.max("landed_at").alias("landed_at"),
+        F.sum("lines").alias("lines"),
+        F.min("first_game_date").alias("first_game_date"),
+        F.max("last_game_date").alias("last_game_date"),
+    ).select(
+        "extract_id",
+        F.col("_owner.Player_ID").alias("Player_ID"),
+        F.col("_owner.season").alias("season"),
+        "landed_at",
+        "lines",
+        "first_game_date",
+        "last_game_date",
+    )
+    current = current_extract_ids(game_logs).select("extract_id").distinct().withColumn("_cur", F.lit(True))
     out = per_extract.join(current, "extract_id", "left")
     return out.select(
         "extract_id",
