@@ -1,0 +1,117 @@
+"""Parquet tables that streaming jobs update in place, bucket by bucket.
+
+Without a transactional table format, an upsert is done by rewriting whole
+partitions: the table is partitioned by ``_bucket = pmod(hash(key), buckets)``,
+a batch computes the new contents of the buckets it touches, stages them, and
+replaces exactly those partitions with dynamic partition overwrite. Other
+buckets are never read or written, so a batch costs the size of the buckets
+it touches, not the size of the table.
+
+Replays are safe: staging is keyed by batch id, and a batch whose id is in the
+table's commit log is skipped.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+
+BUCKET = "_bucket"
+_COMMITS = StructType([StructField("batch_id", LongType(), False)])
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Parquet at ``path`` read with ``schema``, or an empty frame if nothing is there yet."""
+    try:
+        df = spark.read.schema(schema).parquet(path)
+        df.limit(0).collect()
+        return df
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+class BucketedTable:
+    """A Parquet table at ``path`` partitioned by a hash bucket of ``keys``."""
+
+    def __init__(self, path: str, schema: StructType, keys: Sequence[str], buckets: int = 64):
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.keys = list(keys)
+        self.buckets = buckets
+        self.columns = [f.name for f in schema.fields]
+        self._stored = StructType(schema.fields + [StructField(BUCKET, IntegerType(), True)])
+
+    def bucket_of(self, *cols: Column) -> Column:
+        keys = cols or tuple(F.col(k) for k in self.keys)
+        return F.pmod(F.hash(*keys), F.lit(self.buckets)).cast("int")
+
+    @property
+    def data_path(self) -> str:
+        return f"{self.path}/data"
+
+    @property
+    def commits_path(self) -> str:
+        return f"{self.path}/_commits"
+
+    def committed(self, spark: SparkSession, batch_id: int) -> bool:
+        log = read_or_empty(spark, self.commits_path, _COMMITS)
+        return not log.where(F.col("batch_id") == batch_id).isEmpty()
+
+    def mark_committed(self, spark: SparkSession, batch_id: int) -> None:
+        spark.createDataFrame([(batch_id,)], _COMMITS).write.mode("append").parquet(self.commits_path)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The whole table, columns in schema order."""
+        return read_or_empty(spark, self.data_path, self._stored).select(*self.columns)
+
+    def read_buckets(self, spark: SparkSession, buckets: Sequence[int]) -> DataFrame:
+        """Rows of the given buckets only (partition pruning)."""
+        rows = read_or_empty(spark, self.data_path, self._stored)
+        return rows.where(F.col(BUCKET).isin(list(buckets))).select(*self.columns)
+
+    def replace_buckets(self, rows: DataFrame, batch_id: int) -> None:
+        """Make ``rows`` the full contents of every bucket they fall in.
+
+        The rows are first staged under the batch id, so the overwrite never
+        reads the partitions it replaces.
+        """
+        spark = rows.sparkSession
+        staged_path = f"{self.path}/_staging/batch={batch_id}"
+        rows.select(*self.columns).withColumn(BUCKET, self.bucket_of()).write.mode("overwrite").parquet(staged_path)
+        staged = spark.read.schema(self._stored).parquet(staged_path)
+        (
+            staged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(self.data_path)
+        )
+
+    def touched_buckets(self, keys_df: DataFrame) -> list[int]:
+        """Bucket numbers of the given keys; at most ``buckets`` values reach the driver."""
+        rows = keys_df.select(self.bucket_of().alias("b")).distinct().collect()
+        return sorted(int(r.b) for r in rows)
+
+
+class BatchFolders:
+    """An append-only table written as one folder per micro-batch.
+
+    Writing a batch overwrites its own folder, so a replayed batch replaces
+    its earlier output instead of adding to it.
+    """
+
+    def __init__(self, path: str, schema: StructType):
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self._stored = StructType(schema.fields + [StructField("batch", LongType(), True)])
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        rows.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
+            f"{self.path}/batch={batch_id}"
+        )
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return read_or_empty(spark, self.path, self._stored).select(*[f.name for f in self.schema.fields])
