@@ -151,7 +151,7 @@ def chronological_order(spark: SparkSession, root: str) -> DataFrame:
     logs = tables.game_logs(spark, root).select(
         "row_id", "Player_ID", C.parse_game_date("GAME_DATE").alias("game_date")
     )
-    placed = positions(logs, ["Player_ID"], "game_date", out="_pos")
+    placed = positions(logs, [("_pos", ["Player_ID"])], "game_date")
     return placed.select("row_id", "Player_ID", "game_date", (F.col("_pos") + 1).alias("game_number"))
 
 
@@ -197,7 +197,7 @@ def ewm_mean(spark: SparkSession, root: str) -> DataFrame:
         C.ratio_or_null("FGA", "MIN").alias("_upm"),
         C.as_double("MIN").alias("_min"),
     )
-    placed = positions(logs, ["Player_ID"], "game_date", out="_pos")
+    placed = cut_lineage(positions(logs, [("_pos", ["Player_ID"])], "game_date"))
     smoothed = ewm_scan(
         placed,
         ["Player_ID"],

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from panelcast.operators.history import DEFAULT_BLOCK
+from panelcast.session import cut_lineage
 
 FIELDS = ("h", "x1", "g1", "A", "B", "T", "L")
 
@@ -146,7 +147,8 @@ def _prefix_summaries(
 
     blk = f"_e_blk{depth}"
     staged = df.withColumn(blk, F.floor(F.col(order_col) / F.lit(block)).cast("long"))
-    local = _scan_groups(staged, keys + [blk], order_col, prefixes, alpha)
+    # Materialised once: both the block totals and the carry join read it.
+    local = cut_lineage(_scan_groups(staged, keys + [blk], order_col, prefixes, alpha))
 
     all_fields = [n for p in prefixes for n in _names(p).values()]
     totals = local.groupBy(*keys, blk).agg(
@@ -185,24 +187,24 @@ def ewm_scan(
     ``pos`` is the dense 0-based history position within ``keys`` (see
     :func:`panelcast.operators.history.positions`). The mean includes the
     current row and is null before a series' first non-null value. Rows with a
-    null position get nulls.
+    null position get nulls. The input is read more than once, so pass a
+    materialised frame (see :func:`panelcast.session.cut_lineage`).
     """
     keys = list(keys)
     prefixes = [f"_e{i}" for i in range(len(series))]
     summaries = [c for p, value in zip(prefixes, series.values()) for c in _row_summaries(value, p)]
-    placed = df.where(F.col(pos).isNotNull())
-    staged = placed.select("*", *summaries)
+    staged = df.select("*", *summaries)
     scanned = _prefix_summaries(staged, keys, pos, prefixes, alpha, block)
+    placed = F.col(pos).isNotNull()
     for p, out in zip(prefixes, series.keys()):
         n = _names(p)
         scanned = scanned.withColumn(
-            out, F.when(F.col(n["h"]) > 0.5, F.col(n["A"]) * F.col(n["x1"]) + F.col(n["B"]))
+            out,
+            F.when(placed & (F.col(n["h"]) > 0.5), F.col(n["A"]) * F.col(n["x1"]) + F.col(n["B"])).cast(
+                DoubleType()
+            ),
         )
-    scanned = scanned.drop(*[c for p in prefixes for c in _names(p).values()])
-    unplaced = df.where(F.col(pos).isNull()).select(
-        "*", *[F.lit(None).cast(DoubleType()).alias(o) for o in series.keys()]
-    )
-    return scanned.unionByName(unplaced)
+    return scanned.drop(*[c for p in prefixes for c in _names(p).values()])
 
 
 def span_alpha(span: float) -> float:

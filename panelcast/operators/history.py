@@ -47,43 +47,87 @@ def history_order(date_col: str, tie_col: str = "row_id") -> list[Column]:
     return [F.col(date_col).asc_nulls_last(), F.col(tie_col).asc()]
 
 
+def _non_null_key(df: DataFrame, name: str) -> Column:
+    """The key with nulls replaced by a typed default; pair it with an is-null flag."""
+    dtype = dict(df.dtypes)[name]
+    default = F.lit("") if dtype == "string" else F.lit(0).cast(dtype)
+    return F.coalesce(F.col(name), default)
+
+
 def positions(
     df: DataFrame,
-    keys: Sequence[str],
+    series: Sequence[tuple[str, Sequence[str]]],
     date_col: str,
     tie_col: str = "row_id",
-    out: str = "pos",
 ) -> DataFrame:
-    """Add ``out``: the 0-based position of each row in its series' history order.
-
-    A series is the set of rows sharing ``keys``. Rows with a null key belong to
-    no series and get a null position. ``tie_col`` must be unique within a series.
+    """Add one position column per series: the 0-based place of each row in its
+    series' history order (date ascending, missing dates last, then ``tie_col``).
+
+    ``series`` lists (output column, key columns) pairs. The first series is
+    the coarsest; every later key list must contain the first one (for example
+    the player, then the player and opponent). Rows with a null key get a null
+    position. ``tie_col`` must be unique within a series.
+
+    Plan: rows are ranked inside buckets (first keys, date). Finer series rank
+    inside sub-buckets of those buckets, which the same hash exchange already
+    clusters. Bucket offsets are running sums over per-bucket counts (a table
+    with one row per bucket). The offsets of the finer series are packed into
+    one small map per coarse bucket, keyed by the extra key values, so a single
+    join on the coarse bucket attaches every offset without reshuffling rows.
     """
-    keys = list(keys)
-    ok = _all_not_null(keys)
     base = df.withColumn("_h_null", F.col(date_col).isNull()).withColumn(
         "_h_day",
         F.coalesce(F.col(date_col).cast("timestamp_ntz"), F.lit(_LAST_DATE).cast("timestamp_ntz")),
     )
-    keyed = base.where(ok)
-    bucket = keys + ["_h_null", "_h_day"]
-
-    counts = keyed.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_h_n"))
-    before = Window.partitionBy(*keys).orderBy("_h_null", "_h_day").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = counts.select(
-        *bucket, F.coalesce(F.sum("_h_n").over(before), F.lit(0)).alias("_h_start")
+    key_cols: dict[str, list[str]] = {}
+    for _, keys in series:
+        for k in keys:
+            if k not in key_cols:
+                base = base.withColumn(f"_h_n_{k}", F.col(k).isNull()).withColumn(f"_h_k_{k}", _non_null_key(df, k))
+                key_cols[k] = [f"_h_n_{k}", f"_h_k_{k}"]
+    first_keys = list(series[0][1])
+    coarse = [c for k in first_keys for c in key_cols[k]] + ["_h_null", "_h_day"]
+    day_order = ["_h_null", "_h_day"]
+
+    counts = base.groupBy(*coarse).agg(F.count(F.lit(1)).alias("_h_n"))
+    before = Window.partitionBy(*coarse[:-2]).orderBy(*day_order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*coarse, F.coalesce(F.sum("_h_n").over(before), F.lit(0)).alias("_h_start0"))
+
+    ranked = base.withColumn(
+        "_h_rank0", F.row_number().over(Window.partitionBy(*coarse).orderBy(F.col(tie_col).asc())) - 1
     )
-    in_bucket = Window.partitionBy(*bucket).orderBy(F.col(tie_col).asc())
-    ranked = keyed.withColumn("_h_rank", F.row_number().over(in_bucket) - 1)
-    placed = (
-        ranked.join(offsets, bucket, "inner")
-        .withColumn(out, (F.col("_h_start") + F.col("_h_rank")).cast("long"))
-        .drop("_h_start", "_h_rank", "_h_null", "_h_day")
-    )
-    unplaced = base.where(~ok).drop("_h_null", "_h_day").withColumn(out, F.lit(None).cast("long"))
-    return placed.unionByName(unplaced.select(*placed.columns))
+    starts = [F.col("_h_start0")]
+    for i, (_, keys) in enumerate(series[1:], start=1):
+        if not set(first_keys) <= set(keys):
+            raise ValueError("every series must contain the first series' keys")
+        extra = [c for k in keys if k not in first_keys for c in key_cols[k]]
+        fine = coarse[:-2] + extra
+        sub = base.groupBy(*fine, *day_order).agg(F.count(F.lit(1)).alias("_h_n"))
+        sub_before = Window.partitionBy(*fine).orderBy(*day_order).rowsBetween(Window.unboundedPreceding, -1)
+        sub_offsets = sub.select(
+            *fine, *day_order, F.coalesce(F.sum("_h_n").over(sub_before), F.lit(0)).alias("_h_s")
+        )
+        packed = sub_offsets.groupBy(*coarse).agg(
+            F.map_from_entries(F.collect_list(F.struct(F.struct(*extra).alias("k"), F.col("_h_s").alias("v")))).alias(
+                f"_h_map{i}"
+            )
+        )
+        offsets = offsets.join(packed, coarse, "inner")
+        ranked = ranked.withColumn(
+            f"_h_rank{i}",
+            F.row_number().over(Window.partitionBy(*coarse, *extra).orderBy(F.col(tie_col).asc())) - 1,
+        )
+        starts.append(F.element_at(F.col(f"_h_map{i}"), F.struct(*extra)))
+
+    out = ranked.join(offsets, coarse, "inner")
+    for i, (name, keys) in enumerate(series):
+        out = out.withColumn(
+            name, F.when(_all_not_null(keys), (starts[i] + F.col(f"_h_rank{i}")).cast("long"))
+        )
+    temp = ["_h_null", "_h_day"] + [c for cols in key_cols.values() for c in cols]
+    temp += [f"_h_rank{i}" for i in range(len(series))] + ["_h_start0"]
+    temp += [f"_h_map{i}" for i in range(1, len(series))]
+    return out.drop(*temp)
 
 
 def blocked_window(
@@ -94,49 +138,44 @@ def blocked_window(
     ahead: int,
     build: Callable[[WindowSpec], Sequence[tuple[str, Column]]],
     block: int = DEFAULT_BLOCK,
+    tie_col: str = "row_id",
 ) -> DataFrame:
     """Evaluate row-frame window columns per (series, block of positions).
 
     ``build(w)`` returns (name, column) pairs defined over
     ``w = partitionBy(keys, block).orderBy(pos)``; frames may reach at most
     ``back`` rows before and ``ahead`` rows after the current row. Rows whose
-    position is null get nulls.
+    position is null get nulls; they are spread over 64 groups per key by a
+    hash of ``tie_col`` so that they never form one large group.
     """
     if back >= block or ahead >= block:
         raise ValueError("window reach must be smaller than the block size")
     keys = list(keys)
     has_pos = F.col(pos).isNotNull()
-    blk = F.floor(F.col(pos) / F.lit(block)).cast("long")
+    blk = F.when(
+        has_pos, F.floor(F.col(pos) / F.lit(block)).cast("long")
+    ).otherwise(-1 - F.pmod(F.hash(F.col(tie_col)), F.lit(64)).cast("long"))
     off = F.col(pos) - blk * F.lit(block)
-    target = F.struct(blk.alias("_w_blk"), F.lit(False).alias("_w_halo"))
-    targets = [target]
+    targets = [F.struct(blk.alias("_w_blk"), F.lit(False).alias("_w_halo"))]
     if back > 0:
         targets.append(
-            F.when(off >= block - back, F.struct((blk + 1).alias("_w_blk"), F.lit(True).alias("_w_halo")))
+            F.when(has_pos & (off >= block - back), F.struct((blk + 1).alias("_w_blk"), F.lit(True).alias("_w_halo")))
         )
     if ahead > 0:
         targets.append(
             F.when(
-                (off < ahead) & (blk > 0),
+                has_pos & (off < ahead) & (blk > 0),
                 F.struct((blk - 1).alias("_w_blk"), F.lit(True).alias("_w_halo")),
             )
         )
-    placed = df.where(has_pos)
-    exploded = placed.select(
-        "*", F.inline(F.filter(F.array(*targets), lambda s: s.isNotNull()))
-    )
+    exploded = df.select("*", F.inline(F.filter(F.array(*targets), lambda s: s.isNotNull())))
     w = Window.partitionBy(*keys, "_w_blk").orderBy(F.col(pos).asc())
     pairs = list(build(w))
-    computed = (
-        exploded.select("*", *[c.alias(n) for n, c in pairs])
+    return (
+        exploded.select("*", *[F.when(has_pos, c).alias(n) for n, c in pairs])
         .where(~F.col("_w_halo"))
         .drop("_w_blk", "_w_halo")
     )
-    types = {f.name: f.dataType for f in computed.schema.fields}
-    unplaced = df.where(~has_pos).select(
-        "*", *[F.lit(None).cast(types[n]).alias(n) for n, _ in pairs]
-    )
-    return computed.unionByName(unplaced)
 
 
 def full_mean(value: Column, w: WindowSpec, start: int, end: int) -> Column:

@@ -22,6 +22,7 @@ from panelcast.functions.columns import (
     ratio_or_zero,
 )
 from panelcast.operators.ewm import ewm_scan, span_alpha
+from panelcast.session import cut_lineage
 from panelcast.operators.history import (
     DEFAULT_BLOCK,
     blocked_window,
@@ -63,7 +64,7 @@ def add_player_windows(
     Expects :func:`with_measures` columns. A mean is null unless its window
     holds the full number of games, all with values.
     """
-    placed = positions(df, [player], date_col, out="_pos")
+    placed = df if "_pos" in df.columns else positions(df, [("_pos", [player])], date_col)
 
     def player_windows(w: WindowSpec):
         out = []
@@ -88,7 +89,7 @@ def add_opponent_windows(
     Expects :func:`with_measures` columns and the opponent column; rows without
     an opponent get nulls and do not count as meetings.
     """
-    met = positions(df, [player, OPPONENT], date_col, out="_opos")
+    met = df if "_opos" in df.columns else positions(df, [("_opos", [player, OPPONENT])], date_col)
 
     def opponent_windows(w: WindowSpec):
         return [
@@ -110,7 +111,8 @@ def feature_table(raw: DataFrame, lag: int = 0, player: str = "PlayerId", block:
     if lag not in (0, 1):
         raise ValueError("lag must be 0 or 1")
     staged = with_measures(game_context(raw))
-    rolled = add_player_windows(staged, player, lag=lag, block=block)
+    placed = positions(staged, [("_pos", [player]), ("_opos", [player, OPPONENT])], "GAME_DATE")
+    rolled = add_player_windows(placed, player, lag=lag, block=block)
     both = add_opponent_windows(rolled, player, lag=lag, block=block)
     return both.select(*schemas.FEATURE_TABLE_COLUMNS)
 
@@ -134,21 +136,9 @@ def two_stage_history(game_logs: DataFrame, player: str = "Player_ID", block: in
         ratio_or_null("PTS", "MIN").alias("pointsPerMinute"),
         ratio_or_null("FGA", "MIN").alias("usagePerMinute"),
     )
-    placed = positions(narrow, [player], "game_date", out="_pos")
-    smoothed = ewm_scan(
-        placed,
-        [player],
-        "_pos",
-        {
-            "ewmPointsPerMinuteNow": F.col("pointsPerMinute"),
-            "ewmUsagePerMinuteNow": F.col("usagePerMinute"),
-            "ewmMinutesNow": F.col("MIN"),
-        },
-        alpha,
-        block=block,
-    )
+    placed = cut_lineage(positions(narrow, [("_pos", [player])], "game_date"))
     summed = running_sums(
-        smoothed,
+        placed,
         [player],
         "_pos",
         [
@@ -159,9 +149,21 @@ def two_stage_history(game_logs: DataFrame, player: str = "Player_ID", block: in
         ],
         block=block,
     )
+    smoothed = ewm_scan(
+        summed,
+        [player],
+        "_pos",
+        {
+            "ewmPointsPerMinuteNow": F.col("pointsPerMinute"),
+            "ewmUsagePerMinuteNow": F.col("usagePerMinute"),
+            "ewmMinutesNow": F.col("MIN"),
+        },
+        alpha,
+        block=block,
+    )
     career_rate_n = F.col("_n_rate") - F.col("pointsPerMinute").isNotNull().cast("double")
     career_min_n = F.col("_n_min") - F.col("MIN").isNotNull().cast("double")
-    careers = summed.withColumn(
+    careers = smoothed.withColumn(
         "careerPointsPerMinute",
         F.when(
             career_rate_n > 0,

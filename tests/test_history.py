@@ -54,7 +54,7 @@ def _close(a, b) -> bool:
 @pytest.mark.parametrize("seed", [1, 2])
 def test_positions_follow_history_order(spark, seed):
     pdf = _panel(seed)
-    df = positions(_spark_panel(spark, pdf), ["player"], "day", out="pos")
+    df = positions(_spark_panel(spark, pdf), [("pos", ["player"])], "day")
     got = {r.row_id: r.pos for r in df.collect()}
     exp = _sorted(pdf)
     exp["pos"] = exp.groupby("player").cumcount()
@@ -63,15 +63,15 @@ def test_positions_follow_history_order(spark, seed):
 
 def test_positions_ignore_partitioning(spark):
     pdf = _panel(3)
-    a = {r.row_id: r.pos for r in positions(_spark_panel(spark, pdf, 1), ["player"], "day", out="pos").collect()}
-    b = {r.row_id: r.pos for r in positions(_spark_panel(spark, pdf, 7), ["player"], "day", out="pos").collect()}
+    a = {r.row_id: r.pos for r in positions(_spark_panel(spark, pdf, 1), [("pos", ["player"])], "day").collect()}
+    b = {r.row_id: r.pos for r in positions(_spark_panel(spark, pdf, 7), [("pos", ["player"])], "day").collect()}
     assert a == b
 
 
 @pytest.mark.parametrize("block", [11, 16, 8192])
 def test_blocked_windows_match_pandas(spark, block):
     pdf = _panel(4, max_len=60)
-    placed = positions(_spark_panel(spark, pdf), ["player"], "day", out="pos")
+    placed = positions(_spark_panel(spark, pdf), [("pos", ["player"])], "day")
 
     def build(w):
         return [
@@ -99,7 +99,7 @@ def test_blocked_windows_match_pandas(spark, block):
 @pytest.mark.parametrize("block", [3, 8192])
 def test_running_sums_match_cumsum(spark, block):
     pdf = _panel(5)
-    placed = positions(_spark_panel(spark, pdf), ["player"], "day", out="pos")
+    placed = positions(_spark_panel(spark, pdf), [("pos", ["player"])], "day")
     got = running_sums(placed, ["player"], "pos", [("s", F.col("x"))], block=block).toPandas()
     exp = _sorted(pdf)
     exp["s"] = exp.groupby("player")["x"].transform(lambda s: s.fillna(0).cumsum())
@@ -134,7 +134,7 @@ def test_ewm_matches_pandas_on_long_histories(spark, block, length):
 def test_rows_without_key_get_nulls(spark):
     rows = [(1, None, None, 1.0), (2, 1, None, 2.0), (3, 1, None, 3.0)]
     df = spark.createDataFrame(rows, SCHEMA)
-    placed = positions(df, ["player"], "day", out="pos")
+    placed = positions(df, [("pos", ["player"])], "day")
     out = blocked_window(placed, ["player"], "pos", 1, 0, lambda w: [("p", F.lag("x", 1).over(w))]).toPandas()
     out = out.set_index("row_id")
     assert pd.isna(out.loc[1, "pos"]) and pd.isna(out.loc[1, "p"])

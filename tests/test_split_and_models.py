@@ -126,11 +126,22 @@ def test_two_stage_product_and_reload(spark, scratch_dir):
 
 
 def test_permutation_importance_of_unused_feature_is_zero(spark):
-    df = _step_frame(spark, seed=6)
-    model = models.fit_boosted(df, FEATURES, "y", SMALL)
+    df = _step_frame(spark, seed=6).withColumn("y", F.when(F.col("a") > 0.5, 10.0).otherwise(0.0))
+    stumps = models.BoostingParams(trees=3, learning_rate=0.5, max_depth=1, seed=42)
+    model = models.fit_boosted(df, FEATURES, "y", stumps)
+    used = model.stages[-1].featureImportances.toArray()
+    assert used[0] > 0 and used[1] == 0 and used[2] == 0
     imp = {r.feature: r.importance for r in diagnostics.permutation_importance(model, df, FEATURES, "y", repeats=3).collect()}
-    assert imp["c"] == 0.0
-    assert imp["a"] > imp["b"] > 0.0
+    assert imp["b"] == 0.0 and imp["c"] == 0.0
+    assert imp["a"] > 0.5
+
+
+def test_permutation_importance_ranks_the_stronger_feature_first(spark):
+    df = _step_frame(spark, seed=8)
+    model = models.fit_boosted(df, FEATURES, "y", SMALL)
+    ranked = diagnostics.permutation_importance(model, df, FEATURES, "y", repeats=3).orderBy("rank").collect()
+    assert [r.feature for r in ranked][:2] == ["a", "b"]
+    assert [r.rank for r in ranked] == [1, 2, 3]
 
 
 def test_permutation_keeps_column_values(spark):
