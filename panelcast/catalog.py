@@ -8,6 +8,7 @@ they call take explicit output paths for production use.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from typing import TypeVar
 
@@ -25,6 +26,7 @@ from panelcast.session import cut_lineage, work_dir, write_parquet
 from panelcast.sources import export, extracts, landed_csv, tables
 
 T = TypeVar("T")
+log = logging.getLogger(__name__)
 
 # Materialised splits and fitted models, reused by the jobs of one Spark
 # application: the landed files are immutable, so a fit on the same root and
@@ -46,6 +48,7 @@ def ingest_game_logs(spark: SparkSession, root: str) -> DataFrame:
     """Write the raw log of the default seasons for active players; return it read back."""
     raw = extracts.ingest_game_logs(tables.game_logs(spark, root), tables.roster(spark, root))
     out = extracts.write_raw_log(raw, work_dir(spark, "raw_log"))
+    log.info("raw log: %d rows written to %s", out.rows, out.path)
     return extracts.read_raw_log(spark, out.path)
 
 
@@ -72,9 +75,8 @@ def parse_landed_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def union_extracts(spark: SparkSession, root: str) -> DataFrame:
-    return export.union_extracts(
-        tables.game_logs(spark, root), landed_csv.accepted_rows(landed_csv.classify_lines(tables.landed_csv(spark, root)))
-    )
+    classified = cut_lineage(landed_csv.classify_lines(tables.landed_csv(spark, root)))
+    return export.union_extracts(tables.game_logs(spark, root), landed_csv.accepted_rows(classified))
 
 
 def current_extracts(spark: SparkSession, root: str) -> DataFrame:
@@ -243,6 +245,7 @@ def aligned_two_stage_rows(spark: SparkSession, root: str) -> DataFrame:
 def _feature_table_job(spark: SparkSession, root: str, lag: int, name: str) -> DataFrame:
     raw = extracts.ingest_game_logs(tables.game_logs(spark, root), tables.roster(spark, root))
     out = write_parquet(features.feature_table(raw, lag=lag), work_dir(spark, name))
+    log.info("%s: %d rows written to %s", name, out.rows, out.path)
     return spark.read.schema(schemas.FEATURE_TABLE).parquet(out.path)
 
 

@@ -143,7 +143,7 @@ def _prefix_summaries(
     # Positions are dense from 0, so the longest series has max(order) + 1 rows.
     top = df.agg(F.max(order_col)).first()[0]
     if top is None or top + 1 <= block:
-        return _scan_groups(df, keys, order_col, prefixes, alpha)
+        return cut_lineage(_scan_groups(df, keys, order_col, prefixes, alpha))
 
     blk = f"_e_blk{depth}"
     staged = df.withColumn(blk, F.floor(F.col(order_col) / F.lit(block)).cast("long"))

@@ -137,20 +137,8 @@ def two_stage_history(game_logs: DataFrame, player: str = "Player_ID", block: in
         ratio_or_null("FGA", "MIN").alias("usagePerMinute"),
     )
     placed = cut_lineage(positions(narrow, [("_pos", [player])], "game_date"))
-    summed = running_sums(
-        placed,
-        [player],
-        "_pos",
-        [
-            ("_sum_rate", F.col("pointsPerMinute")),
-            ("_n_rate", F.col("pointsPerMinute").isNotNull().cast("double")),
-            ("_sum_min", F.col("MIN")),
-            ("_n_min", F.col("MIN").isNotNull().cast("double")),
-        ],
-        block=block,
-    )
     smoothed = ewm_scan(
-        summed,
+        placed,
         [player],
         "_pos",
         {
@@ -161,9 +149,21 @@ def two_stage_history(game_logs: DataFrame, player: str = "Player_ID", block: in
         alpha,
         block=block,
     )
+    summed = running_sums(
+        smoothed,
+        [player],
+        "_pos",
+        [
+            ("_sum_rate", F.col("pointsPerMinute")),
+            ("_n_rate", F.col("pointsPerMinute").isNotNull().cast("double")),
+            ("_sum_min", F.col("MIN")),
+            ("_n_min", F.col("MIN").isNotNull().cast("double")),
+        ],
+        block=block,
+    )
     career_rate_n = F.col("_n_rate") - F.col("pointsPerMinute").isNotNull().cast("double")
     career_min_n = F.col("_n_min") - F.col("MIN").isNotNull().cast("double")
-    careers = smoothed.withColumn(
+    careers = summed.withColumn(
         "careerPointsPerMinute",
         F.when(
             career_rate_n > 0,
