@@ -278,6 +278,16 @@ def opponent_form_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return features.opponent_form_snapshot(_feature_rows(spark, root))
 
 
+def home_away_split(spark: SparkSession, root: str) -> DataFrame:
+    raw = extracts.ingest_game_logs(tables.game_logs(spark, root), tables.roster(spark, root))
+    return features.home_away_split(raw.withColumn("isHomeGame", C.home_flag("MATCHUP")))
+
+
+def season_scoring_summary(spark: SparkSession, root: str) -> DataFrame:
+    raw = extracts.ingest_game_logs(tables.game_logs(spark, root), tables.roster(spark, root))
+    return features.season_scoring_summary(raw)
+
+
 # ---------------------------------------------------------------- points models
 
 

@@ -17,8 +17,9 @@ of rows holds
 
 Two adjacent summaries combine exactly (the gap between them is
 ``X.T + Y.g1``), so the mean after any row is the inclusive prefix summary,
-evaluated as ``A*x1 + B``. The scan runs per (series, block) in pandas with a
-vectorised doubling scan. Block totals are scanned the same way, recursively,
+evaluated as ``A*x1 + B``. The scan runs per (series, block) with a vectorised
+segmented doubling scan over Arrow batches (``mapInPandas`` on rows
+partitioned by series and block and sorted within partitions). Block totals are scanned the same way, recursively,
 and each block's carry is applied as a Spark column expression. No group ever
 holds more than ``block`` rows, however long one player's history is.
 """
@@ -79,18 +80,25 @@ def combine(X: Mapping, Y: Mapping, alpha: float, ops=_NumpyOps) -> dict:
     }
 
 
-def _inclusive_scan(fields: dict[str, np.ndarray], alpha: float) -> dict[str, np.ndarray]:
-    """Hillis-Steele inclusive scan of per-row summaries (rows in order)."""
-    n = len(fields["L"])
+def _segmented_scan(fields: dict[str, np.ndarray], segment: np.ndarray, alpha: float) -> dict[str, np.ndarray]:
+    """Hillis-Steele inclusive scan of per-row summaries, restarting at each new segment.
+
+    Rows are in order; ``segment`` numbers the contiguous groups. A row only
+    combines with a row ``step`` places earlier when both are in one segment.
+    """
+    n = len(segment)
     cur = {k: v.astype("float64", copy=True) for k, v in fields.items()}
     step = 1
     while step < n:
+        same = segment[:-step] == segment[step:]
+        if not same.any():
+            break
         left = {k: v[:-step] for k, v in cur.items()}
         right = {k: v[step:] for k, v in cur.items()}
         merged = combine(left, right, alpha)
         nxt = {k: v.copy() for k, v in cur.items()}
         for k in FIELDS:
-            nxt[k][step:] = merged[k]
+            nxt[k][step:] = np.where(same, merged[k], right[k])
         cur = nxt
         step <<= 1
     return cur
@@ -116,19 +124,43 @@ def _row_summaries(value: Column, prefix: str) -> list[Column]:
 
 
 def _scan_groups(df: DataFrame, group_cols: list[str], order_col: str, prefixes: list[str], alpha: float) -> DataFrame:
-    """Replace per-row summaries by inclusive prefix summaries within each group."""
-    schema = df.schema
-
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order_col, kind="stable").reset_index(drop=True)
-        for p in prefixes:
-            names = _names(p)
-            out = _inclusive_scan({f: pdf[names[f]].to_numpy() for f in FIELDS}, alpha)
-            for f in FIELDS:
-                pdf[names[f]] = out[f]
-        return pdf
+    """Replace per-row summaries by inclusive prefix summaries within each group.
 
-    return df.groupBy(*group_cols).applyInPandas(scan, schema=schema)
+    Rows are hash-partitioned by the group and sorted within partitions, then
+    scanned batch by batch with a segmented scan: many groups share one Arrow
+    batch, and a group that spans batches continues from the carried summary
+    of its last row. Each group is bounded by the block size.
+    """
+    schema = df.schema
+    names = {p: _names(p) for p in prefixes}
+
+    def scan(batches):
+        carry_key = None
+        carry = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            keys = list(pdf[group_cols].itertuples(index=False, name=None))
+            starts = np.ones(len(keys), dtype=bool)
+            starts[1:] = [keys[i] != keys[i - 1] for i in range(1, len(keys))]
+            segment = np.cumsum(starts)
+            lead = carry is not None and keys[0] == carry_key
+            if lead:
+                segment = np.concatenate([[segment[0]], segment])
+            for p in prefixes:
+                cols = names[p]
+                arrays = {f: pdf[cols[f]].to_numpy(dtype="float64") for f in FIELDS}
+                if lead:
+                    arrays = {f: np.concatenate([[carry[p][f]], arrays[f]]) for f in FIELDS}
+                out = _segmented_scan(arrays, segment, alpha)
+                for f in FIELDS:
+                    pdf[cols[f]] = out[f][1:] if lead else out[f]
+            carry_key = keys[-1]
+            carry = {p: {f: float(pdf[names[p][f]].iloc[-1]) for f in FIELDS} for p in prefixes}
+            yield pdf
+
+    arranged = df.repartition(*[F.col(c) for c in group_cols]).sortWithinPartitions(*group_cols, order_col)
+    return arranged.mapInPandas(scan, schema=schema)
 
 
 def _prefix_summaries(
@@ -161,6 +193,7 @@ def _prefix_summaries(
         *[F.col(c).alias(f"_c{c}") for c in all_fields],
     )
     joined = local.join(carry, keys + [blk], "left")
+    merged_cols = {}
     for p in prefixes:
         names = _names(p)
         X = {f: F.col(f"_c{names[f]}") for f in FIELDS}
@@ -168,10 +201,10 @@ def _prefix_summaries(
         merged = combine(X, Y, alpha, ops=_SparkOps)
         has_carry = F.col(f"_c{names['L']}").isNotNull()
         for f in FIELDS:
-            joined = joined.withColumn(f"_n{names[f]}", F.when(has_carry, merged[f]).otherwise(Y[f]))
-        for f in FIELDS:
-            joined = joined.withColumn(names[f], F.col(f"_n{names[f]}"))
-    return joined.drop(blk, *[f"_c{c}" for c in all_fields], *[f"_n{c}" for c in all_fields])
+            merged_cols[names[f]] = F.when(has_carry, merged[f]).otherwise(Y[f])
+    # One projection for all fields: chained withColumn calls would re-analyse the plan each time.
+    keep = [c for c in local.columns if c != blk and c not in merged_cols]
+    return joined.select(*keep, *[col.alias(name) for name, col in merged_cols.items()])
 
 
 def ewm_scan(
@@ -196,15 +229,13 @@ def ewm_scan(
     staged = df.select("*", *summaries)
     scanned = _prefix_summaries(staged, keys, pos, prefixes, alpha, block)
     placed = F.col(pos).isNotNull()
+    means = []
     for p, out in zip(prefixes, series.keys()):
         n = _names(p)
-        scanned = scanned.withColumn(
-            out,
-            F.when(placed & (F.col(n["h"]) > 0.5), F.col(n["A"]) * F.col(n["x1"]) + F.col(n["B"])).cast(
-                DoubleType()
-            ),
-        )
-    return scanned.drop(*[c for p in prefixes for c in _names(p).values()])
+        value = F.when(placed & (F.col(n["h"]) > 0.5), F.col(n["A"]) * F.col(n["x1"]) + F.col(n["B"]))
+        means.append(value.cast(DoubleType()).alias(out))
+    summary_cols = {c for p in prefixes for c in _names(p).values()}
+    return scanned.select(*[c for c in scanned.columns if c not in summary_cols], *means)
 
 
 def span_alpha(span: float) -> float:

@@ -288,3 +288,58 @@ def opponent_form_snapshot(features: DataFrame) -> DataFrame:
         F.col("_s.pointsVsOpponentLast3").alias("pointsVsOpponentLast3"),
         F.col("_s.minutesVsOpponentLast3").alias("minutesVsOpponentLast3"),
     )
+
+
+def home_away_split(features: DataFrame) -> DataFrame:
+    """Each player's scoring at home and away: games, mean points and minutes, and the home edge.
+
+    Rows without a home flag are left out; means skip missing values. One
+    aggregate with conditional sums, so a busy player is pre-aggregated on the
+    map side like any other.
+    """
+    home = F.col("isHomeGame") == 1
+    away = F.col("isHomeGame") == 0
+    pts = as_double("PTS")
+    mins = as_double("MIN")
+    grouped = features.where(F.col("isHomeGame").isNotNull()).groupBy("PlayerId").agg(
+        F.first("PlayerName").alias("PlayerName"),
+        F.sum(home.cast("long")).alias("home_games"),
+        F.sum(away.cast("long")).alias("away_games"),
+        F.avg(F.when(home, pts)).alias("home_points"),
+        F.avg(F.when(away, pts)).alias("away_points"),
+        F.avg(F.when(home, mins)).alias("home_minutes"),
+        F.avg(F.when(away, mins)).alias("away_minutes"),
+    )
+    return grouped.withColumn("home_edge", F.col("home_points") - F.col("away_points"))
+
+
+def season_scoring_summary(raw: DataFrame) -> DataFrame:
+    """Per player and season: games, games played (minutes above 0), total and mean points,
+    mean minutes, and points per minute as a ratio of sums over the games played."""
+    pts = as_double("PTS")
+    mins = as_double("MIN")
+    played = mins > 0
+    return (
+        raw.groupBy("PlayerId", "season")
+        .agg(
+            F.first("PlayerName").alias("PlayerName"),
+            F.count(F.lit(1)).alias("games"),
+            F.sum(F.coalesce(played, F.lit(False)).cast("long")).alias("games_played"),
+            F.sum(pts).alias("points"),
+            F.avg(pts).alias("mean_points"),
+            F.avg(mins).alias("mean_minutes"),
+            F.sum(F.when(played, pts)).alias("_pp"),
+            F.sum(F.when(played & pts.isNotNull(), mins)).alias("_pm"),
+        )
+        .select(
+            "PlayerId",
+            "PlayerName",
+            "season",
+            "games",
+            "games_played",
+            "points",
+            "mean_points",
+            "mean_minutes",
+            F.when(F.col("_pm") > 0, F.col("_pp") / F.col("_pm")).alias("points_per_minute"),
+        )
+    )
