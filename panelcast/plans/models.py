@@ -8,7 +8,7 @@
   so a learning rate ``lr`` maps to ``stepSize = lr / 2``. Features are binned
   into ``max_bins`` thresholds.
 * The two-stage model multiplies a boosted rate model by a boosted minutes
-  model fitted independently on the same aligned rows.
+  model fitted independently (and concurrently) on the same aligned rows.
 
 Every fit first cuts the lineage of its training rows (see
 :func:`panelcast.session.cut_lineage`), so the iterative passes read a
@@ -18,6 +18,7 @@ materialised table instead of replaying the feature plan.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -52,7 +53,7 @@ class BoostingParams:
             lossType="squared",
             subsamplingRate=1.0,
             featureSubsetStrategy="all",
-            cacheNodeIds=True,
+            cacheNodeIds=False,
             checkpointInterval=10,
         )
 
@@ -142,10 +143,16 @@ def fit_two_stage(
     minutes_label: str,
     params: BoostingParams = STAGE_BOOSTING,
 ) -> TwoStageModel:
-    """Fit the rate and minutes stages independently on the same training rows."""
-    rate = fit_boosted(train, rate_features, rate_label, params, prediction="rate_pred")
-    minutes = fit_boosted(train, minutes_features, minutes_label, params, prediction="minutes_pred")
-    return TwoStageModel(rate, minutes)
+    """Fit the rate and minutes stages independently on the same training rows.
+
+    The two fits share nothing, and each boosting step is a chain of small
+    jobs, so they are submitted from two threads and run side by side on the
+    same cluster.
+    """
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        rate = pool.submit(fit_boosted, train, rate_features, rate_label, params, "rate_pred")
+        minutes = pool.submit(fit_boosted, train, minutes_features, minutes_label, params, "minutes_pred")
+        return TwoStageModel(rate.result(), minutes.result())
 
 
 def predict_two_stage(model: TwoStageModel, rows: DataFrame) -> DataFrame:
