@@ -9,17 +9,17 @@ single task. One player may hold a large share of all rows, so no operator here
 partitions by the player alone:
 
 * :func:`positions` numbers each player's rows 0, 1, 2, ... in history order.
-  Rows are ranked inside (player, date) buckets, and bucket offsets come from a
-  running sum over the bucket counts, which is a small table with one row per
-  (player, date).
+  Rows are ranked inside (player, date, row_id range) buckets of at most 4096
+  rows; bucket offsets come from running sums over per-date and per-bucket
+  counts.
 * :func:`blocked_window` evaluates fixed-size frames (last n rows, previous row,
   next row) per (player, block of positions). Each block also receives copies
   of the few neighbouring rows its frames reach into, its halo.
 * :func:`running_sums` gives inclusive prefix sums per block plus a carry from
   the totals of earlier blocks.
 
-Groups are therefore bounded by the block size (or by one player's games on one
-date), not by the size of the busiest player.
+Every window group is therefore bounded by a constant (the block size or the
+bucket span), not by the size of the busiest player.
 """
 
 from __future__ import annotations
@@ -34,6 +34,10 @@ from pyspark.sql import functions as F
 # makes the carry tables about this many times smaller than the data.
 DEFAULT_BLOCK = 8192
 
+# Consecutive tie-column values that share one ranking bucket: as the tie column
+# is unique, no ranking group ever holds more rows than this.
+TIE_SPAN = 4096
+
 # Sort key that puts rows without a date after every dated row.
 _LAST_DATE = "9999-12-31 23:59:59.999999"
 
@@ -59,6 +63,7 @@ def positions(
     series: Sequence[tuple[str, Sequence[str]]],
     date_col: str,
     tie_col: str = "row_id",
+    span: int = TIE_SPAN,
 ) -> DataFrame:
     """Add one position column per series: the 0-based place of each row in its
     series' history order (date ascending, missing dates last, then ``tie_col``).
@@ -66,18 +71,25 @@ def positions(
     ``series`` lists (output column, key columns) pairs. The first series is
     the coarsest; every later key list must contain the first one (for example
     the player, then the player and opponent). Rows with a null key get a null
-    position. ``tie_col`` must be unique within a series.
-
-    Plan: rows are ranked inside buckets (first keys, date). Finer series rank
-    inside sub-buckets of those buckets, which the same hash exchange already
-    clusters. Bucket offsets are running sums over per-bucket counts (a table
-    with one row per bucket). The offsets of the finer series are packed into
-    one small map per coarse bucket, keyed by the extra key values, so a single
-    join on the coarse bucket attaches every offset without reshuffling rows.
+    position. ``tie_col`` must be a unique integer within a series.
+
+    Plan: rows are ranked inside buckets (first keys, date, tie_col div span).
+    The tie column is unique, so no bucket holds more than ``span`` rows, and
+    since the order inside a date follows the tie column, bucket order is
+    history order. A bucket's offset is the rows of the series on earlier dates
+    (a running sum over one row per series and date) plus the rows in earlier
+    buckets of the same date. Finer series rank inside sub-buckets of the same
+    buckets, which the same hash exchange already clusters; their offsets are
+    packed into one small map per coarse bucket, keyed by the extra key
+    values, so a single join attaches every offset without reshuffling rows.
     """
-    base = df.withColumn("_h_null", F.col(date_col).isNull()).withColumn(
-        "_h_day",
-        F.coalesce(F.col(date_col).cast("timestamp_ntz"), F.lit(_LAST_DATE).cast("timestamp_ntz")),
+    base = (
+        df.withColumn("_h_null", F.col(date_col).isNull())
+        .withColumn(
+            "_h_day",
+            F.coalesce(F.col(date_col).cast("timestamp_ntz"), F.lit(_LAST_DATE).cast("timestamp_ntz")),
+        )
+        .withColumn("_h_span", F.floor(F.col(tie_col) / F.lit(span)).cast("long"))
     )
     key_cols: dict[str, list[str]] = {}
     for _, keys in series:
@@ -86,13 +98,25 @@ def positions(
                 base = base.withColumn(f"_h_n_{k}", F.col(k).isNull()).withColumn(f"_h_k_{k}", _non_null_key(df, k))
                 key_cols[k] = [f"_h_n_{k}", f"_h_k_{k}"]
     first_keys = list(series[0][1])
-    coarse = [c for k in first_keys for c in key_cols[k]] + ["_h_null", "_h_day"]
-    day_order = ["_h_null", "_h_day"]
-
-    counts = base.groupBy(*coarse).agg(F.count(F.lit(1)).alias("_h_n"))
-    before = Window.partitionBy(*coarse[:-2]).orderBy(*day_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*coarse, F.coalesce(F.sum("_h_n").over(before), F.lit(0)).alias("_h_start0"))
+    day = ["_h_null", "_h_day"]
+
+    def offsets_of(keyed: list[str], name: str) -> DataFrame:
+        """Per (keys, day, span): rows of the series before that bucket."""
+        counts = base.groupBy(*keyed, *day, "_h_span").agg(F.count(F.lit(1)).alias("_h_n"))
+        daily = counts.groupBy(*keyed, *day).agg(F.sum("_h_n").alias("_h_d"))
+        earlier_days = Window.partitionBy(*keyed).orderBy(*day).rowsBetween(Window.unboundedPreceding, -1)
+        day_start = daily.select(*keyed, *day, F.coalesce(F.sum("_h_d").over(earlier_days), F.lit(0)).alias("_h_ds"))
+        earlier_spans = Window.partitionBy(*keyed, *day).orderBy("_h_span").rowsBetween(Window.unboundedPreceding, -1)
+        span_start = counts.select(
+            *keyed, *day, "_h_span", F.coalesce(F.sum("_h_n").over(earlier_spans), F.lit(0)).alias("_h_ss")
+        )
+        return span_start.join(day_start, [*keyed, *day], "inner").select(
+            *keyed, *day, "_h_span", (F.col("_h_ds") + F.col("_h_ss")).alias(name)
+        )
 
+    coarse_keys = [c for k in first_keys for c in key_cols[k]]
+    coarse = coarse_keys + day + ["_h_span"]
+    offsets = offsets_of(coarse_keys, "_h_start0")
     ranked = base.withColumn(
         "_h_rank0", F.row_number().over(Window.partitionBy(*coarse).orderBy(F.col(tie_col).asc())) - 1
     )
@@ -101,13 +125,8 @@ def positions(
         if not set(first_keys) <= set(keys):
             raise ValueError("every series must contain the first series' keys")
         extra = [c for k in keys if k not in first_keys for c in key_cols[k]]
-        fine = coarse[:-2] + extra
-        sub = base.groupBy(*fine, *day_order).agg(F.count(F.lit(1)).alias("_h_n"))
-        sub_before = Window.partitionBy(*fine).orderBy(*day_order).rowsBetween(Window.unboundedPreceding, -1)
-        sub_offsets = sub.select(
-            *fine, *day_order, F.coalesce(F.sum("_h_n").over(sub_before), F.lit(0)).alias("_h_s")
-        )
-        packed = sub_offsets.groupBy(*coarse).agg(
+        fine = offsets_of(coarse_keys + extra, "_h_s")
+        packed = fine.groupBy(*coarse).agg(
             F.map_from_entries(F.collect_list(F.struct(F.struct(*extra).alias("k"), F.col("_h_s").alias("v")))).alias(
                 f"_h_map{i}"
             )
@@ -124,7 +143,7 @@ def positions(
         out = out.withColumn(
             name, F.when(_all_not_null(keys), (starts[i] + F.col(f"_h_rank{i}")).cast("long"))
         )
-    temp = ["_h_null", "_h_day"] + [c for cols in key_cols.values() for c in cols]
+    temp = ["_h_null", "_h_day", "_h_span"] + [c for cols in key_cols.values() for c in cols]
     temp += [f"_h_rank{i}" for i in range(len(series))] + ["_h_start0"]
     temp += [f"_h_map{i}" for i in range(1, len(series))]
     return out.drop(*temp)

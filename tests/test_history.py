@@ -51,10 +51,10 @@ def _close(a, b) -> bool:
     return (not pd.isna(a)) and (not pd.isna(b)) and abs(a - b) <= 1e-9 * max(1.0, abs(a))
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_positions_follow_history_order(spark, seed):
+@pytest.mark.parametrize("seed,span", [(1, 4096), (2, 1), (3, 7)])
+def test_positions_follow_history_order(spark, seed, span):
     pdf = _panel(seed)
-    df = positions(_spark_panel(spark, pdf), [("pos", ["player"])], "day")
+    df = positions(_spark_panel(spark, pdf), [("pos", ["player"])], "day", span=span)
     got = {r.row_id: r.pos for r in df.collect()}
     exp = _sorted(pdf)
     exp["pos"] = exp.groupby("player").cumcount()
@@ -131,6 +131,21 @@ def test_ewm_matches_pandas_on_long_histories(spark, block, length):
     assert all(_close(a, b) for a, b in zip(exp, got.m.to_numpy()))
 
 
+def test_nested_series_positions(spark):
+    pdf = _panel(9)
+    pdf["opp"] = [None if i % 11 == 0 else "ABC"[i % 3] for i in range(len(pdf))]
+    rows = [(*r, o) for r, o in zip(_spark_panel(spark, pdf).orderBy("row_id").collect(), pdf.sort_values("row_id").opp)]
+    df = spark.createDataFrame(rows, SCHEMA + ", opp string")
+    got = positions(df, [("p1", ["player"]), ("p2", ["player", "opp"])], "day", span=5).toPandas().set_index("row_id")
+    exp = _sorted(pdf)
+    exp["p1"] = exp.groupby("player").cumcount()
+    keyed = exp[exp.opp.notna()].copy()
+    keyed["p2"] = keyed.groupby(["player", "opp"]).cumcount()
+    assert (got.loc[exp.row_id, "p1"].to_numpy() == exp.p1.to_numpy()).all()
+    assert (got.loc[keyed.row_id, "p2"].to_numpy() == keyed.p2.to_numpy()).all()
+    assert got.loc[exp[exp.opp.isna()].row_id, "p2"].isna().all()
+
+
 def test_rows_without_key_get_nulls(spark):
     rows = [(1, None, None, 1.0), (2, 1, None, 2.0), (3, 1, None, 3.0)]
     df = spark.createDataFrame(rows, SCHEMA)
