@@ -18,24 +18,24 @@ WITH RECURSIVE b AS (
 ),
 s AS (
     SELECT Player_ID, k, row_id,
-           x1 AS m1, CASE WHEN x1 IS NULL THEN NULL ELSE 1.0 END AS w1,
-           x2 AS m2, CASE WHEN x2 IS NULL THEN NULL ELSE 1.0 END AS w2,
-           x3 AS m3, CASE WHEN x3 IS NULL THEN NULL ELSE 1.0 END AS w3
+           x1 AS m1, CASE WHEN x1 IS NULL THEN NULL ELSE CAST(1 AS DOUBLE) END AS w1,
+           x2 AS m2, CASE WHEN x2 IS NULL THEN NULL ELSE CAST(1 AS DOUBLE) END AS w2,
+           x3 AS m3, CASE WHEN x3 IS NULL THEN NULL ELSE CAST(1 AS DOUBLE) END AS w3
     FROM b WHERE k = 1
     UNION ALL
     SELECT b.Player_ID, b.k, b.row_id,
            CASE WHEN s.m1 IS NULL THEN b.x1 WHEN b.x1 IS NULL THEN s.m1
-                ELSE (s.w1 * (9.0 / 11) * s.m1 + (2.0 / 11) * b.x1) / (s.w1 * (9.0 / 11) + 2.0 / 11) END,
-           CASE WHEN s.m1 IS NULL THEN (CASE WHEN b.x1 IS NULL THEN NULL ELSE 1.0 END)
-                WHEN b.x1 IS NULL THEN s.w1 * (9.0 / 11) ELSE 1.0 END,
+                ELSE (s.w1 * (CAST(9 AS DOUBLE) / 11) * s.m1 + (CAST(2 AS DOUBLE) / 11) * b.x1) / (s.w1 * (CAST(9 AS DOUBLE) / 11) + CAST(2 AS DOUBLE) / 11) END,
+           CASE WHEN s.m1 IS NULL THEN (CASE WHEN b.x1 IS NULL THEN NULL ELSE CAST(1 AS DOUBLE) END)
+                WHEN b.x1 IS NULL THEN s.w1 * (CAST(9 AS DOUBLE) / 11) ELSE CAST(1 AS DOUBLE) END,
            CASE WHEN s.m2 IS NULL THEN b.x2 WHEN b.x2 IS NULL THEN s.m2
-                ELSE (s.w2 * (9.0 / 11) * s.m2 + (2.0 / 11) * b.x2) / (s.w2 * (9.0 / 11) + 2.0 / 11) END,
-           CASE WHEN s.m2 IS NULL THEN (CASE WHEN b.x2 IS NULL THEN NULL ELSE 1.0 END)
-                WHEN b.x2 IS NULL THEN s.w2 * (9.0 / 11) ELSE 1.0 END,
+                ELSE (s.w2 * (CAST(9 AS DOUBLE) / 11) * s.m2 + (CAST(2 AS DOUBLE) / 11) * b.x2) / (s.w2 * (CAST(9 AS DOUBLE) / 11) + CAST(2 AS DOUBLE) / 11) END,
+           CASE WHEN s.m2 IS NULL THEN (CASE WHEN b.x2 IS NULL THEN NULL ELSE CAST(1 AS DOUBLE) END)
+                WHEN b.x2 IS NULL THEN s.w2 * (CAST(9 AS DOUBLE) / 11) ELSE CAST(1 AS DOUBLE) END,
            CASE WHEN s.m3 IS NULL THEN b.x3 WHEN b.x3 IS NULL THEN s.m3
-                ELSE (s.w3 * (9.0 / 11) * s.m3 + (2.0 / 11) * b.x3) / (s.w3 * (9.0 / 11) + 2.0 / 11) END,
-           CASE WHEN s.m3 IS NULL THEN (CASE WHEN b.x3 IS NULL THEN NULL ELSE 1.0 END)
-                WHEN b.x3 IS NULL THEN s.w3 * (9.0 / 11) ELSE 1.0 END
+                ELSE (s.w3 * (CAST(9 AS DOUBLE) / 11) * s.m3 + (CAST(2 AS DOUBLE) / 11) * b.x3) / (s.w3 * (CAST(9 AS DOUBLE) / 11) + CAST(2 AS DOUBLE) / 11) END,
+           CASE WHEN s.m3 IS NULL THEN (CASE WHEN b.x3 IS NULL THEN NULL ELSE CAST(1 AS DOUBLE) END)
+                WHEN b.x3 IS NULL THEN s.w3 * (CAST(9 AS DOUBLE) / 11) ELSE CAST(1 AS DOUBLE) END
     FROM s JOIN b ON b.Player_ID = s.Player_ID AND b.k = s.k + 1
 ),
 h AS (
