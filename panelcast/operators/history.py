@@ -46,11 +46,6 @@ def _all_not_null(cols: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
 
 
-def history_order(date_col: str, tie_col: str = "row_id") -> list[Column]:
-    """Sort expressions of the history order: date ascending, nulls last, then tie_col."""
-    return [F.col(date_col).asc_nulls_last(), F.col(tie_col).asc()]
-
-
 def _non_null_key(df: DataFrame, name: str) -> Column:
     """The key with nulls replaced by a typed default; pair it with an is-null flag."""
     dtype = dict(df.dtypes)[name]

@@ -24,10 +24,6 @@ from panelcast.functions.columns import hash_fraction_hex
 PREFIX_DIGITS = 4
 
 
-def with_split_hash(df: DataFrame, key: str = "row_id", seed: int = 42, out: str = "_hash") -> DataFrame:
-    return df.withColumn(out, hash_fraction_hex(seed, key))
-
-
 def approx_hash_split(df: DataFrame, key: str = "row_id", seed: int = 42, test_share: float = 0.2) -> DataFrame:
     """Add ``is_test`` by hash threshold; the test share is close to ``test_share``."""
     threshold = int(test_share * 2**32)

@@ -60,3 +60,31 @@ def test_per_player_errors_add_up(spark, reference):
     assert per_player.n_test.sum() == len(test)
     extent = catalog.actual_vs_predicted(spark, root).first().extent
     assert extent == pytest.approx(max(test.PTS.max(), test.predicted.max()))
+
+
+def _rmse(a, b) -> float:
+    return float(np.sqrt(np.mean((np.asarray(a, float) - np.asarray(b, float)) ** 2)))
+
+
+def test_boosted_points_model_meets_acceptance_bounds(spark, reference):
+    root, data, _, test = reference
+    boosted = catalog.boosted_fit(spark, root).toPandas().merge(test[["row_id", "predicted"]], on="row_id")
+    assert len(boosted) == len(test)
+    train_mean = data[~data.is_test].PTS.mean()
+    rmse = _rmse(boosted.actual, boosted.predicted_x)
+    assert rmse < _rmse(boosted.actual, np.full(len(boosted), train_mean))
+    assert rmse <= 1.25 * _rmse(boosted.actual, boosted.predicted_y)
+
+
+def test_two_stage_errors_beat_training_means(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    aligned = catalog.aligned_two_stage_rows(spark, root).toPandas()
+    preds = catalog.two_stage_predictions(spark, root).toPandas()
+    train = aligned[~aligned.is_test]
+    assert len(preds) == int(aligned.is_test.sum())
+    assert np.allclose(preds.points_pred, preds.rate_pred * preds.minutes_pred, rtol=1e-12)
+    for actual, predicted, label in [("PTS", "points_pred", "PTS"), ("pointsPerMinute", "rate_pred", "pointsPerMinute"), ("MIN", "minutes_pred", "MIN")]:
+        baseline = _rmse(preds[actual], np.full(len(preds), train[label].mean()))
+        assert _rmse(preds[actual], preds[predicted]) < baseline, actual
+    errors = catalog.error_decomposition(spark, root).first()
+    assert errors.rmse_points == pytest.approx(_rmse(preds.PTS, preds.points_pred), rel=1e-9)
