@@ -381,19 +381,32 @@ def model_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 def linear_points_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.linear_points_report(
-        tables.game_logs(spark, root), tables.roster(spark, root), work_dir(spark, "linear_report")
+        tables.game_logs(spark, root),
+        tables.roster(spark, root),
+        work_dir(spark, "linear_report"),
+        data=_points(spark, root),
+        model=_linear(spark, root),
     )
 
 
 def leak_free_linear_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.linear_points_report(
-        tables.game_logs(spark, root), tables.roster(spark, root), work_dir(spark, "linear_report_lag1"), lag=1
+        tables.game_logs(spark, root),
+        tables.roster(spark, root),
+        work_dir(spark, "linear_report_lag1"),
+        lag=1,
+        data=_points(spark, root, 1),
+        model=_linear(spark, root, 1),
     )
 
 
 def boosted_points_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.boosted_points_report(
-        tables.game_logs(spark, root), tables.roster(spark, root), work_dir(spark, "boosted_report")
+        tables.game_logs(spark, root),
+        tables.roster(spark, root),
+        work_dir(spark, "boosted_report"),
+        data=_points(spark, root),
+        model=_boosted(spark, root),
     )
 
 

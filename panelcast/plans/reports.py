@@ -99,15 +99,18 @@ def linear_points_report(
     output: str,
     case_player: str = CASE_STUDY_PLAYER,
     lag: int = 0,
+    data: PointsData | None = None,
+    model: PipelineModel | None = None,
 ) -> DataFrame:
     """Least-squares baseline end to end.
 
     Writes ``<output>/coefficient_importance`` and ``<output>/case_study``;
     raises ValueError, writing no case study, when ``case_player`` has no
-    held-out games.
+    held-out games. ``data`` and ``model`` may pass in a split and fit already
+    made from the same tables.
     """
-    data = points_data(game_logs, roster, lag=lag)
-    model = linear_model(data)
+    data = data or points_data(game_logs, roster, lag=lag)
+    model = model or linear_model(data)
     preds = cut_lineage(test_predictions(model, data))
     terms = models.linear_coefficients(model, schemas.POINTS_FEATURES, game_logs.sparkSession)
     write_parquet(diagnostics.coefficient_importance(terms), f"{output}/coefficient_importance")
@@ -123,10 +126,16 @@ def boosted_points_report(
     lag: int = 0,
     params: models.BoostingParams = models.POINTS_BOOSTING,
     importance_repeats: int = 10,
+    data: PointsData | None = None,
+    model: PipelineModel | None = None,
 ) -> DataFrame:
-    """Boosted-tree model end to end, with permutation importance and the case study."""
-    data = points_data(game_logs, roster, lag=lag)
-    model = boosted_model(data, params)
+    """Boosted-tree model end to end, with permutation importance and the case study.
+
+    ``data`` and ``model`` may pass in a split and fit already made from the
+    same tables.
+    """
+    data = data or points_data(game_logs, roster, lag=lag)
+    model = model or boosted_model(data, params)
     preds = cut_lineage(test_predictions(model, data))
     importance = diagnostics.permutation_importance(
         model, data.train, schemas.POINTS_FEATURES, schemas.POINTS_LABEL, repeats=importance_repeats, seed=SPLIT_SEED
