@@ -17,6 +17,7 @@ materialised table instead of replaying the feature plan.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -62,9 +63,23 @@ POINTS_BOOSTING = BoostingParams(trees=200)
 STAGE_BOOSTING = BoostingParams(trees=300)
 
 
+# Target bytes of training rows per partition when sizing the input of a fit.
+TRAINING_PARTITION_BYTES = 128 << 20
+
+
 def _training_input(train: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """Training rows as doubles, materialised and split into partitions by size.
+
+    Iterative fits run a few jobs per tree, so partition count matters: at
+    least the cluster's default parallelism, and one partition per 128 MB of
+    rows beyond that.
+    """
     cols = list(dict.fromkeys([*features, label]))
-    return cut_lineage(train.select(*[F.col(c).cast("double").alias(c) for c in cols]))
+    rows = cut_lineage(train.select(*[F.col(c).cast("double").alias(c) for c in cols]))
+    sc = rows.sparkSession.sparkContext
+    size = rows.count() * (8 * len(cols) + 16)
+    target = max(sc.defaultParallelism, math.ceil(size / TRAINING_PARTITION_BYTES))
+    return rows if rows.rdd.getNumPartitions() == target else rows.repartition(target)
 
 
 def fit_linear(train: DataFrame, features: Sequence[str], label: str, prediction: str = "prediction") -> PipelineModel:
