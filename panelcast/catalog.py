@@ -307,8 +307,11 @@ def _boosted(spark: SparkSession, root: str, lag: int = 0):
     return _shared(spark, ("boosted", root, lag), lambda: reports.boosted_model(_points(spark, root, lag)))
 
 
+_COMPLETE_COLUMNS = ["row_id", "PlayerId", "PlayerName", *schemas.POINTS_FEATURES, "PTS"]
+
+
 def complete_model_rows(spark: SparkSession, root: str) -> DataFrame:
-    return features.complete_model_rows(_feature_rows(spark, root))
+    return _points(spark, root).rows.select(*_COMPLETE_COLUMNS)
 
 
 def holdout_split(spark: SparkSession, root: str) -> DataFrame:
@@ -316,7 +319,7 @@ def holdout_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_holdout_split(spark: SparkSession, root: str) -> DataFrame:
-    rows = features.complete_model_rows(_feature_rows(spark, root))
+    rows = _points(spark, root).rows.select(*_COMPLETE_COLUMNS)
     return approx_hash_split(rows, "row_id", reports.SPLIT_SEED, reports.TEST_SHARE).select(
         "row_id", "PlayerId", "is_test"
     )
