@@ -154,3 +154,23 @@ def test_rows_without_key_get_nulls(spark):
     out = out.set_index("row_id")
     assert pd.isna(out.loc[1, "pos"]) and pd.isna(out.loc[1, "p"])
     assert out.loc[3, "p"] == 2.0
+
+
+def test_feature_plan_stays_in_the_jvm_and_never_windows_globally(spark, data_root):
+    import io
+    import os
+    import re
+    from contextlib import redirect_stdout
+
+    from panelcast.plans.features import feature_table
+    from panelcast.sources import extracts, tables
+
+    root = os.path.join(data_root, "sf0.001")
+    raw = extracts.ingest_game_logs(tables.game_logs(spark, root), tables.roster(spark, root))
+    printed = io.StringIO()
+    with redirect_stdout(printed):
+        feature_table(raw).explain()
+    plan = printed.getvalue()
+    assert not re.search(r"Python|ArrowEval|MapInPandas|FlatMapGroupsInPandas", plan)
+    windows = re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan)
+    assert windows and all(spec.strip() for spec in windows)
