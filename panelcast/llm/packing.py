@@ -50,11 +50,10 @@ def _token_frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
     for batch in batches:
         for ids in batch["ids"]:
             tokens = np.frombuffer(ids, dtype="<u4")
-            seen = np.zeros(int(tokens.max()) + 1, dtype=np.int64)
-            seen[tokens] = 1
-            if len(seen) > len(documents):
-                documents, seen = seen, documents
-            documents[: len(seen)] += seen
+            seen = np.unique(tokens)
+            if seen[-1] >= len(documents):
+                documents = np.pad(documents, (0, 2 * int(seen[-1]) + 1 - len(documents)))
+            documents[seen] += 1
             count, total = count + 1, total + len(tokens)
     seen = np.flatnonzero(documents)
     yield pd.DataFrame({"token": np.append(seen, [-1, -2]), "n": np.append(documents[seen], [count, total])})

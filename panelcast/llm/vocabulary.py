@@ -23,7 +23,8 @@ WORD_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}
 _WORD_END = "</w>"
 # Characters that Python takes for white space and the tokenizer doesn't.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
-_PLAIN = re.compile("[!-~¡-įı-ňŊ-ž]+")
+# Characters beyond plain European letters, and words that would take the merge loop long.
+_UNUSUAL = r"[^\n!-~¡-įı-ňŊ-ž]|\S{1000}"
 _CACHED_WORDS = 500_000
 
 
@@ -63,7 +64,7 @@ class WordEncoder:
             if token not in special:
                 end = len(token) > len(_WORD_END) and token.endswith(_WORD_END)
                 ranks[bytes(value[c] for c in token.removesuffix(_WORD_END if end else "")) + b" " * end] = i
-        self._special = re.compile("|".join(map(re.escape, special)) or "(?!)")
+        self._rare = re.compile("|".join([_UNUSUAL, *map(re.escape, special)]))
         self._merges = tiktoken.Encoding("words", pat_str=r"[^ \n]+ |\n", mergeable_ranks=ranks, special_tokens={})
         self._line_break = ranks[b"\n"]
         self._library = Tokenizer.from_str(tokenizer_json)
@@ -76,20 +77,18 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words, all plain ones in one go with line breaks between them."""
-        plain, marked = [], []
-        for word in words:
-            if len(word) > 1000 or not _PLAIN.fullmatch(word) or self._special.search(word):
-                self._words[word] = self._encode(word)
-            else:
-                plain.append(word)
-                marked.append(f"{word} " if word.isalpha() else WORD_SPLIT.sub(r"\g<0> ", word.lower()))
-        if plain:
-            ids = self._merges.encode_to_numpy("\n".join(marked).lower()).astype("<u4")
-            ends = [*(np.flatnonzero(ids == self._line_break) * 4).tolist(), len(ids) * 4]
-            data, start = ids.tobytes(), 0
-            for word, end in zip(plain, ends, strict=True):
-                self._words[word] = data[start:end]
-                start = end + 4
+        joined = "\n".join(words)
+        if self._rare.search(joined):
+            rare = {word for word in words if self._rare.search(word)}
+            self._words |= {word: self._encode(word) for word in rare}
+            words = [word for word in words if word not in rare]
+            joined = "\n".join(words)
+        if words:
+            ids = self._merges.encode_to_numpy(WORD_SPLIT.sub(r"\g<0> ", joined.lower())).astype("<u4")
+            ends = (np.flatnonzero(ids == self._line_break) * 4).tolist()
+            data, starts = ids.tobytes(), [0, *(end + 4 for end in ends)]
+            pieces = (data[a:b] for a, b in zip(starts, [*ends, len(data)], strict=True))
+            self._words.update(zip(words, pieces, strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit numbers."""
