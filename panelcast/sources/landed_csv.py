@@ -18,8 +18,9 @@ from panelcast import schemas
 
 HEADER = ",".join(name for name, _ in schemas.RAW_CSV_FIELDS)
 
-# A quoted field: double quotes around any text in which quotes are doubled.
-_QUOTED_FIELD = r'"(?:[^"]|"")*"'
+# A quoted field: double quotes around any text in which quotes are doubled. Nothing
+# backtracks, so that a field's length doesn't deepen the matcher's stack.
+_QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 _DECIMAL = r"^-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$|^NaN$"
 
 # Tokenizer settings: comma-separated, double-quoted, quotes doubled inside, no trimming.
@@ -30,6 +31,8 @@ _TOKENIZER = {
     "mode": "PERMISSIVE",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # The tokenizer sets a buffer aside for every column that may come.
+    "maxColumns": "64",
 }
 
 ACCEPTED_COLUMNS = ["line_id", "path"] + [name for name, _ in schemas.RAW_CSV_FIELDS]
@@ -66,14 +69,15 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     names = [name for name, _ in schemas.RAW_CSV_FIELDS]
     ddl = ", ".join(f"`_t{i}` STRING" for i in range(len(names)))
     bare = F.regexp_replace(line, _QUOTED_FIELD, "")
+    count = F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) + 1
     tokens = keep.select(
         "line_id",
         "path",
         "line_no",
         "line",
-        (F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) + 1).alias("_n"),
+        count.alias("_n"),
         bare.contains('"').alias("_stray_quote"),
-        F.from_csv(line, ddl, _TOKENIZER).alias("_tok"),
+        F.when((count == len(names)) & ~bare.contains('"'), F.from_csv(line, ddl, _TOKENIZER)).alias("_tok"),
     )
     texts = tokens.select(
         "line_id",
