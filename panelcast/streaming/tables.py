@@ -1,41 +1,42 @@
 """Parquet tables that streaming jobs update in place, bucket by bucket.
 
-Without a transactional table format, an upsert is done by rewriting whole
-partitions: the table is partitioned by ``_bucket = pmod(hash(key), buckets)``,
-a batch computes the new contents of the buckets it touches, stages them, and
-replaces exactly those partitions with dynamic partition overwrite. Other
-buckets are never read or written, so a batch costs the size of the buckets
-it touches, not the size of the table.
-
-Replays are safe: staging is keyed by batch id, and a batch whose id is in the
-table's commit log is skipped.
+A table is split by ``_bucket = pmod(hash(key), buckets)``. A batch writes the
+new contents of the buckets it touches to a folder of its own, and then adds
+one line per bucket to the commit log. Readers take each bucket from the last
+committed folder. So a batch costs the size of the buckets it touches, and a
+batch that dies midway changes nothing: it left no line in the log, and its
+replay starts from the same state. Nothing is overwritten or deleted; folders
+that no bucket points to any more can be cleared away while no job runs.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
-
-BUCKET = "_bucket"
-_COMMITS = StructType([StructField("batch_id", LongType(), False)])
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from panelcast.session import read_or_empty
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Parquet at ``path`` read with ``schema``, or an empty frame if nothing is there yet."""
-    try:
-        df = spark.read.schema(schema).parquet(path)
-        df.limit(0).collect()
-        return df
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+BUCKET = "_bucket"
+_COMMITS = StructType(
+    [
+        StructField("batch_id", LongType()),
+        StructField("bucket", IntegerType()),
+        StructField("folder", StringType()),
+        StructField("filled", LongType()),
+    ]
+)
 
 
 class BucketedTable:
-    """A Parquet table at ``path`` partitioned by a hash bucket of ``keys``."""
+    """A Parquet table at ``path`` kept in hash buckets of ``keys``.
+
+    ``buckets`` must stay the same for the life of a table. Take enough of them
+    that one bucket fits in a few tasks, and more where batches touch few keys.
+    """
 
     def __init__(self, path: str, schema: StructType, keys: Sequence[str], buckets: int = 64):
         self.path = path.rstrip("/")
@@ -43,52 +44,50 @@ class BucketedTable:
         self.keys = list(keys)
         self.buckets = buckets
         self.columns = [f.name for f in schema.fields]
-        self._stored = StructType(schema.fields + [StructField(BUCKET, IntegerType(), True)])
 
     def bucket_of(self, *cols: Column) -> Column:
         keys = cols or tuple(F.col(k) for k in self.keys)
         return F.pmod(F.hash(*keys), F.lit(self.buckets)).cast("int")
 
-    @property
-    def data_path(self) -> str:
-        return f"{self.path}/data"
-
-    @property
-    def commits_path(self) -> str:
-        return f"{self.path}/_commits"
+    def _commits(self, spark: SparkSession) -> DataFrame:
+        return read_or_empty(spark, f"{self.path}/_commits", _COMMITS)
 
     def committed(self, spark: SparkSession, batch_id: int) -> bool:
-        log = read_or_empty(spark, self.commits_path, _COMMITS)
-        return not log.where(F.col("batch_id") == batch_id).isEmpty()
+        return not self._commits(spark).where(F.col("batch_id") == batch_id).isEmpty()
 
     def mark_committed(self, spark: SparkSession, batch_id: int) -> None:
-        spark.createDataFrame([(batch_id,)], _COMMITS).write.mode("append").parquet(self.commits_path)
+        """Record a batch that touched no bucket."""
+        self._commit(spark, [(batch_id, None, None, 0)])
+
+    def _commit(self, spark: SparkSession, lines: list[tuple]) -> None:
+        # One task writes one file, which appears whole or not at all.
+        spark.createDataFrame(lines, _COMMITS).coalesce(1).write.mode("append").parquet(f"{self.path}/_commits")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The whole table, columns in schema order."""
-        return read_or_empty(spark, self.data_path, self._stored).select(*self.columns)
+        return self.read_buckets(spark, range(self.buckets))
 
     def read_buckets(self, spark: SparkSession, buckets: Sequence[int]) -> DataFrame:
-        """Rows of the given buckets only (partition pruning)."""
-        rows = read_or_empty(spark, self.data_path, self._stored)
-        return rows.where(F.col(BUCKET).isin(list(buckets))).select(*self.columns)
-
-    def replace_buckets(self, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the full contents of every bucket they fall in.
-
-        The rows are first staged under the batch id, so the overwrite never
-        reads the partitions it replaces.
-        """
+        """Rows of the given buckets only, each from its last committed folder."""
+        last = F.max_by(F.struct("folder", "filled"), F.struct("batch_id", "folder")).alias("last")
+        wanted = self._commits(spark).where(F.col("bucket").isin(list(buckets)))
+        current = wanted.groupBy("bucket").agg(last).where("last.filled > 0").collect()
+        if not current:
+            return spark.createDataFrame([], self.schema)
+        paths = [f"{self.path}/data/{r['last']['folder']}/{BUCKET}={r['bucket']}" for r in current]
+        return spark.read.schema(self.schema).parquet(*sorted(paths))
+
+    def replace_buckets(self, rows: DataFrame, batch_id: int, touched: Sequence[int]) -> None:
+        """Make ``rows`` the full contents of the ``touched`` buckets, and commit the batch."""
         spark = rows.sparkSession
-        staged_path = f"{self.path}/_staging/batch={batch_id}"
-        rows.select(*self.columns).withColumn(BUCKET, self.bucket_of()).write.mode("overwrite").parquet(staged_path)
-        staged = spark.read.schema(self._stored).parquet(staged_path)
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.data_path)
-        )
+        folder = f"batch={batch_id}-{time.time_ns()}"
+        path = f"{self.path}/data/{folder}"
+        placed = rows.select(*self.columns).withColumn(BUCKET, self.bucket_of())
+        placed.write.partitionBy(BUCKET).parquet(path)
+        stored = StructType([*self.schema.fields, StructField(BUCKET, IntegerType())])
+        sizes = spark.read.schema(stored).parquet(path).groupBy(BUCKET).count().collect()
+        filled = {r[BUCKET]: r["count"] for r in sizes}
+        self._commit(spark, [(batch_id, b, folder, filled.get(b, 0)) for b in touched])
 
     def touched_buckets(self, keys_df: DataFrame) -> list[int]:
         """Bucket numbers of the given keys; at most ``buckets`` values reach the driver."""
@@ -97,21 +96,27 @@ class BucketedTable:
 
 
 class BatchFolders:
-    """An append-only table written as one folder per micro-batch.
+    """An append-only table to which each micro-batch adds one folder.
 
-    Writing a batch overwrites its own folder, so a replayed batch replaces
-    its earlier output instead of adding to it.
+    A batch counts once its folder is in the commit log. A replayed batch
+    writes another folder, and readers take the last one of each batch.
     """
 
+    _COMMITS = StructType([StructField("batch_id", LongType()), StructField("folder", StringType())])
+
     def __init__(self, path: str, schema: StructType):
         self.path = path.rstrip("/")
         self.schema = schema
-        self._stored = StructType(schema.fields + [StructField("batch", LongType(), True)])
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(
-            f"{self.path}/batch={batch_id}"
-        )
+        folder, spark = f"{batch_id}-{time.time_ns()}", rows.sparkSession
+        rows.select(*[f.name for f in self.schema.fields]).write.parquet(f"{self.path}/data/folder={folder}")
+        line = spark.createDataFrame([(batch_id, folder)], self._COMMITS)
+        line.coalesce(1).write.mode("append").parquet(f"{self.path}/_commits")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_or_empty(spark, self.path, self._stored).select(*[f.name for f in self.schema.fields])
+        stored = StructType([*self.schema.fields, StructField("folder", StringType())])
+        commits = read_or_empty(spark, f"{self.path}/_commits", self._COMMITS)
+        last = commits.groupBy("batch_id").agg(F.max("folder").alias("folder")).select("folder")
+        rows = read_or_empty(spark, f"{self.path}/data", stored).join(last, "folder", "left_semi")
+        return rows.select(*[f.name for f in self.schema.fields])
