@@ -1,16 +1,15 @@
 """Ready-to-run jobs over a landing zone laid out as ``<root>/<table>.parquet``.
 
 Every function takes ``(spark, root)`` and returns a DataFrame. Jobs that also
-write tables or models put them in a new folder under the session's
-``spark.checkpoint.dir`` (shared storage on a cluster); the library functions
-they call take explicit output paths for production use.
+write tables or models take ``output``, the folder that holds them; by default
+that is ``panelcast/<job>`` in the warehouse. Each run adds a version there and
+makes it the current one (see ``panelcast.session.Output``). Every call does its
+whole work on the tables as they are then.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable
-from typing import TypeVar
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,34 +21,34 @@ from panelcast.operators.history import positions
 from panelcast.operators.split import approx_hash_split
 from panelcast.operators.validate import broken_rules
 from panelcast.plans import diagnostics, features, models, reports
-from panelcast.session import cut_lineage, work_dir, write_parquet
+from panelcast.session import Output, cut_lineage, default_output
 from panelcast.sources import export, extracts, landed_csv, tables
 
-T = TypeVar("T")
-log = logging.getLogger(__name__)
 
-# Materialised splits and fitted models, reused by the jobs of one Spark
-# application: the landed files are immutable, so a fit on the same root and
-# settings is the same fit.
-_SHARED: dict[tuple, object] = {}
+def _output(spark: SparkSession, output: str | None, name: str) -> Output:
+    return Output(spark, output or default_output(spark, name))
 
 
-def _shared(spark: SparkSession, key: tuple, build: Callable[[], T]) -> T:
-    k = (spark.sparkContext.applicationId, *key)
-    if k not in _SHARED:
-        _SHARED[k] = build()
-    return _SHARED[k]
+# ---------------------------------------------------------------- ingest
 
 
-# ---------------------------------------------------------------- ingest
+def ingest_game_logs(
+    spark: SparkSession,
+    root: str,
+    output: str | None = None,
+    seasons: Sequence[str] = schemas.DEFAULT_SEASONS,
+) -> DataFrame:
+    """Write the raw log of the given seasons for active players; return it read back."""
+    raw = extracts.ingest_game_logs(tables.game_logs(spark, root), tables.roster(spark, root), seasons)
+    written = _output(spark, output, "raw_log").write(raw, partition_by=["season"])
+    return extracts.read_raw_log(spark, written.path)
 
 
-def ingest_game_logs(spark: SparkSession, root: str) -> DataFrame:
-    """Write the raw log of the default seasons for active players; return it read back."""
+def latest_game_lines(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Write the raw log with one line per player and game, the last that landed; return it read back."""
     raw = extracts.ingest_game_logs(tables.game_logs(spark, root), tables.roster(spark, root))
-    out = extracts.write_raw_log(raw, work_dir(spark, "raw_log"))
-    log.info("raw log: %d rows written to %s", out.rows, out.path)
-    return extracts.read_raw_log(spark, out.path)
+    written = _output(spark, output, "latest_game_lines").write(extracts.latest_game_lines(raw), ["season"])
+    return extracts.read_raw_log(spark, written.path)
 
 
 def ingest_gaps(spark: SparkSession, root: str) -> DataFrame:
@@ -67,15 +66,15 @@ def attach_player(spark: SparkSession, root: str) -> DataFrame:
     return stamped.select("row_id", "Player_ID", "PlayerId", "PlayerName")
 
 
-def parse_landed_csv(spark: SparkSession, root: str) -> DataFrame:
+def parse_landed_csv(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Accepted typed rows of the landed CSV lines; rejected lines go to a quarantine table."""
-    classified = cut_lineage(landed_csv.classify_lines(tables.landed_csv(spark, root)))
-    write_parquet(landed_csv.quarantined_lines(classified), work_dir(spark, "csv_quarantine"))
+    classified = landed_csv.classify_lines(tables.landed_csv(spark, root))
+    _output(spark, output, "csv_quarantine").write(landed_csv.quarantined_lines(classified))
     return landed_csv.accepted_rows(classified)
 
 
 def union_extracts(spark: SparkSession, root: str) -> DataFrame:
-    classified = cut_lineage(landed_csv.classify_lines(tables.landed_csv(spark, root)))
+    classified = landed_csv.classify_lines(tables.landed_csv(spark, root))
     return export.union_extracts(tables.game_logs(spark, root), landed_csv.accepted_rows(classified))
 
 
@@ -83,10 +82,12 @@ def current_extracts(spark: SparkSession, root: str) -> DataFrame:
     return extracts.current_extracts(tables.game_logs(spark, root))
 
 
-def validate_game_logs(spark: SparkSession, root: str) -> DataFrame:
-    """Broken rules per line; the flagged lines are also written to a quarantine table."""
-    flagged = cut_lineage(broken_rules(tables.game_logs(spark, root), tables.roster(spark, root)))
-    write_parquet(flagged, work_dir(spark, "log_quarantine"))
+def validate_game_logs(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Broken rules per line; the flagged lines go to a quarantine table, whole and with their rules."""
+    logs = tables.game_logs(spark, root)
+    flagged = cut_lineage(broken_rules(logs, tables.roster(spark, root)))
+    rules = flagged.groupBy("row_id").agg(F.sort_array(F.collect_set("rule")).alias("rules"))
+    _output(spark, output, "log_quarantine").write(logs.join(rules, "row_id"))
     return flagged
 
 
@@ -111,7 +112,7 @@ def shared_player_names(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_game_date(spark: SparkSession, root: str) -> DataFrame:
     logs = tables.game_logs(spark, root)
-    return logs.select("row_id", "GAME_DATE", C.parse_game_date("GAME_DATE").alias("game_date"))
+    return logs.select("row_id", "GAME_DATE", C.parse_game_date("GAME_DATE").alias("parsed_date"))
 
 
 def home_flag(spark: SparkSession, root: str) -> DataFrame:
@@ -219,11 +220,13 @@ def lagged_ewm(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lagged_expanding_mean(spark: SparkSession, root: str) -> DataFrame:
-    return _history(spark, root).select("row_id", "Player_ID", "careerPointsPerMinute", "careerMinutes")
+    placed = features.placed_measures(tables.game_logs(spark, root))
+    return features.add_career_means(placed).select("row_id", "Player_ID", "careerPointsPerMinute", "careerMinutes")
 
 
 def lagged_rolling_std(spark: SparkSession, root: str) -> DataFrame:
-    return _history(spark, root).select("row_id", "Player_ID", "minutesStdLast5")
+    placed = features.placed_measures(tables.game_logs(spark, root))
+    return features.add_minutes_volatility(placed).select("row_id", "Player_ID", "minutesStdLast5")
 
 
 def efficiency_features(spark: SparkSession, root: str) -> DataFrame:
@@ -242,27 +245,30 @@ def aligned_two_stage_rows(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- feature tables
 
 
-def _feature_table_job(spark: SparkSession, root: str, lag: int, name: str) -> DataFrame:
+def _feature_table_job(spark: SparkSession, root: str, lag: int, output: Output) -> DataFrame:
     raw = extracts.ingest_game_logs(tables.game_logs(spark, root), tables.roster(spark, root))
-    out = write_parquet(features.feature_table(raw, lag=lag), work_dir(spark, name))
-    log.info("%s: %d rows written to %s", name, out.rows, out.path)
-    return spark.read.schema(schemas.FEATURE_TABLE).parquet(out.path)
+    written = output.write(features.feature_table(raw, lag=lag))
+    return spark.read.schema(schemas.FEATURE_TABLE).parquet(written.path)
 
 
-def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
+def build_feature_table(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Landed extracts to the written feature table (current game inside every window)."""
-    return _feature_table_job(spark, root, 0, "feature_table")
+    return _feature_table_job(spark, root, 0, _output(spark, output, "feature_table"))
 
 
-def leak_free_feature_table(spark: SparkSession, root: str) -> DataFrame:
+def leak_free_feature_table(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """The feature table with every window shifted one game back."""
-    return _feature_table_job(spark, root, 1, "feature_table_lag1")
+    return _feature_table_job(spark, root, 1, _output(spark, output, "leak_free_feature_table"))
 
 
-def export_feature_csv(spark: SparkSession, root: str) -> DataFrame:
+def export_feature_csv(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Write the feature table as CSV and return it read back, after checking that nothing changed."""
     raw = extracts.ingest_game_logs(tables.game_logs(spark, root), tables.roster(spark, root))
     table = cut_lineage(features.feature_table(raw))
-    return export.export_and_read_back(table, work_dir(spark, "feature_csv"))
+    target = _output(spark, output, "feature_csv")
+    back = export.export_and_read_back(table, target.folder)
+    target.publish(table.count())
+    return back
 
 
 def _feature_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -279,12 +285,16 @@ def opponent_form_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def home_away_split(spark: SparkSession, root: str) -> DataFrame:
-    raw = extracts.ingest_game_logs(tables.game_logs(spark, root), tables.roster(spark, root))
+    raw = extracts.latest_game_lines(
+        extracts.ingest_game_logs(tables.game_logs(spark, root), tables.roster(spark, root))
+    )
     return features.home_away_split(raw.withColumn("isHomeGame", C.home_flag("MATCHUP")))
 
 
 def season_scoring_summary(spark: SparkSession, root: str) -> DataFrame:
-    raw = extracts.ingest_game_logs(tables.game_logs(spark, root), tables.roster(spark, root))
+    raw = extracts.latest_game_lines(
+        extracts.ingest_game_logs(tables.game_logs(spark, root), tables.roster(spark, root))
+    )
     return features.season_scoring_summary(raw)
 
 
@@ -292,26 +302,14 @@ def season_scoring_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _points(spark: SparkSession, root: str, lag: int = 0) -> reports.PointsData:
-    return _shared(
-        spark,
-        ("points", root, lag),
-        lambda: reports.points_data(tables.game_logs(spark, root), tables.roster(spark, root), lag=lag),
-    )
-
-
-def _linear(spark: SparkSession, root: str, lag: int = 0):
-    return _shared(spark, ("linear", root, lag), lambda: reports.linear_model(_points(spark, root, lag)))
-
-
-def _boosted(spark: SparkSession, root: str, lag: int = 0):
-    return _shared(spark, ("boosted", root, lag), lambda: reports.boosted_model(_points(spark, root, lag)))
+    return reports.points_data(tables.game_logs(spark, root), tables.roster(spark, root), lag=lag)
 
 
 _COMPLETE_COLUMNS = ["row_id", "PlayerId", "PlayerName", *schemas.POINTS_FEATURES, "PTS"]
 
 
 def complete_model_rows(spark: SparkSession, root: str) -> DataFrame:
-    return _points(spark, root).rows.select(*_COMPLETE_COLUMNS)
+    return features.complete_model_rows(_feature_rows(spark, root)).select(*_COMPLETE_COLUMNS)
 
 
 def holdout_split(spark: SparkSession, root: str) -> DataFrame:
@@ -319,115 +317,100 @@ def holdout_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_holdout_split(spark: SparkSession, root: str) -> DataFrame:
-    rows = _points(spark, root).rows.select(*_COMPLETE_COLUMNS)
+    rows = complete_model_rows(spark, root)
     return approx_hash_split(rows, "row_id", reports.SPLIT_SEED, reports.TEST_SHARE).select(
         "row_id", "PlayerId", "is_test"
     )
 
 
 def linear_fit(spark: SparkSession, root: str) -> DataFrame:
-    model = _linear(spark, root)
+    model = reports.linear_model(_points(spark, root))
     return models.linear_coefficients(model, schemas.POINTS_FEATURES, spark)
 
 
-def _linear_predictions(spark: SparkSession, root: str, lag: int = 0) -> DataFrame:
-    return reports.test_predictions(_linear(spark, root, lag), _points(spark, root, lag))
+def _predictions(data: reports.PointsData, model: str = "linear") -> DataFrame:
+    """Scored test rows of a newly fitted ``linear`` or ``boosted`` model."""
+    fit = {"linear": reports.linear_model, "boosted": reports.boosted_model}[model]
+    return reports.test_predictions(fit(data), data)
 
 
 def linear_test_predictions(spark: SparkSession, root: str) -> DataFrame:
-    return _linear_predictions(spark, root).select("row_id", "PlayerId", "PlayerName", "actual", "predicted")
-
-
-def _boosted_predictions(spark: SparkSession, root: str, lag: int = 0) -> DataFrame:
-    return reports.test_predictions(_boosted(spark, root, lag), _points(spark, root, lag))
+    return _predictions(_points(spark, root)).select("row_id", "PlayerId", "PlayerName", "actual", "predicted")
 
 
 def boosted_fit(spark: SparkSession, root: str) -> DataFrame:
-    return _boosted_predictions(spark, root).select("row_id", "PlayerId", "actual", "predicted")
+    return _predictions(_points(spark, root), "boosted").select("row_id", "PlayerId", "actual", "predicted")
 
 
 def coefficient_importance(spark: SparkSession, root: str) -> DataFrame:
-    model = _linear(spark, root)
-    return diagnostics.coefficient_importance(models.linear_coefficients(model, schemas.POINTS_FEATURES, spark))
+    return diagnostics.coefficient_importance(linear_fit(spark, root))
 
 
 def permutation_importance(spark: SparkSession, root: str) -> DataFrame:
     data = _points(spark, root)
-    model = _boosted(spark, root)
+    model = reports.boosted_model(data)
     return diagnostics.permutation_importance(model, data.train, schemas.POINTS_FEATURES, schemas.POINTS_LABEL)
 
 
 def actual_vs_predicted(spark: SparkSession, root: str) -> DataFrame:
-    preds = cut_lineage(_linear_predictions(spark, root))
+    preds = cut_lineage(_predictions(_points(spark, root)))
     return diagnostics.with_extent(preds.select("row_id", "PlayerId", "actual", "predicted"))
 
 
-def player_case_study(spark: SparkSession, root: str) -> DataFrame:
-    preds = cut_lineage(_linear_predictions(spark, root))
-    return diagnostics.player_case_study(preds, reports.CASE_STUDY_PLAYER)
+def player_case_study(
+    spark: SparkSession, root: str, name: str = reports.CASE_STUDY_PLAYER, model: str = "linear"
+) -> DataFrame:
+    """Held-out games of the players called ``name`` under the ``linear`` or ``boosted`` model."""
+    return diagnostics.player_case_study(cut_lineage(_predictions(_points(spark, root), model)), name)
 
 
 def calibration_bins(spark: SparkSession, root: str) -> DataFrame:
-    return diagnostics.calibration_bins(cut_lineage(_linear_predictions(spark, root)))
+    return diagnostics.calibration_bins(cut_lineage(_predictions(_points(spark, root))))
 
 
 def per_player_error(spark: SparkSession, root: str) -> DataFrame:
-    return diagnostics.per_player_error(_linear_predictions(spark, root))
+    return diagnostics.per_player_error(_predictions(_points(spark, root)))
 
 
 def model_comparison(spark: SparkSession, root: str) -> DataFrame:
-    linear = _linear_predictions(spark, root).withColumn("model", F.lit("linear"))
-    boosted = _boosted_predictions(spark, root).withColumn("model", F.lit("boosted"))
-    both = linear.unionByName(boosted)
-    return both.groupBy("model").agg(F.count(F.lit(1)).alias("n_test"), *diagnostics.error_metrics())
-
-
-def linear_points_report(spark: SparkSession, root: str) -> DataFrame:
-    return reports.linear_points_report(
-        tables.game_logs(spark, root),
-        tables.roster(spark, root),
-        work_dir(spark, "linear_report"),
-        data=_points(spark, root),
-        model=_linear(spark, root),
-    )
+    data = _points(spark, root)
+    both = [_predictions(data, m).withColumn("model", F.lit(m)) for m in ("linear", "boosted")]
+    return both[0].unionByName(both[1]).groupBy("model").agg(F.count(F.lit(1)).alias("n_test"), *diagnostics.error_metrics())
 
 
-def leak_free_linear_report(spark: SparkSession, root: str) -> DataFrame:
-    return reports.linear_points_report(
-        tables.game_logs(spark, root),
-        tables.roster(spark, root),
-        work_dir(spark, "linear_report_lag1"),
-        lag=1,
-        data=_points(spark, root, 1),
-        model=_linear(spark, root, 1),
-    )
+def _report(spark: SparkSession, root: str, run: Callable[..., DataFrame], lag: int, output: Output) -> DataFrame:
+    report = run(tables.game_logs(spark, root), tables.roster(spark, root), output.folder, lag=lag)
+    output.publish(1)
+    return report
 
 
-def boosted_points_report(spark: SparkSession, root: str) -> DataFrame:
-    return reports.boosted_points_report(
-        tables.game_logs(spark, root),
-        tables.roster(spark, root),
-        work_dir(spark, "boosted_report"),
-        data=_points(spark, root),
-        model=_boosted(spark, root),
-    )
+def linear_points_report(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    return _report(spark, root, reports.linear_points_report, 0, _output(spark, output, "linear_report"))
+
+
+def leak_free_linear_report(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    return _report(spark, root, reports.linear_points_report, 1, _output(spark, output, "leak_free_linear_report"))
+
+
+def boosted_points_report(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    return _report(spark, root, reports.boosted_points_report, 0, _output(spark, output, "boosted_report"))
 
 
-def leak_free_boosted_report(spark: SparkSession, root: str) -> DataFrame:
-    """Boosted model on lag-1 features; only the one-row report is needed, so no importance."""
-    return reports.report_row("boosted_lag1", _points(spark, root, 1), _boosted_predictions(spark, root, 1))
+def leak_free_boosted_report(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """The boosted report on features of earlier games only, with its importance and case study."""
+    return _report(spark, root, reports.boosted_points_report, 1, _output(spark, output, "leak_free_boosted_report"))
 
 
 # ---------------------------------------------------------------- two-stage model
 
 
 def _two_stage_data(spark: SparkSession, root: str) -> reports.TwoStageData:
-    return _shared(spark, ("two_stage_data", root), lambda: reports.two_stage_data(tables.game_logs(spark, root)))
+    return reports.two_stage_data(tables.game_logs(spark, root))
 
 
 def _two_stage(spark: SparkSession, root: str):
     data = _two_stage_data(spark, root)
-    return data, _shared(spark, ("two_stage_model", root), lambda: reports.fit_two_stage(data))
+    return data, reports.fit_two_stage(data)
 
 
 def rate_model_fit(spark: SparkSession, root: str) -> DataFrame:
@@ -452,12 +435,13 @@ def error_decomposition(spark: SparkSession, root: str) -> DataFrame:
     return reports.error_decomposition(reports.two_stage_predictions(model, data))
 
 
-def reload_two_stage_models(spark: SparkSession, root: str) -> DataFrame:
+def reload_two_stage_models(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Save both stage models, load them back and diff their test predictions."""
     data, model = _two_stage(spark, root)
-    path = work_dir(spark, "two_stage_models")
-    model.save(path)
-    again = models.TwoStageModel.load(path)
+    target = _output(spark, output, "two_stage_models")
+    model.save(target.folder)
+    target.publish(2)
+    again = models.TwoStageModel.load(target.current().path)
     fitted = reports.two_stage_predictions(model, data).select("row_id", "rate_pred", "minutes_pred")
     reloaded = reports.two_stage_predictions(again, data).select(
         "row_id", F.col("rate_pred").alias("_r2"), F.col("minutes_pred").alias("_m2")
@@ -469,7 +453,10 @@ def reload_two_stage_models(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def two_stage_points_report(spark: SparkSession, root: str) -> DataFrame:
-    return reports.two_stage_points_report(
-        tables.game_logs(spark, root), tables.roster(spark, root), work_dir(spark, "two_stage_report")
+def two_stage_points_report(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    target = _output(spark, output, "two_stage_models")
+    report = reports.two_stage_points_report(
+        tables.game_logs(spark, root), tables.roster(spark, root), target.folder
     )
+    target.publish(2)
+    return report

@@ -92,7 +92,7 @@ def ratio_or_zero(points: ColumnOrName, minutes: ColumnOrName) -> Column:
     p, m = as_double(points), as_double(minutes)
     return (
         F.when(p.isNull() | m.isNull(), F.lit(None).cast("double"))
-        .when(m != 0, F.try_divide(p, m))
+        .when(m != 0, null_non_finite(F.try_divide(p, m)))
         .when(p > 0, F.lit(0.0))
     )
 

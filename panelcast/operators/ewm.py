@@ -29,6 +29,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -139,11 +140,14 @@ def _scan_groups(df: DataFrame, group_cols: list[str], order_col: str, prefixes:
         for pdf in batches:
             if pdf.empty:
                 continue
-            keys = list(pdf[group_cols].itertuples(index=False, name=None))
-            starts = np.ones(len(keys), dtype=bool)
-            starts[1:] = [keys[i] != keys[i - 1] for i in range(1, len(keys))]
+            starts = np.zeros(len(pdf), dtype=bool)
+            starts[0] = True
+            for c in group_cols:
+                codes = pd.factorize(pdf[c])[0]
+                starts[1:] |= codes[1:] != codes[:-1]
+            first_key, last_key = (tuple(pdf[group_cols].iloc[i].astype(str)) for i in (0, -1))
             segment = np.cumsum(starts)
-            lead = carry is not None and keys[0] == carry_key
+            lead = carry is not None and first_key == carry_key
             if lead:
                 segment = np.concatenate([[segment[0]], segment])
             for p in prefixes:
@@ -154,7 +158,7 @@ def _scan_groups(df: DataFrame, group_cols: list[str], order_col: str, prefixes:
                 out = _segmented_scan(arrays, segment, alpha)
                 for f in FIELDS:
                     pdf[cols[f]] = out[f][1:] if lead else out[f]
-            carry_key = keys[-1]
+            carry_key = last_key
             carry = {p: {f: float(pdf[names[p][f]].iloc[-1]) for f in FIELDS} for p in prefixes}
             yield pdf
 

@@ -53,10 +53,11 @@ def permutation_importance(
 ) -> DataFrame:
     """Mean drop in R^2 on training rows when one feature is permuted, over ``repeats`` shuffles.
 
-    Each (feature, repeat) variant permutes that feature uniformly at random:
+    Each repeat pairs the rows with a uniformly random permutation of them:
     recipients are ranked by one seeded hash of the key, donors by another
-    seeded per variant, and each recipient takes the value of the donor with
-    its rank. All variants are joined, scored and aggregated in one plan.
+    seeded per repeat, and each recipient meets the donor with its rank. One
+    feature at a time then takes the donor's value. All variants are scored
+    and aggregated in one plan that shuffles the rows once per repeat.
     The importance sums per-row differences of squared errors, so a feature
     the model ignores scores exactly 0. Null when the label has no variance.
     """
@@ -70,23 +71,20 @@ def permutation_importance(
     stats = base.agg(F.avg(label).alias("mean"), F.count(F.lit(1)).alias("n")).first()
     sst = base.agg(F.sum((F.col(label) - F.lit(stats["mean"])) ** 2)).first()[0] if stats["n"] else None
 
-    variants = [(f_idx, r) for f_idx in range(len(features)) for r in range(repeats)]
-    variant_rows = F.array(*[F.struct(F.lit(f).alias("f"), F.lit(r).alias("r")) for f, r in variants])
-    recipients = hash_ranks(base, [], key, F.lit(f"{seed}:base"), out="_slot").select(
-        "*", F.inline(variant_rows)
-    )
-    donor_value = F.element_at(F.array(*[F.col(c) for c in features]), F.col("f") + 1)
-    donors = base.select(key, *features).select(
-        key, F.inline(variant_rows), *features
-    ).select(key, "f", "r", donor_value.alias("_donor"))
-    donors = hash_ranks(donors, ["f", "r"], key, F.concat_ws(":", F.lit(seed), F.col("f"), F.col("r")), out="_slot")
-    paired = recipients.join(donors.drop(key), ["f", "r", "_slot"], "inner")
-    permuted = paired.select(
+    shuffles = F.array(*map(F.lit, range(repeats)))
+    recipients = hash_ranks(base, [], key, F.lit(f"{seed}:base"), out="_slot").select("*", F.explode(shuffles).alias("r"))
+    donors = base.select(key, *[F.col(c).alias(f"_d{i}") for i, c in enumerate(features)])
+    donors = donors.select("*", F.explode(shuffles).alias("r"))
+    donors = hash_ranks(donors, ["r"], key, F.concat_ws(":", F.lit(seed), F.col("r")), out="_slot")
+    paired = recipients.join(donors.drop(key), ["r", "_slot"], "inner")
+    # Only after the join does each pair of rows become one variant per feature.
+    variants = paired.select("*", F.explode(F.array(*map(F.lit, range(len(features))))).alias("f"))
+    permuted = variants.select(
         "f",
         "r",
         label,
         "_base_pred",
-        *[F.when(F.col("f") == i, F.col("_donor")).otherwise(F.col(c)).alias(c) for i, c in enumerate(features)],
+        *[F.when(F.col("f") == i, F.col(f"_d{i}")).otherwise(F.col(c)).alias(c) for i, c in enumerate(features)],
     )
     scored = model.transform(permuted).drop("features")
     delta = (F.col(label) - F.col("prediction")) ** 2 - (F.col(label) - F.col("_base_pred")) ** 2

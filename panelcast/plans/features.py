@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from panelcast import schemas
@@ -117,15 +117,8 @@ def feature_table(raw: DataFrame, lag: int = 0, player: str = "PlayerId", block:
     return both.select(*schemas.FEATURE_TABLE_COLUMNS)
 
 
-def two_stage_history(game_logs: DataFrame, player: str = "Player_ID", block: int = DEFAULT_BLOCK) -> DataFrame:
-    """Lagged history features of both stages, on every row of the log.
-
-    One row per input row: row_id, the player, the weighted means up to and
-    including the row (``*Now``) and as of the previous row, career means over
-    earlier rows, the standard deviation of the previous five minutes, the home
-    flag, points per minute (null over zero minutes) and the labels.
-    """
-    alpha = span_alpha(EWM_SPAN)
+def placed_measures(game_logs: DataFrame, player: str = "Player_ID") -> DataFrame:
+    """What the two-stage features are made of, numbered in history order (``_pos``) and materialised."""
     narrow = game_logs.select(
         "row_id",
         player,
@@ -136,44 +129,58 @@ def two_stage_history(game_logs: DataFrame, player: str = "Player_ID", block: in
         ratio_or_null("PTS", "MIN").alias("pointsPerMinute"),
         ratio_or_null("FGA", "MIN").alias("usagePerMinute"),
     )
-    placed = cut_lineage(positions(narrow, [("_pos", [player])], "game_date"))
-    smoothed = ewm_scan(
-        placed,
-        [player],
-        "_pos",
+    return cut_lineage(positions(narrow, [("_pos", [player])], "game_date"))
+
+
+def add_career_means(placed: DataFrame, player: str = "Player_ID", block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add careerPointsPerMinute and careerMinutes: means over the player's earlier games."""
+    rate, minutes = F.col("pointsPerMinute"), F.col("MIN")
+    sums = [
+        ("_sum_rate", rate),
+        ("_n_rate", rate.isNotNull().cast("double")),
+        ("_sum_min", minutes),
+        ("_n_min", minutes.isNotNull().cast("double")),
+    ]
+    summed = running_sums(placed, [player], "_pos", sums, block=block)
+
+    def earlier(total: str, n: str, value: Column) -> Column:
+        games = F.col(n) - value.isNotNull().cast("double")
+        return F.when(games > 0, (F.col(total) - F.coalesce(value, F.lit(0.0))) / games)
+
+    return summed.withColumns(
         {
-            "ewmPointsPerMinuteNow": F.col("pointsPerMinute"),
-            "ewmUsagePerMinuteNow": F.col("usagePerMinute"),
-            "ewmMinutesNow": F.col("MIN"),
-        },
-        alpha,
-        block=block,
-    )
-    summed = running_sums(
-        smoothed,
-        [player],
-        "_pos",
-        [
-            ("_sum_rate", F.col("pointsPerMinute")),
-            ("_n_rate", F.col("pointsPerMinute").isNotNull().cast("double")),
-            ("_sum_min", F.col("MIN")),
-            ("_n_min", F.col("MIN").isNotNull().cast("double")),
-        ],
-        block=block,
-    )
-    career_rate_n = F.col("_n_rate") - F.col("pointsPerMinute").isNotNull().cast("double")
-    career_min_n = F.col("_n_min") - F.col("MIN").isNotNull().cast("double")
-    careers = summed.withColumn(
-        "careerPointsPerMinute",
-        F.when(
-            career_rate_n > 0,
-            (F.col("_sum_rate") - F.coalesce(F.col("pointsPerMinute"), F.lit(0.0))) / career_rate_n,
-        ),
-    ).withColumn(
-        "careerMinutes",
-        F.when(career_min_n > 0, (F.col("_sum_min") - F.coalesce(F.col("MIN"), F.lit(0.0))) / career_min_n),
+            "careerPointsPerMinute": earlier("_sum_rate", "_n_rate", rate),
+            "careerMinutes": earlier("_sum_min", "_n_min", minutes),
+        }
     )
 
+
+def add_minutes_volatility(placed: DataFrame, player: str = "Player_ID", block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add minutesStdLast5: the standard deviation of minutes over the player's previous five games."""
+
+    def volatility(w: WindowSpec):
+        return [("minutesStdLast5", full_stddev(F.col("MIN"), w, -5, -1))]
+
+    return blocked_window(placed, [player], "_pos", back=5, ahead=0, build=volatility, block=block)
+
+
+def two_stage_history(game_logs: DataFrame, player: str = "Player_ID", block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Lagged history features of both stages, on every row of the log.
+
+    One row per input row: row_id, the player, the weighted means up to and
+    including the row (``*Now``) and as of the previous row, career means over
+    earlier rows, the standard deviation of the previous five minutes, the home
+    flag, points per minute (null over zero minutes) and the labels.
+    """
+    series = {
+        "ewmPointsPerMinuteNow": F.col("pointsPerMinute"),
+        "ewmUsagePerMinuteNow": F.col("usagePerMinute"),
+        "ewmMinutesNow": F.col("MIN"),
+    }
+    placed = placed_measures(game_logs, player)
+    smoothed = ewm_scan(placed, [player], "_pos", series, span_alpha(EWM_SPAN), block=block)
+    careers = add_career_means(smoothed, player, block)
+
     def lagged(w: WindowSpec):
         return [
             ("ewmPointsPerMinute", F.lag("ewmPointsPerMinuteNow", 1).over(w)),
@@ -187,9 +194,7 @@ def two_stage_history(game_logs: DataFrame, player: str = "Player_ID", block: in
         "row_id",
         player,
         "game_date",
-        "ewmPointsPerMinuteNow",
-        "ewmUsagePerMinuteNow",
-        "ewmMinutesNow",
+        *series,
         "ewmPointsPerMinute",
         "ewmUsagePerMinute",
         "ewmMinutes",
@@ -293,6 +298,7 @@ def opponent_form_snapshot(features: DataFrame) -> DataFrame:
 def home_away_split(features: DataFrame) -> DataFrame:
     """Each player's scoring at home and away: games, mean points and minutes, and the home edge.
 
+    Takes one line per game (see ``extracts.latest_game_lines``).
     Rows without a home flag are left out; means skip missing values. One
     aggregate with conditional sums, so a busy player is pre-aggregated on the
     map side like any other.
@@ -315,7 +321,10 @@ def home_away_split(features: DataFrame) -> DataFrame:
 
 def season_scoring_summary(raw: DataFrame) -> DataFrame:
     """Per player and season: games, games played (minutes above 0), total and mean points,
-    mean minutes, and points per minute as a ratio of sums over the games played."""
+    mean minutes, and points per minute as a ratio of sums over the games played.
+
+    Takes one line per game (see ``extracts.latest_game_lines``).
+    """
     pts = as_double("PTS")
     mins = as_double("MIN")
     played = mins > 0

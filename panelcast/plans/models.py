@@ -63,23 +63,27 @@ POINTS_BOOSTING = BoostingParams(trees=200)
 STAGE_BOOSTING = BoostingParams(trees=300)
 
 
-# Target bytes of training rows per partition when sizing the input of a fit.
+# Training rows per partition while there are few partitions, and the most bytes of one beyond that.
+TRAINING_PARTITION_ROWS = 50_000
+FEW_PARTITIONS = 64
 TRAINING_PARTITION_BYTES = 128 << 20
 
 
+def training_partitions(rows: int, columns: int) -> int:
+    """Partitions of a training table, by its size alone."""
+    by_rows = min(FEW_PARTITIONS, math.ceil(rows / TRAINING_PARTITION_ROWS))
+    return max(1, by_rows, math.ceil(rows * (8 * columns + 16) / TRAINING_PARTITION_BYTES))
+
+
 def _training_input(train: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """Training rows as doubles, materialised and split into partitions by size.
+    """Training rows as doubles, materialised, in an order and partitions that depend on the rows alone.
 
-    Iterative fits run a few jobs per tree, so partition count matters: at
-    least the cluster's default parallelism, and one partition per 128 MB of
-    rows beyond that.
+    Boosting samples rows by partition to choose its split points, so any
+    cluster must see the same partitions to fit the same trees.
     """
     cols = list(dict.fromkeys([*features, label]))
     rows = cut_lineage(train.select(*[F.col(c).cast("double").alias(c) for c in cols]))
-    sc = rows.sparkSession.sparkContext
-    size = rows.count() * (8 * len(cols) + 16)
-    target = max(sc.defaultParallelism, math.ceil(size / TRAINING_PARTITION_BYTES))
-    return rows if rows.rdd.getNumPartitions() == target else rows.repartition(target)
+    return rows.repartition(training_partitions(rows.count(), len(cols)), *cols).sortWithinPartitions(*cols)
 
 
 def fit_linear(train: DataFrame, features: Sequence[str], label: str, prediction: str = "prediction") -> PipelineModel:
@@ -141,9 +145,9 @@ class TwoStageModel:
     minutes: PipelineModel
 
     def save(self, path: str) -> None:
-        """Save both stages under ``path``, replacing earlier saves."""
-        self.rate.write().overwrite().save(f"{path}/rate")
-        self.minutes.write().overwrite().save(f"{path}/minutes")
+        """Save both stages under ``path``, a new folder."""
+        self.rate.write().save(f"{path}/rate")
+        self.minutes.write().save(f"{path}/minutes")
 
     @staticmethod
     def load(path: str) -> TwoStageModel:

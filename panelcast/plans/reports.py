@@ -102,7 +102,7 @@ def linear_points_report(
     data: PointsData | None = None,
     model: PipelineModel | None = None,
 ) -> DataFrame:
-    """Least-squares baseline end to end.
+    """Least-squares baseline end to end, on new folders under ``output``.
 
     Writes ``<output>/coefficient_importance`` and ``<output>/case_study``;
     raises ValueError, writing no case study, when ``case_player`` has no

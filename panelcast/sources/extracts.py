@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from panelcast import schemas
 from panelcast.functions.columns import parse_game_date
-from panelcast.session import WriteResult, write_parquet
 
 
 def active_roster(roster: DataFrame) -> DataFrame:
@@ -48,17 +47,24 @@ def ingest_game_logs(
     return stamped.select(*schemas.GAME_LOG_COLUMNS, "PlayerId", "PlayerName")
 
 
-def write_raw_log(raw: DataFrame, path: str) -> WriteResult:
-    """Write the raw log partitioned by season, replacing the previous table."""
-    return write_parquet(raw, path, partition_by=["season"])
-
-
 def read_raw_log(spark, path: str) -> DataFrame:
-    """Read a raw log written by :func:`write_raw_log`, columns in table order."""
+    """Read a raw log that was written partitioned by season, columns in table order."""
     cols = [f.name for f in schemas.RAW_LOG.fields]
     return spark.read.schema(schemas.RAW_LOG).parquet(path).select(*cols)
 
 
+def latest_game_lines(raw: DataFrame) -> DataFrame:
+    """One line per player and game: the one that landed last (ties to the larger extract, then row id).
+
+    The line passes through whole, nulls included. Lines are aggregated, not
+    ranked, so a busy player is reduced before the shuffle.
+    """
+    last = F.max_by(F.struct(*raw.columns), F.struct("landed_at", "extract_id", "row_id"))
+    return raw.groupBy(F.col("PlayerId").alias("_player"), F.col("Game_ID").alias("_game")).agg(
+        last.alias("_line")
+    ).select("_line.*")
+
+
 def ingest_gaps(
     roster: DataFrame,
     game_logs: DataFrame,

@@ -4,10 +4,13 @@ WITH raw AS (
     FROM game_logs g
     JOIN roster r ON g.Player_ID = r.player_id AND r.is_active
     WHERE g.season IN ('2022-23', '2023-24', '2024-25')
+), latest AS (
+    SELECT * FROM raw
+    QUALIFY row_number() OVER (PARTITION BY PlayerId, Game_ID ORDER BY landed_at DESC, extract_id DESC, row_id DESC) = 1
 ), b AS (
     SELECT PlayerId, PlayerName, CAST(contains(MATCHUP, 'vs') AS INTEGER) AS h, CAST(PTS AS DOUBLE) AS p,
            CASE WHEN isnan(MIN) THEN NULL ELSE MIN END AS m
-    FROM raw
+    FROM latest
 )
 SELECT PlayerId, any_value(PlayerName) AS PlayerName,
        CAST(sum(CASE WHEN h = 1 THEN 1 ELSE 0 END) AS BIGINT) AS home_games,

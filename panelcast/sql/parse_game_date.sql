@@ -5,5 +5,5 @@ SELECT row_id, GAME_DATE,
                THEN strptime(GAME_DATE, '%b %-d, %Y')
            WHEN regexp_full_match(GAME_DATE, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
                THEN strptime(GAME_DATE, '%Y-%m-%d')
-       END AS game_date
+       END AS parsed_date
 FROM game_logs

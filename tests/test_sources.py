@@ -87,7 +87,7 @@ def test_csv_export_reads_back_exactly(spark, scratch_dir):
     path = f"{scratch_dir}/export"
     back = export.export_and_read_back(table, path)
     assert back.count() == table.count()
-    again = export.export_and_read_back(table, path)
+    again = export.export_and_read_back(table, f"{path}-again")
     assert again.count() == table.count()
     header = spark.read.text(path).where(F.col("value").startswith("row_id")).first().value
     assert header == ",".join(schemas.FEATURE_TABLE_COLUMNS)
