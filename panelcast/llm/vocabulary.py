@@ -22,9 +22,11 @@ BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 WORD_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 _WORD_END = "</w>"
 # Characters that Python takes for white space and the tokenizer doesn't.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
-# Characters beyond plain European letters, and words that would take the merge loop long.
-_UNUSUAL = r"[^\n!-~¡-įı-ňŊ-ž]|\S{1000}"
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
+# Characters beyond plain European letters.
+_UNUSUAL = r"[^\n!-~¡-įı-ňŊ-ž]"
+# Longer words would take the merge loop long.
+_LONG_WORD = 1000
 _CACHED_WORDS = 500_000
 
 
@@ -78,8 +80,8 @@ class WordEncoder:
     def _learn(self, words: list[str]) -> None:
         """Encode new words, all plain ones in one go with line breaks between them."""
         joined = "\n".join(words)
-        if self._rare.search(joined):
-            rare = {word for word in words if self._rare.search(word)}
+        if self._rare.search(joined) or max(map(len, words), default=0) > _LONG_WORD:
+            rare = {word for word in words if len(word) > _LONG_WORD or self._rare.search(word)}
             self._words |= {word: self._encode(word) for word in rare}
             words = [word for word in words if word not in rare]
             joined = "\n".join(words)
@@ -94,7 +96,7 @@ class WordEncoder:
         """Token ids of each text as little-endian unsigned 32-bit numbers."""
         if len(self._words) > _CACHED_WORDS:
             self._words.clear()
-        words = [None if _SEPARATORS.search(text) else text.split() for text in texts]
+        words = [None if any(c in text for c in _SEPARATORS) else text.split() for text in texts]
         self._learn(list(set().union(*filter(None, words)).difference(self._words)))
         known = self._words.__getitem__
         return [self._encode(t) if w is None else b"".join(map(known, w)) for t, w in zip(texts, words, strict=True)]
