@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm import encoding, fuzzy, language, lines, packing, quality, secrets, simhash, topk
-from panelcast.llm.common import held_out
+from panelcast.llm.common import hash_sample, held_out
 
 QUALITY_THRESHOLD = 0.7
 
@@ -45,7 +45,9 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document, learned from the labelled ones that aren't held out."""
     docs = _table(spark, root, "documents")
     labels = _table(spark, root, "labels").select("doc_id", "quality").where(~held_out(F.col("doc_id")))
-    model = quality.fit_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    # Sampled before the join, so that only a bounded table meets the texts and these stay where they are.
+    labels = hash_sample(labels.dropna(), quality.TRAINING_DOCUMENTS, "doc_id")
+    model = quality.fit_quality(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id"))
     return quality.score_quality(docs, model).select(
         "doc_id",
         held_out(F.col("doc_id")).alias("held_out"),
