@@ -109,11 +109,19 @@ def near_duplicates(
 
 
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents with the smallest id of their near-duplicate component; their columns stay as they are.
+    """One document of each near-duplicate component: that with the smallest id; its columns stay as they are.
 
-    Documents without an id are kept, since nothing tells them apart. Rows that
-    repeat a kept id are kept too.
+    Null ids come after all others. Where an id has several texts, each is a
+    document of its own; rows that repeat both id and text become one.
     """
-    groups = near_duplicates(docs, doc_id, text)
-    gone = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs[doc_id] == gone["_gone"], "left_anti")
+    keys = [F.xxhash64(F.lit(seed), docs[doc_id], docs[text]) for seed in (1, 2)]
+    row = F.struct(docs[doc_id].isNull().alias("no_id"), docs[doc_id].alias("id"), keys[0].alias("k1"), keys[1].alias("k2"))
+    groups = near_duplicates(docs.select(row.alias("row"), docs[text].alias("text")), "row", "text")
+    rows = groups.groupBy(F.col("doc_id.k1").alias("k1"), F.col("doc_id.k2").alias("k2")).agg(
+        F.bool_and(F.col("doc_id") == F.col("component_id")).alias("first"), F.count(F.lit(1)).alias("n")
+    )
+    # Usually only the near duplicates, so that a small table meets the texts.
+    others = stored(rows.where("not first or n > 1"), "simhash_others")
+    same = (keys[0] == others["k1"]) & (keys[1] == others["k2"])
+    repeated = docs.join(others.where("first"), same, "left_semi").dropDuplicates([doc_id, text])
+    return docs.join(others, same, "left_anti").unionByName(repeated)

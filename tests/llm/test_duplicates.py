@@ -72,6 +72,13 @@ def test_near_duplicates(spark, odd_texts):
     assert simhash.near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_one_of_each_group_stays_whatever_its_ids(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(50)) for x in "abc")
+    rows = [(1, b), (5, a), (5, a), (5, b), (7, a), (None, a), (None, c), (None, c)]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, b), (5, a), (None, c)]
+
+
 def test_common_lines(spark, odd_texts):
     rng = random.Random(6)
     texts = [
