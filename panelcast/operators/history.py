@@ -159,8 +159,8 @@ def blocked_window(
     ``build(w)`` returns (name, column) pairs defined over
     ``w = partitionBy(keys, block).orderBy(pos)``; frames may reach at most
     ``back`` rows before and ``ahead`` rows after the current row. Rows whose
-    position is null get nulls; they are spread over 64 groups per key by a
-    hash of ``tie_col`` so that they never form one large group.
+    position is null get nulls; they are grouped by ranges of ``tie_col``, whose
+    values are unique, so that they never form a large group.
     """
     if back >= block or ahead >= block:
         raise ValueError("window reach must be smaller than the block size")
@@ -168,7 +168,7 @@ def blocked_window(
     has_pos = F.col(pos).isNotNull()
     blk = F.when(
         has_pos, F.floor(F.col(pos) / F.lit(block)).cast("long")
-    ).otherwise(-1 - F.pmod(F.hash(F.col(tie_col)), F.lit(64)).cast("long"))
+    ).otherwise(-1 - F.abs(F.floor(F.col(tie_col) / F.lit(block))).cast("long"))
     off = F.col(pos) - blk * F.lit(block)
     targets = [F.struct(blk.alias("_w_blk"), F.lit(False).alias("_w_halo"))]
     if back > 0:

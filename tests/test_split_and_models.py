@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.operators import split
 from panelcast.operators.split import approx_hash_split, exact_hash_split
 from panelcast.plans import diagnostics, models
 
@@ -31,6 +32,16 @@ def test_exact_split_takes_smallest_hashes(spark, n):
     assert {k for k, t in got.items() if t} == expected_test
 
 
+def test_exact_split_narrows_a_large_boundary_bucket(spark, monkeypatch):
+    monkeypatch.setattr(split, "PREFIX_DIGITS", 1)
+    monkeypatch.setattr(split, "RANKED_ROWS", 3)
+    keys = range(3000)
+    got = exact_hash_split(spark.createDataFrame([(k,) for k in keys], "row_id bigint"), "row_id", 42, 0.2)
+    expected = sorted(keys, key=lambda k: _hash(42, k))[:600]
+    assert {r.row_id for r in got.where("is_test").collect()} == set(expected)
+    assert got.count() == 3000
+
+
 def test_exact_split_ignores_partitioning(spark):
     df = spark.createDataFrame([(i,) for i in range(500)], "row_id bigint")
     a = {r.row_id: r.is_test for r in exact_hash_split(df.repartition(1), "row_id").collect()}
