@@ -2,7 +2,8 @@
 
 A string of letters, digits and ``+/_=-`` is compared under two first-order
 Markov models of its characters, one of random strings and one of ordinary
-identifiers. It counts as a secret where the log-likelihood ratio is high.
+identifiers. Its stretches with a high log-likelihood ratio count as secrets,
+whatever ordinary text they are joined to.
 Everything runs as built-in Spark functions.
 """
 
@@ -22,19 +23,26 @@ ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 MIN_VALUE = 8
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+CANDIDATE = r"[A-Za-z0-9+/_=\x01-]{20,}"
 # Fewer different characters make a ruler or a filler, not a random string.
 MIN_DISTINCT = 6
 ALPHABET = 67
 MIN_LOG_RATIO = 12.0
 TRAINING_DOCUMENTS = 4000
+# Stands for the characters of secrets found by format.
+_TAKEN = "\x01"
+# A remainder of a string that is no longer than this goes with the secret beside it.
+_SCRAP = 4
 
 SPAN = "struct<start:int,kind:int,end:int>"
 _CODES = 128
 
 
-def _hits(text: Column, pattern: str, kind: int, keep) -> Column:
-    """Spans of the matches for which ``keep(match, second group)`` holds, in order."""
+def _hits(text: Column, pattern: str, kind: int, keep, parts=None) -> Column:
+    """Spans of the matches for which ``keep(match, second group)`` holds, in order.
+
+    With ``parts``, the (start, end) that ``parts(match)`` finds within each of them instead.
+    """
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(2)) if pattern == ASSIGN else matches
     found = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("hit"), values.alias("value"))
@@ -42,7 +50,15 @@ def _hits(text: Column, pattern: str, kind: int, keep) -> Column:
     def step(state: Column, x: Column) -> Column:
         start = state["at"] + F.length(x["gap"])
         end = start + F.coalesce(F.length(x["hit"]), F.lit(0))
-        span = F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end")))
+        if parts is None:
+            span = F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end")))
+        else:
+            span = F.transform(
+                parts(x["hit"]),
+                lambda p: F.struct(
+                    (start + p["start"]).alias("start"), F.lit(kind).alias("kind"), (start + p["end"]).alias("end")
+                ),
+            )
         good = x["hit"].isNotNull() & keep(x["hit"], x["value"])
         return F.struct(
             end.alias("at"), F.when(good, F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans")
@@ -133,41 +149,109 @@ def training_samples(
     )
 
 
+def _random_stretches(string: Column, table: Column, min_log_ratio: float) -> Column:
+    """(start, end) of the stretches of a string whose log-likelihood ratios add up to ``min_log_ratio`` or more.
+
+    A stretch ends at its largest sum, once the sum has fallen by
+    ``min_log_ratio`` from there; the next one may start behind. So neither
+    ordinary text nor another secret in the same string hides one. Stretches
+    are widened to whole words, since their edges are uncertain.
+    """
+
+    def step(state: Column, char: Column) -> Column:
+        code = F.ascii(char)
+        ratio = F.coalesce(F.get(table, state["last"] * _CODES + code), F.lit(0.0))
+
+        def moved(total: Column) -> Column:
+            taken, joint, after = char == _TAKEN, ~char.rlike("[A-Za-z0-9]"), state["at"] + 1
+            over = taken | (total <= 0) | (total <= state["peak"] - min_log_ratio)
+            word = F.when(joint, state["at"]).otherwise(state["word"])
+            first = F.when(word - state["free"] <= _SCRAP, state["free"]).otherwise(word)
+            found = F.array(F.struct(state["start"].alias("start"), state["end"].alias("end")))
+            return F.struct(
+                after.alias("at"),
+                F.when(taken, 0).otherwise(code).alias("last"),
+                F.when(taken, after).otherwise(state["free"]).alias("free"),
+                F.when(joint, after).otherwise(state["word"]).alias("word"),
+                F.when(over, 0.0).otherwise(total).alias("sum"),
+                F.when(state["sum"] > 0, state["start"]).otherwise(first).alias("start"),
+                F.when(over, 0.0).otherwise(F.greatest(total, state["peak"])).alias("peak"),
+                F.when(total >= state["peak"], after).otherwise(state["end"]).alias("end"),
+                F.when(over & (state["peak"] >= min_log_ratio), F.concat(state["found"], found))
+                .otherwise(state["found"])
+                .alias("found"),
+            )
+
+        return F.transform(F.array(state["sum"] + ratio), moved)[0]
+
+    whole, zero = {"at", "last", "free", "word", "start", "end"}, []
+    for name in ("at", "last", "free", "word", "sum", "start", "peak", "end"):
+        zero.append(F.lit(0 if name in whole else 0.0).alias(name))
+    none = F.array().cast("array<struct<start:int,end:int>>").alias("found")
+    # The mark at the end closes the last stretch.
+    chars = F.split(F.concat(string, F.lit(_TAKEN)), "")
+    found = F.aggregate(F.filter(chars, lambda c: c != ""), F.struct(*zero, none), step, lambda s: s["found"])
+
+    def widened(x: Column) -> Column:
+        rest = F.substring(string, x["end"] + 1, F.lit(2**31 - 1))
+        more = F.regexp_extract(rest, rf"^(?:[^{_TAKEN}]{{0,{_SCRAP}}}(?=$|{_TAKEN})|[A-Za-z0-9]*=*)", 0)
+        return F.struct(x["start"].alias("start"), (x["end"] + F.length(more)).alias("end"))
+
+    def varied(x: Column) -> Column:
+        own = F.substring(string, x["start"] + 1, x["end"] - x["start"])
+        return F.size(F.array_distinct(F.split(own, ""))) >= MIN_DISTINCT
+
+    return F.filter(F.array_distinct(F.transform(found, widened)), varied)
+
+
+def _replaced(text: Column, spans: Column, mark) -> Column:
+    """``text`` with ``mark(span, position)`` for each span; ``position`` is the end of all spans before."""
+
+    def step(state: Column, span: Column) -> Column:
+        before = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
+        return F.struct(
+            F.greatest(state["at"], span["end"]).alias("at"),
+            F.concat(state["out"], before, mark(span, state["at"])).alias("out"),
+        )
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    rest = F.lit(2**31 - 1)
+    return F.when(F.size(spans) == 0, text).otherwise(
+        F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, rest)))
+    )
+
+
 def secret_spans(text: Column, log_ratios: Sequence[float], min_log_ratio: float = MIN_LOG_RATIO) -> Column:
     """Secrets of a text as (start, kind, end) in code points, end exclusive, by start.
 
-    ``kind`` indexes ``KINDS``. Spans of the formats are all kept; a random
-    string counts only where it overlaps none of them. Null and empty texts
-    have no spans.
+    ``kind`` indexes ``KINDS``. Spans of the formats are all kept; random
+    strings are sought in what these leave. Null and empty texts have no spans.
     """
     text = F.coalesce(text, F.lit(""))
     table = F.split(F.lit(",".join(map(str, log_ratios))), ",").cast("array<double>")
-
-    def is_random(hit: Column, _: Column) -> Column:
-        def step(state: Column, char: Column) -> Column:
-            code = F.ascii(char)
-            ratio = F.coalesce(F.get(table, state["last"] * _CODES + code), F.lit(0.0))
-            return F.struct(code.alias("last"), (state["sum"] + ratio).alias("sum"))
-
-        start = F.struct(F.lit(0).alias("last"), F.lit(0.0).alias("sum"))
-        varied = F.size(F.array_distinct(F.split(hit, ""))) >= MIN_DISTINCT
-        return varied & (F.aggregate(F.split(hit, ""), start, step, lambda s: s["sum"]) >= min_log_ratio)
-
     formats = F.concat(
         _hits(text, ASSIGN, 0, lambda _, value: F.length(value) >= MIN_VALUE),
         _hits(text, ACCESS, 1, lambda *_: F.lit(True)),
         _hits(text, HEX, 2, lambda *_: F.lit(True)),
     )
-    found = F.struct(formats.alias("formats"), _hits(text, CANDIDATE, 3, is_random).alias("random"))
 
-    def merged(x: Column) -> Column:
-        free = F.filter(
-            x["random"],
-            lambda r: ~F.exists(x["formats"], lambda f: (f["start"] < r["end"]) & (r["start"] < f["end"])),
-        )
-        return F.array_sort(F.concat(x["formats"], free))
+    def taken(span: Column, at: Column) -> Column:
+        return F.repeat(F.lit(_TAKEN), F.greatest(span["end"] - F.greatest(at, span["start"]), F.lit(0)))
+
+    def with_random(spans: Column) -> Column:
+        random = F.transform(
+            F.array(_replaced(text, spans, taken)),
+            lambda left: _hits(
+                left,
+                CANDIDATE,
+                3,
+                lambda hit, _: F.size(F.array_distinct(F.split(hit, ""))) >= MIN_DISTINCT,
+                lambda hit: _random_stretches(hit, table, min_log_ratio),
+            ),
+        )[0]
+        return F.array_sort(F.concat(spans, random))
 
-    return F.transform(F.array(found), merged)[0]
+    return F.transform(F.array(F.array_sort(formats)), with_random)[0]
 
 
 def scan_secrets(docs: DataFrame, log_ratios: Sequence[float], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -184,23 +268,11 @@ def redact_secrets(
     """
     source = F.col(text)
 
-    def step(state: Column, span: Column) -> Column:
-        before = F.substring(source, state["at"] + 1, span["start"] - state["at"])
-        fresh = span["start"] >= state["at"]
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(fresh, F.concat(state["out"], before, F.lit(mark))).otherwise(state["out"]).alias("out"),
-        )
+    def marked(span: Column, at: Column) -> Column:
+        return F.when(span["start"] >= at, F.lit(mark)).otherwise(F.lit(""))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = F.lit(2**31 - 1)
-    clean = F.transform(
-        F.array(secret_spans(source, log_ratios)),
-        lambda spans: F.when(F.size(spans) == 0, source).otherwise(
-            F.aggregate(spans, start, step, lambda s: F.concat(s["out"], F.substring(source, s["at"] + 1, rest)))
-        ),
-    )[0]
-    return docs.withColumn(text, clean)
+    spans = F.array(secret_spans(source, log_ratios))
+    return docs.withColumn(text, F.transform(spans, lambda s: _replaced(source, s, marked))[0])
 
 
 def spans_text(spans: Column) -> Column:
