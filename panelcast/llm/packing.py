@@ -2,8 +2,9 @@
 
 Documents are encoded and laid out in shards. Each shard has a BM25 inverted
 index of its documents, with document frequencies of the whole corpus. A seed
-document opens a sequence, and its best unused neighbours fill it. A document
-that doesn't fit is cut, and its rest opens the next sequence.
+document opens a sequence, and its best unused neighbours fill it, as long as
+there are any. A document that doesn't fit is cut, and its rest opens the next
+sequence.
 """
 
 from __future__ import annotations
@@ -70,7 +71,10 @@ def corpus_statistics(tokens: DataFrame) -> tuple[np.ndarray, float]:
     seen = sums[sums.index >= 0]
     frequency = np.zeros(int(seen.index.max()) + 1 if len(seen) else 1)
     frequency[seen.index] = seen.to_numpy()
-    return np.log1p((documents - frequency + 0.5) / (frequency + 0.5)), total / max(1, documents)
+    idf = np.log1p((documents - frequency + 0.5) / (frequency + 0.5))
+    # Every document has the end token, so sharing it tells nothing.
+    idf[END_TOKEN : END_TOKEN + 1] = 0
+    return idf, total / max(1, documents)
 
 
 class Index:
@@ -85,8 +89,8 @@ class Index:
             terms.append(own)
             weights.append(weight)
             sizes.append(len(own))
-        # A document's query: the terms that weigh most in it.
-        self.queries = [t[np.argsort(-w, kind="stable")[:QUERY_TERMS]] for t, w in zip(terms, weights, strict=True)]
+        # A document's query: its terms, those that weigh most in it first.
+        self.queries = [t[np.argsort(-w, kind="stable")] for t, w in zip(terms, weights, strict=True)]
         every = np.concatenate(terms)
         order = np.argsort(every, kind="stable")
         self.documents = np.repeat(np.arange(len(documents)), sizes)[order]
@@ -95,9 +99,16 @@ class Index:
         self.unused = np.ones(len(documents), dtype=bool)
 
     def neighbours(self, seed: int) -> list[int]:
-        """Unused documents that share telling terms with ``seed``, best first."""
+        """The best unused documents for ``seed``, best first; none only if no unused one shares a term with it.
+
+        The terms that weigh most in ``seed`` decide; the others are asked once these find nothing.
+        """
+        query = self.queries[seed]
+        return self._best(query[:QUERY_TERMS]) or self._best(query[QUERY_TERMS:])
+
+    def _best(self, query: np.ndarray) -> list[int]:
         scores = np.zeros(len(self.unused), dtype=np.float32)
-        for term in self.queries[seed]:
+        for term in query:
             part = slice(self.starts[term], self.starts[term + 1])
             scores[self.documents[part]] += self.weights[part]
         scores *= self.unused
@@ -126,16 +137,17 @@ def pack(
     """Pieces (document, start, length, sequence, offset) of a shard, and the next free sequence number."""
     index = Index(documents, idf, mean_length)
     pieces: list[tuple] = []
-    opened, offset, next_seed, candidates = 0, 0, 0, []
+    opened, offset, next_seed, seed, candidates = 0, 0, 0, None, []
     for _ in documents:
-        current = next((c for c in candidates if index.unused[c]), None)
-        if current is None:
+        if not candidates and seed is not None:
+            candidates = index.neighbours(seed)[::-1]
+        if candidates:
+            current = candidates.pop()
+        else:
             while not index.unused[next_seed]:
                 next_seed += 1
-            current = next_seed
+            current = seed = next_seed
         index.unused[current] = False
-        if offset == 0 or not candidates:
-            candidates = index.neighbours(current)
         start, length = 0, len(documents[current])
         while start < length:
             take = min(length - start, window - offset)
@@ -144,7 +156,7 @@ def pack(
             if offset == window:
                 sequence, offset, opened = sequence + 1, 0, len(pieces)
                 # What is left of a cut document is the next seed.
-                candidates = index.neighbours(current) if start < length else []
+                seed, candidates = current if start < length else None, []
     tail, sequence = _tail(pieces[opened:], sequence)
     return pieces[:opened] + tail, sequence
 

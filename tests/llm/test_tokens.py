@@ -86,5 +86,15 @@ def test_neighbours_share_words():
     assert np.mean([len(s) for s in sequences.values()]) < 1.5
 
 
+def test_short_documents_fill_a_window_with_their_own_topic():
+    rng = np.random.default_rng(2)
+    topics = [rng.integers(100 * t + 2, 100 * t + 17, 10).astype("<u4") for t in rng.permutation(np.arange(800) % 8)]
+    pieces, _ = packing.pack(topics, np.ones(800), 10.0, window=500)
+    sequences = defaultdict(set)
+    for document, _, _, sequence, _ in pieces:
+        sequences[sequence].add(int(topics[document][0]) // 100)
+    assert np.mean([len(s) for s in sequences.values()]) < 1.2
+
+
 def test_no_documents(spark):
     assert packing.pack_texts(documents(spark, []), vocabulary("word_bpe_49k.json")[0]).count() == 0
