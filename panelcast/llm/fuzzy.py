@@ -11,6 +11,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Iterator
 from hashlib import sha256
+from os.path import commonprefix
 from zlib import crc32
 
 import numpy as np
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.common import stored
 
 WINDOW = 7
+# The block size is chosen for signatures of half to all of this length; repeated passages can make longer ones.
 SIGNATURE = 64
 # Signatures of unrelated texts rarely have so many characters in a row in common.
 COMMON_RUN = 4
@@ -44,8 +46,8 @@ def _ends(data: bytes, bits: int) -> np.ndarray:
 
 
 def _signature(data: bytes, ends: np.ndarray) -> str:
-    """A character for each chunk; the last one takes in all that is left."""
-    cuts = [0, *ends[: SIGNATURE - 1].tolist()]
+    """A character for each chunk."""
+    cuts = [0, *ends.tolist()]
     chunks = [data[a:b] for a, b in zip(cuts, [*cuts[1:], len(data)], strict=True)]
     return "".join(_CHARACTERS[crc32(chunk) >> 26] for chunk in chunks if chunk)
 
@@ -63,6 +65,11 @@ def fingerprint(text: str | None) -> str:
 
 def _common_subsequence(a: str, b: str) -> int:
     """Length of the longest common subsequence, a row of the table at a time as bits of one number."""
+    # What both start or end with is common anyway.
+    same = len(commonprefix([a, b]))
+    a, b = a[same:][::-1], b[same:][::-1]
+    ends = len(commonprefix([a, b]))
+    a, b = a[ends:], b[ends:]
     places: dict[str, int] = {}
     for i, char in enumerate(a):
         places[char] = places.get(char, 0) | 1 << i
@@ -71,7 +78,7 @@ def _common_subsequence(a: str, b: str) -> int:
     for char in b:
         matched = row & places.get(char, 0)
         row = ((row + matched) | (row - matched)) & full
-    return len(a) - row.bit_count()
+    return same + ends + len(a) - row.bit_count()
 
 
 def _signature_likeness(a: str, b: str) -> float:
@@ -79,7 +86,8 @@ def _signature_likeness(a: str, b: str) -> float:
     if a == b:
         return 1.0
     run = min(COMMON_RUN, len(a), len(b))
-    if not run or not any(a[i : i + run] in b for i in range(len(a) - run + 1)):
+    runs = {b[i : i + run] for i in range(len(b) - run + 1)}
+    if not run or runs.isdisjoint(a[i : i + run] for i in range(len(a) - run + 1)):
         return 0.0
     return 2 * _common_subsequence(a, b) / (len(a) + len(b))
 

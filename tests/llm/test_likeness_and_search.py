@@ -24,6 +24,15 @@ def test_likeness_tells_edited_from_other_texts():
     assert fuzzy.fingerprint(None) == fuzzy.fingerprint("")
 
 
+def test_repeated_passages_hide_no_change_behind_them():
+    rng = np.random.default_rng(4)
+    start, one, other = ("".join(map(chr, rng.integers(97, 123, n))) for n in (60, 30_000, 30_000))
+    while not len(fuzzy._ends(start.encode(), 11)):
+        start = "".join(map(chr, rng.integers(97, 123, 60)))
+    texts = [start * 100 + rest for rest in (one, other)]
+    assert fuzzy.likeness(*map(fuzzy.fingerprint, texts)) < 0.92
+
+
 def test_every_document_meets_the_next(spark, odd_texts):
     texts = [*odd_texts, *(f"text number {i} " * i for i in range(50))]
     found = fuzzy.compare_neighbours(documents(spark, texts).repartition(7)).collect()
