@@ -37,7 +37,8 @@ class LanguageModel:
         for buckets in ngrams.character_ngrams(text.lower(), 1, LONGEST, BITS):
             total += self.log_probability[buckets].sum(axis=0)
             n += len(buckets)
-        total = self.log_prior + total * min(1.0, INDEPENDENT / n)
+        # Prior and evidence are scaled alike, so that the likeliest language stays the same.
+        total = (self.log_prior + total) * min(1.0, INDEPENDENT / n)
         weights = np.exp(total - total.max())
         best = int(np.argmax(weights))
         return self.languages[best], float(weights[best] / weights.sum())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from corpora import documents
 
 from panelcast.llm import language, quality
@@ -37,6 +38,15 @@ def test_language_of_unseen_texts(spark, odd_texts):
     assert [r["doc_id"] for r in language.keep_identified(docs, model).collect()] == [0]
 
 
+def test_long_texts_of_a_rare_language_close_to_a_frequent_one():
+    buckets = np.full((1 << language.BITS, 2), -10.0)
+    buckets[:, 1] += 0.05
+    model = language.LanguageModel(["frequent", "rare"], np.log([0.999, 0.001]), buckets)
+    assert model.predict("word")[0] == "frequent"
+    lang, score = model.predict("word " * 500)
+    assert lang == "rare" and 0.5 < score < 1
+
+
 def test_no_training_rows(spark):
     model = language.fit_languages(documents(spark, []))
     assert model.predict("text") == ("und", 0.0)
