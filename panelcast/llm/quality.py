@@ -107,7 +107,7 @@ def fit_quality(
         for text in texts:
             counts = feature_counts(text)
             seen = np.flatnonzero(counts)
-            rows.append((seen.astype("<u2").tobytes(), np.minimum(counts[seen], 65535).astype("<u2").tobytes()))
+            rows.append((seen.astype("<u2").tobytes(), counts[seen].astype("<u4").tobytes()))
         return pd.DataFrame(rows, columns=["buckets", "counts"])
 
     rows = labelled.select(
@@ -116,7 +116,7 @@ def fit_quality(
     sample = hash_sample(rows, max_documents, "doc_id").select(features("text").alias("x"), "label")
     examples = []
     for row in sample.orderBy(F.xxhash64("x.buckets", "x.counts"), "label").toLocalIterator():
-        counts = np.frombuffer(row["x"]["counts"], dtype="<u2")
+        counts = np.frombuffer(row["x"]["counts"], dtype="<u4")
         if len(counts):
             shares = (counts / counts.sum()).astype(np.float32)
             examples.append((np.frombuffer(row["x"]["buckets"], dtype="<u2"), shares, int(row["label"] == 1)))

@@ -68,3 +68,12 @@ def test_quality_of_unseen_texts(spark, odd_texts):
     assert sum((r["score"] >= 0.7) == bool(x) for r, x in zip(found, tests, strict=True)) >= 97
     odd = quality.score_quality(documents(spark, odd_texts), model).collect()
     assert len(odd) == len(odd_texts) and all(0 <= r["score"] <= 1 for r in odd)
+
+
+def test_training_counts_all_of_a_long_text(spark, monkeypatch):
+    text = "ab" * 70_000
+    monkeypatch.setattr(quality, "train", lambda examples: examples)
+    rows = spark.createDataFrame([(1, text, 1)], "doc_id long, text string, quality int")
+    ((buckets, shares, _),) = quality.fit_quality(rows)
+    counts = quality.feature_counts(text)
+    assert np.allclose(shares, counts[buckets] / counts.sum(), rtol=1e-5)
