@@ -8,20 +8,21 @@ from pyspark.sql import functions as F
 from panelcast.session import work_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
     """Write ``df`` to a new table in the shared checkpoint folder and return it read back.
 
     The table replaces the plan behind it, so that a lost executor costs a
-    re-read and every reader sees the same rows.
+    re-read and every reader sees the same rows. A filter on ``partition_by``
+    reads only its own part.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def held_out(doc_id: Column) -> Column:
-    """Whether a document is kept out of training: crc32 of its id as text leaves 2 modulo 4."""
-    return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
+def held_out(doc_id: Column, parts: int = 4) -> Column:
+    """Whether a document is kept out of training: crc32 of its id as text leaves 2 modulo ``parts``."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % parts == 2, F.lit(False))
 
 
 def hash_sample(df: DataFrame, max_rows: int, *keys: str) -> DataFrame:

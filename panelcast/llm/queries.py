@@ -12,7 +12,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import encoding, fuzzy, language, lines, packing, quality, secrets, simhash, topk
+from panelcast.llm import (
+    encoding,
+    fuzzy,
+    hidden_markov,
+    language,
+    lexical_search,
+    lines,
+    packing,
+    quality,
+    runs,
+    secrets,
+    simhash,
+    topk,
+)
 from panelcast.llm.common import hash_sample, held_out
 
 QUALITY_THRESHOLD = 0.7
@@ -118,3 +131,45 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 5 largest inner products of every 50th vector with all others."""
     vectors = topk.quantised(_table(spark, root, "embeddings"), "vec_id", "embedding")
     return topk.top_k(vectors.where("vec_id % 50 = 0"), vectors, 5)
+
+
+def document_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document under a language model of those that aren't held out (one in 7 is)."""
+    held = held_out(F.col("doc_id"), 7)
+    scored = hidden_markov.score_texts(_table(spark, root, "documents"), ~held)
+    return scored.select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def documents_for_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best."""
+    return lexical_search.search_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"), 10)
+
+
+def document_runs(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of each document, the one that repeats most often, and digests of all runs and of what stays."""
+    found = runs.periodic_runs(docs)
+    # By start, then period, so that the first of equals stays.
+    most = F.reduce(
+        F.slice("runs", 2, F.greatest(F.size("runs") - 1, F.lit(0))),
+        F.get("runs", F.lit(0)),
+        lambda a, b: F.when(b["length"] * a["period"] > a["length"] * b["period"], b).otherwise(a),
+    )
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        most.alias("most"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    ).select(
+        "doc_id",
+        "n_runs",
+        "most.start",
+        "most.length",
+        "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        "runs_sha256",
+        "collapsed_sha256",
+    )
