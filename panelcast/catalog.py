@@ -1,10 +1,10 @@
 """Ready-to-run jobs over a landing zone laid out as ``<root>/<table>.parquet``.
 
 Every function takes ``(spark, root)`` and returns a DataFrame. Jobs that also
-write tables or models take ``output``, the folder that holds them; by default
-that is ``panelcast/<job>`` in the warehouse. Each run adds a version there and
-makes it the current one (see ``panelcast.session.Output``). Every call does its
-whole work on the tables as they are then.
+write tables or models take ``output``, a new folder for them, which any reader
+can open; by default that is a new folder under ``panelcast`` in the warehouse
+(see ``panelcast.session.output_folder``). Every call does its whole work on the
+tables as they are then.
 """
 
 from __future__ import annotations
@@ -21,14 +21,10 @@ from panelcast.operators.history import positions
 from panelcast.operators.split import approx_hash_split
 from panelcast.operators.validate import broken_rules
 from panelcast.plans import diagnostics, features, models, reports
-from panelcast.session import Output, cut_lineage, default_output
+from panelcast.session import cut_lineage, output_folder, write_parquet
 from panelcast.sources import export, extracts, landed_csv, tables
 
 
-def _output(spark: SparkSession, output: str | None, name: str) -> Output:
-    return Output(spark, output or default_output(spark, name))
-
-
 # ---------------------------------------------------------------- ingest
 
 
@@ -40,14 +36,15 @@ def ingest_game_logs(
 ) -> DataFrame:
     """Write the raw log of the given seasons for active players; return it read back."""
     raw = extracts.ingest_game_logs(tables.game_logs(spark, root), tables.roster(spark, root), seasons)
-    written = _output(spark, output, "raw_log").write(raw, partition_by=["season"])
+    written = write_parquet(raw, output_folder(spark, output, "raw_log"), ["season"])
     return extracts.read_raw_log(spark, written.path)
 
 
 def latest_game_lines(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Write the raw log with one line per player and game, the last that landed; return it read back."""
     raw = extracts.ingest_game_logs(tables.game_logs(spark, root), tables.roster(spark, root))
-    written = _output(spark, output, "latest_game_lines").write(extracts.latest_game_lines(raw), ["season"])
+    folder = output_folder(spark, output, "latest_game_lines")
+    written = write_parquet(extracts.latest_game_lines(raw), folder, ["season"])
     return extracts.read_raw_log(spark, written.path)
 
 
@@ -57,6 +54,12 @@ def ingest_gaps(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def refetch_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The player-seasons that the fetcher must request again, and why."""
+    classified = landed_csv.classify_lines(tables.landed_csv(spark, root))
+    return extracts.refetch_plan(ingest_gaps(spark, root), classified)
+
+
 def active_roster(spark: SparkSession, root: str) -> DataFrame:
     return extracts.active_roster(tables.roster(spark, root))
 
@@ -68,8 +71,8 @@ def attach_player(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_landed_csv(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Accepted typed rows of the landed CSV lines; rejected lines go to a quarantine table."""
-    classified = landed_csv.classify_lines(tables.landed_csv(spark, root))
-    _output(spark, output, "csv_quarantine").write(landed_csv.quarantined_lines(classified))
+    classified = cut_lineage(landed_csv.classify_lines(tables.landed_csv(spark, root)))
+    write_parquet(landed_csv.quarantined_lines(classified), output_folder(spark, output, "csv_quarantine"))
     return landed_csv.accepted_rows(classified)
 
 
@@ -87,7 +90,7 @@ def validate_game_logs(spark: SparkSession, root: str, output: str | None = None
     logs = tables.game_logs(spark, root)
     flagged = cut_lineage(broken_rules(logs, tables.roster(spark, root)))
     rules = flagged.groupBy("row_id").agg(F.sort_array(F.collect_set("rule")).alias("rules"))
-    _output(spark, output, "log_quarantine").write(logs.join(rules, "row_id"))
+    write_parquet(logs.join(rules, "row_id"), output_folder(spark, output, "log_quarantine"))
     return flagged
 
 
@@ -229,6 +232,11 @@ def lagged_rolling_std(spark: SparkSession, root: str) -> DataFrame:
     return features.add_minutes_volatility(placed).select("row_id", "Player_ID", "minutesStdLast5")
 
 
+def minutes_volatility_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per player and season, how volatile the minutes were that the minutes model sees."""
+    return features.minutes_volatility_report(tables.game_logs(spark, root), tables.roster(spark, root))
+
+
 def efficiency_features(spark: SparkSession, root: str) -> DataFrame:
     return features.efficiency_features(_history(spark, root))
 
@@ -245,30 +253,27 @@ def aligned_two_stage_rows(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- feature tables
 
 
-def _feature_table_job(spark: SparkSession, root: str, lag: int, output: Output) -> DataFrame:
+def _feature_table_job(spark: SparkSession, root: str, lag: int, folder: str) -> DataFrame:
     raw = extracts.ingest_game_logs(tables.game_logs(spark, root), tables.roster(spark, root))
-    written = output.write(features.feature_table(raw, lag=lag))
+    written = write_parquet(features.feature_table(raw, lag=lag), folder)
     return spark.read.schema(schemas.FEATURE_TABLE).parquet(written.path)
 
 
 def build_feature_table(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Landed extracts to the written feature table (current game inside every window)."""
-    return _feature_table_job(spark, root, 0, _output(spark, output, "feature_table"))
+    return _feature_table_job(spark, root, 0, output_folder(spark, output, "feature_table"))
 
 
 def leak_free_feature_table(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """The feature table with every window shifted one game back."""
-    return _feature_table_job(spark, root, 1, _output(spark, output, "leak_free_feature_table"))
+    return _feature_table_job(spark, root, 1, output_folder(spark, output, "leak_free_feature_table"))
 
 
 def export_feature_csv(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Write the feature table as CSV and return it read back, after checking that nothing changed."""
     raw = extracts.ingest_game_logs(tables.game_logs(spark, root), tables.roster(spark, root))
     table = cut_lineage(features.feature_table(raw))
-    target = _output(spark, output, "feature_csv")
-    back = export.export_and_read_back(table, target.folder)
-    target.publish(table.count())
-    return back
+    return export.export_and_read_back(table, output_folder(spark, output, "feature_csv"))
 
 
 def _feature_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -284,18 +289,20 @@ def opponent_form_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return features.opponent_form_snapshot(_feature_rows(spark, root))
 
 
-def home_away_split(spark: SparkSession, root: str) -> DataFrame:
-    raw = extracts.latest_game_lines(
+def _games(spark: SparkSession, root: str) -> DataFrame:
+    """The raw log with one line per player and game."""
+    return extracts.latest_game_lines(
         extracts.ingest_game_logs(tables.game_logs(spark, root), tables.roster(spark, root))
     )
+
+
+def home_away_split(spark: SparkSession, root: str) -> DataFrame:
+    raw = _games(spark, root)
     return features.home_away_split(raw.withColumn("isHomeGame", C.home_flag("MATCHUP")))
 
 
 def season_scoring_summary(spark: SparkSession, root: str) -> DataFrame:
-    raw = extracts.latest_game_lines(
-        extracts.ingest_game_logs(tables.game_logs(spark, root), tables.roster(spark, root))
-    )
-    return features.season_scoring_summary(raw)
+    return features.season_scoring_summary(_games(spark, root))
 
 
 # ---------------------------------------------------------------- points models
@@ -378,27 +385,44 @@ def model_comparison(spark: SparkSession, root: str) -> DataFrame:
     return both[0].unionByName(both[1]).groupBy("model").agg(F.count(F.lit(1)).alias("n_test"), *diagnostics.error_metrics())
 
 
-def _report(spark: SparkSession, root: str, run: Callable[..., DataFrame], lag: int, output: Output) -> DataFrame:
-    report = run(tables.game_logs(spark, root), tables.roster(spark, root), output.folder, lag=lag)
-    output.publish(1)
-    return report
+def _report(spark: SparkSession, root: str, run: Callable[..., DataFrame], lag: int, folder: str) -> DataFrame:
+    return run(tables.game_logs(spark, root), tables.roster(spark, root), folder, lag=lag)
 
 
 def linear_points_report(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    return _report(spark, root, reports.linear_points_report, 0, _output(spark, output, "linear_report"))
+    return _report(spark, root, reports.linear_points_report, 0, output_folder(spark, output, "linear_report"))
 
 
 def leak_free_linear_report(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    return _report(spark, root, reports.linear_points_report, 1, _output(spark, output, "leak_free_linear_report"))
+    return _report(spark, root, reports.linear_points_report, 1, output_folder(spark, output, "leak_free_linear_report"))
 
 
 def boosted_points_report(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    return _report(spark, root, reports.boosted_points_report, 0, _output(spark, output, "boosted_report"))
+    return _report(spark, root, reports.boosted_points_report, 0, output_folder(spark, output, "boosted_report"))
 
 
 def leak_free_boosted_report(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """The boosted report on features of earlier games only, with its importance and case study."""
-    return _report(spark, root, reports.boosted_points_report, 1, _output(spark, output, "leak_free_boosted_report"))
+    return _report(spark, root, reports.boosted_points_report, 1, output_folder(spark, output, "leak_free_boosted_report"))
+
+
+def season_backtest(
+    spark: SparkSession, root: str, params: models.BoostingParams = models.POINTS_BOOSTING
+) -> DataFrame:
+    """Errors on each season of models fitted on the seasons before it."""
+    return reports.season_backtest(cut_lineage(_games(spark, root)), params)
+
+
+def other_measures_report(spark: SparkSession, root: str, measures: Sequence[str] = ("REB", "AST")) -> DataFrame:
+    """How well recent form predicts other measures than points."""
+    return reports.other_measures_report(tables.game_logs(spark, root), tables.roster(spark, root), measures)
+
+
+def next_game_forecast(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Write the points forecast of every player's next game; return it read back."""
+    forecast = reports.next_game_forecast(cut_lineage(_games(spark, root)))
+    written = write_parquet(forecast, output_folder(spark, output, "next_game_forecast"))
+    return spark.read.schema(forecast.schema).parquet(written.path)
 
 
 # ---------------------------------------------------------------- two-stage model
@@ -414,14 +438,16 @@ def _two_stage(spark: SparkSession, root: str):
 
 
 def rate_model_fit(spark: SparkSession, root: str) -> DataFrame:
-    data, model = _two_stage(spark, root)
-    scored = model.rate.transform(data.test).drop("features")
+    data = _two_stage_data(spark, root)
+    model = models.fit_boosted(data.train, schemas.RATE_FEATURES, schemas.RATE_LABEL, models.STAGE_BOOSTING, "rate_pred")
+    scored = models.predict(model, data.test, "rate_pred")
     return scored.select("row_id", F.col("pointsPerMinute").alias("actual_rate"), "rate_pred")
 
 
 def minutes_model_fit(spark: SparkSession, root: str) -> DataFrame:
-    data, model = _two_stage(spark, root)
-    scored = model.minutes.transform(data.test).drop("features")
+    data, label = _two_stage_data(spark, root), schemas.MINUTES_LABEL
+    model = models.fit_boosted(data.train, schemas.MINUTES_FEATURES, label, models.STAGE_BOOSTING, "minutes_pred")
+    scored = models.predict(model, data.test, "minutes_pred")
     return scored.select("row_id", F.col("MIN").alias("actual_minutes"), "minutes_pred")
 
 
@@ -438,10 +464,9 @@ def error_decomposition(spark: SparkSession, root: str) -> DataFrame:
 def reload_two_stage_models(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Save both stage models, load them back and diff their test predictions."""
     data, model = _two_stage(spark, root)
-    target = _output(spark, output, "two_stage_models")
-    model.save(target.folder)
-    target.publish(2)
-    again = models.TwoStageModel.load(target.current().path)
+    folder = output_folder(spark, output, "two_stage_models")
+    model.save(folder)
+    again = models.TwoStageModel.load(folder)
     fitted = reports.two_stage_predictions(model, data).select("row_id", "rate_pred", "minutes_pred")
     reloaded = reports.two_stage_predictions(again, data).select(
         "row_id", F.col("rate_pred").alias("_r2"), F.col("minutes_pred").alias("_m2")
@@ -454,9 +479,5 @@ def reload_two_stage_models(spark: SparkSession, root: str, output: str | None =
 
 
 def two_stage_points_report(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    target = _output(spark, output, "two_stage_models")
-    report = reports.two_stage_points_report(
-        tables.game_logs(spark, root), tables.roster(spark, root), target.folder
-    )
-    target.publish(2)
-    return report
+    folder = output_folder(spark, output, "two_stage_models")
+    return reports.two_stage_points_report(tables.game_logs(spark, root), tables.roster(spark, root), folder)

@@ -78,20 +78,16 @@ def positions(
     packed into one small map per coarse bucket, keyed by the extra key
     values, so a single join attaches every offset without reshuffling rows.
     """
-    base = (
-        df.withColumn("_h_null", F.col(date_col).isNull())
-        .withColumn(
-            "_h_day",
-            F.coalesce(F.col(date_col).cast("timestamp_ntz"), F.lit(_LAST_DATE).cast("timestamp_ntz")),
-        )
-        .withColumn("_h_span", F.floor(F.col(tie_col) / F.lit(span)).cast("long"))
+    all_keys = list(dict.fromkeys(k for _, keys in series for k in keys))
+    key_cols = {k: [f"_h_n_{k}", f"_h_k_{k}"] for k in all_keys}
+    base = df.select(
+        "*",
+        F.col(date_col).isNull().alias("_h_null"),
+        F.coalesce(F.col(date_col).cast("timestamp_ntz"), F.lit(_LAST_DATE).cast("timestamp_ntz")).alias("_h_day"),
+        F.floor(F.col(tie_col) / F.lit(span)).cast("long").alias("_h_span"),
+        *[F.col(k).isNull().alias(f"_h_n_{k}") for k in all_keys],
+        *[_non_null_key(df, k).alias(f"_h_k_{k}") for k in all_keys],
     )
-    key_cols: dict[str, list[str]] = {}
-    for _, keys in series:
-        for k in keys:
-            if k not in key_cols:
-                base = base.withColumn(f"_h_n_{k}", F.col(k).isNull()).withColumn(f"_h_k_{k}", _non_null_key(df, k))
-                key_cols[k] = [f"_h_n_{k}", f"_h_k_{k}"]
     first_keys = list(series[0][1])
     day = ["_h_null", "_h_day"]
 
@@ -112,9 +108,7 @@ def positions(
     coarse_keys = [c for k in first_keys for c in key_cols[k]]
     coarse = coarse_keys + day + ["_h_span"]
     offsets = offsets_of(coarse_keys, "_h_start0")
-    ranked = base.withColumn(
-        "_h_rank0", F.row_number().over(Window.partitionBy(*coarse).orderBy(F.col(tie_col).asc())) - 1
-    )
+    ranks = [F.row_number().over(Window.partitionBy(*coarse).orderBy(F.col(tie_col).asc())) - 1]
     starts = [F.col("_h_start0")]
     for i, (_, keys) in enumerate(series[1:], start=1):
         if not set(first_keys) <= set(keys):
@@ -127,21 +121,15 @@ def positions(
             )
         )
         offsets = offsets.join(packed, coarse, "inner")
-        ranked = ranked.withColumn(
-            f"_h_rank{i}",
-            F.row_number().over(Window.partitionBy(*coarse, *extra).orderBy(F.col(tie_col).asc())) - 1,
-        )
+        ranks.append(F.row_number().over(Window.partitionBy(*coarse, *extra).orderBy(F.col(tie_col).asc())) - 1)
         starts.append(F.element_at(F.col(f"_h_map{i}"), F.struct(*extra)))
 
-    out = ranked.join(offsets, coarse, "inner")
-    for i, (name, keys) in enumerate(series):
-        out = out.withColumn(
-            name, F.when(_all_not_null(keys), (starts[i] + F.col(f"_h_rank{i}")).cast("long"))
-        )
-    temp = ["_h_null", "_h_day", "_h_span"] + [c for cols in key_cols.values() for c in cols]
-    temp += [f"_h_rank{i}" for i in range(len(series))] + ["_h_start0"]
-    temp += [f"_h_map{i}" for i in range(1, len(series))]
-    return out.drop(*temp)
+    ranked = base.select("*", *[rank.alias(f"_h_rank{i}") for i, rank in enumerate(ranks)])
+    placed = [
+        F.when(_all_not_null(keys), (starts[i] + F.col(f"_h_rank{i}")).cast("long")).alias(name)
+        for i, (name, keys) in enumerate(series)
+    ]
+    return ranked.join(offsets, coarse, "inner").select(*df.columns, *placed)
 
 
 def blocked_window(

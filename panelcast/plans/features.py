@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelcast import schemas
@@ -36,6 +36,18 @@ EWM_SPAN = 10
 
 OPPONENT = "opponentTeamAbbreviation"
 
+# Features that look back on earlier games.
+WINDOW_COLUMNS = [
+    "pointsLast5",
+    "minutesLast5",
+    "pointsLast10",
+    "minutesLast10",
+    "pointsPerMinuteLast5",
+    "pointsPerMinuteLast10",
+    "pointsVsOpponentLast3",
+    "minutesVsOpponentLast3",
+]
+
 
 def game_context(df: DataFrame) -> DataFrame:
     """Parse GAME_DATE (failing on unknown layouts) and add home flag and opponent."""
@@ -107,21 +119,98 @@ def feature_table(raw: DataFrame, lag: int = 0, player: str = "PlayerId", block:
     ``lag=0`` includes the current game in every window, as the points models
     are defined (their label then sits inside the features). ``lag=1`` shifts
     every window one game back, so features use only earlier games.
+
+    ``row_id`` must be unique: the wide rows are shuffled once, to meet their
+    windows by it.
+    """
+    table = game_context(raw).withColumn("pointsPerMinute", ratio_or_zero("PTS", "MIN"))
+    windows = window_features(raw, lag, player, block)
+    return table.join(windows, "row_id").select(*schemas.FEATURE_TABLE_COLUMNS)
+
+
+def window_features(raw: DataFrame, lag: int = 0, player: str = "PlayerId", block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Every game's rolling form, form against the opponent and next game, by ``row_id``.
+
+    Only keys and the measured columns go through the ranking and the windows.
+    They are materialised first, since the ranking reads them several times.
     """
     if lag not in (0, 1):
         raise ValueError("lag must be 0 or 1")
-    staged = with_measures(game_context(raw))
-    placed = positions(staged, [("_pos", [player]), ("_opos", [player, OPPONENT])], "GAME_DATE")
+    staged = raw.select(
+        "row_id",
+        player,
+        parse_game_date("GAME_DATE").alias("GAME_DATE"),
+        extract_opponent("MATCHUP").alias(OPPONENT),
+        ratio_or_zero("PTS", "MIN").alias("pointsPerMinute"),
+        as_double("PTS").alias("_pts"),
+        as_double("MIN").alias("_min"),
+    )
+    series = [("_pos", [player]), ("_opos", [player, OPPONENT])]
+    placed = positions(cut_lineage(staged), series, "GAME_DATE")
     rolled = add_player_windows(placed, player, lag=lag, block=block)
     both = add_opponent_windows(rolled, player, lag=lag, block=block)
-    return both.select(*schemas.FEATURE_TABLE_COLUMNS)
+    return both.select("row_id", *WINDOW_COLUMNS, "pointsNextGame")
 
 
-def placed_measures(game_logs: DataFrame, player: str = "Player_ID") -> DataFrame:
+def form_of_measures(raw: DataFrame, measures: Sequence[str], player: str = "PlayerId") -> dict[str, DataFrame]:
+    """Complete model rows of each measure: the points models' features with its form in place of points'.
+
+    All windows end with the game before. Columns are called like those of the
+    points models (``complete_model_rows``), the label included. Games are placed in
+    their histories once for all measures, and the minutes' windows are shared.
+    """
+    unknown = [m for m in measures if m not in raw.columns]
+    if unknown:
+        raise ValueError(f"no such columns: {', '.join(unknown)}")
+    measures = list(dict.fromkeys(measures))
+    staged = raw.select(
+        "row_id",
+        player,
+        parse_game_date("GAME_DATE").alias("GAME_DATE"),
+        extract_opponent("MATCHUP").alias(OPPONENT),
+        home_flag("MATCHUP").alias("isHomeGame"),
+        as_double("MIN").alias("_min"),
+        *[as_double(m).alias(f"_v_{m}") for m in measures],
+        *[ratio_or_zero(m, "MIN").alias(f"_r_{m}") for m in measures],
+    )
+    placed = positions(cut_lineage(staged), [("_pos", [player]), ("_opos", [player, OPPONENT])], "GAME_DATE")
+
+    def form(w: WindowSpec):
+        last10 = [("minutesLast10", "_min"), *[(f"_v10_{m}", f"_v_{m}") for m in measures]]
+        last10 += [(f"_r10_{m}", f"_r_{m}") for m in measures]
+        return [(name, full_mean(F.col(value), w, -10, -1)) for name, value in last10]
+
+    def against_opponent(w: WindowSpec):
+        last3 = [("minutesVsOpponentLast3", "_min"), *[(f"_o3_{m}", f"_v_{m}") for m in measures]]
+        return [(name, full_mean(F.col(value), w, -3, -1)) for name, value in last3]
+
+    rolled = blocked_window(placed, [player], "_pos", back=10, ahead=0, build=form)
+    both = cut_lineage(blocked_window(rolled, [player, OPPONENT], "_opos", back=3, ahead=0, build=against_opponent))
+    columns = [*schemas.POINTS_FEATURES, schemas.POINTS_LABEL]
+    return {
+        m: _complete(
+            both.select(
+                "row_id",
+                F.col(f"_v10_{m}").alias("pointsLast10"),
+                "minutesLast10",
+                F.col(f"_r10_{m}").alias("pointsPerMinuteLast10"),
+                F.col(f"_o3_{m}").alias("pointsVsOpponentLast3"),
+                "minutesVsOpponentLast3",
+                "isHomeGame",
+                F.col(f"_v_{m}").alias(schemas.POINTS_LABEL),
+            ),
+            columns,
+        )
+        for m in measures
+    }
+
+
+def placed_measures(game_logs: DataFrame, player: str = "Player_ID", keep: Sequence[str] = ()) -> DataFrame:
     """What the two-stage features are made of, numbered in history order (``_pos``) and materialised."""
     narrow = game_logs.select(
         "row_id",
         player,
+        *keep,
         parse_game_date("GAME_DATE").alias("game_date"),
         home_flag("MATCHUP").alias("isHomeGame"),
         as_double("PTS").alias("PTS"),
@@ -352,3 +441,78 @@ def season_scoring_summary(raw: DataFrame) -> DataFrame:
             F.when(F.col("_pm") > 0, F.col("_pp") / F.col("_pm")).alias("points_per_minute"),
         )
     )
+
+
+# Values are first counted in ranges this wide, so that no task ranks all values of a busy group.
+QUANTILE_RANGE = 1 / 64
+
+
+def exact_quartiles(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """(keys, q1, median, q3) of the non-null values of each group, interpolated between neighbours.
+
+    Equal values are counted first. Each range of values then knows how many lie
+    below it, and only values of one range are ranked together.
+    """
+    keys = list(keys)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.withColumn("_range", F.floor(F.col("_v") / QUANTILE_RANGE))
+    ranges = counts.groupBy(*keys, "_range").agg(F.sum("_n").alias("_in_range"))
+    every, below = Window.partitionBy(*keys), Window.partitionBy(*keys).orderBy("_range")
+    ranges = ranges.select(
+        *keys,
+        "_range",
+        (F.sum("_in_range").over(below) - F.col("_in_range")).alias("_below"),
+        F.sum("_in_range").over(every).alias("_all"),
+    )
+    within = F.sum("_n").over(Window.partitionBy(*keys, "_range").orderBy("_v"))
+    placed = counts.withColumn("_upto", within).join(ranges, [*keys, "_range"])
+    end = F.col("_below") + F.col("_upto")
+
+    def at(place: Column) -> Column:
+        return F.max(F.when((place >= end - F.col("_n")) & (place < end), F.col("_v")))
+
+    def quantile(share: float) -> tuple[Column, Column, Column]:
+        place = F.lit(share) * (F.col("_all") - 1)
+        return at(F.floor(place)), at(F.ceil(place)), F.max(place - F.floor(place))
+
+    shares = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    found = placed.groupBy(*keys).agg(
+        *[c.alias(f"_{name}{i}") for name, share in shares.items() for i, c in enumerate(quantile(share))]
+    )
+    return found.select(
+        *keys,
+        *[(F.col(f"_{q}0") + F.col(f"_{q}2") * (F.col(f"_{q}1") - F.col(f"_{q}0"))).alias(q) for q in shares],
+    )
+
+
+def minutes_volatility_report(game_logs: DataFrame, roster: DataFrame) -> DataFrame:
+    """Per player and season: lines, and the spread of the minutes model's volatility feature over them.
+
+    Player-seasons in which the feature is never known stay, without statistics.
+    """
+    keys, std = ["Player_ID", "season"], "minutesStdLast5"
+    rows = add_minutes_volatility(placed_measures(game_logs, keep=["season"])).select(*keys, std)
+    totals = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(std).alias("measured"),
+        F.avg(std).alias("mean_std"),
+        F.min(std).alias("min_std"),
+        F.max(std).alias("max_std"),
+    )
+    names = roster.select(F.col("player_id").alias("Player_ID"), F.col("full_name").alias("PlayerName"))
+    return (
+        totals.join(exact_quartiles(rows, keys, std), keys, "left")
+        .join(names, "Player_ID", "left")
+        .select(
+            *keys,
+            "PlayerName",
+            "lines",
+            "measured",
+            "mean_std",
+            "min_std",
+            F.col("q1").alias("q1_std"),
+            F.col("median").alias("median_std"),
+            F.col("q3").alias("q3_std"),
+            "max_std",
+        )
+    )

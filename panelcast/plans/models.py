@@ -21,11 +21,13 @@ import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.session import cut_lineage
@@ -102,6 +104,38 @@ def fit_linear(train: DataFrame, features: Sequence[str], label: str, prediction
     return Pipeline(stages=[assembler, lr]).fit(_training_input(train, features, label))
 
 
+def product_sums(rows: DataFrame, features: Sequence[str], label: str, by: str) -> dict[str, np.ndarray]:
+    """For each value of ``by``, the sums of all products of 1, the features and the label.
+
+    Sums of disjoint sets of rows add up, so one pass serves every least-squares
+    fit on some of the groups. The driver gets one row for each group.
+    """
+    terms = [F.lit(1.0), *[F.col(c).cast("double") for c in [*features, label]]]
+    pairs = [(i, j) for i in range(len(terms)) for j in range(i, len(terms))]
+    sums = rows.groupBy(by).agg(*[F.sum(terms[i] * terms[j]).alias(f"_{i}_{j}") for i, j in pairs])
+    found = {}
+    for row in sums.collect():
+        matrix = found[row[by]] = np.zeros((len(terms), len(terms)))
+        for i, j in pairs:
+            matrix[i, j] = matrix[j, i] = row[f"_{i}_{j}"]
+    return found
+
+
+def least_squares(sums: np.ndarray) -> list[float]:
+    """Intercept and coefficients of the least-squares fit to rows with these ``product_sums``."""
+    gram, label = sums[:-1, :-1], sums[:-1, -1]
+    # Columns of equal size keep the solution accurate.
+    scale = np.sqrt(np.maximum(np.diag(gram), 1e-300))
+    solution, *_ = np.linalg.lstsq(gram / np.outer(scale, scale), label / scale, rcond=1e-13)
+    return (solution / scale).tolist()
+
+
+def linear_value(terms: Sequence, features: Sequence[Column]) -> Column:
+    """Prediction of a linear model: ``terms`` are its intercept and coefficients, as numbers or columns."""
+    products = [F.lit(t) * x if isinstance(t, float) else t * x for t, x in zip(terms[1:], features, strict=True)]
+    return reduce(Column.__add__, products, F.lit(terms[0]) if isinstance(terms[0], float) else terms[0])
+
+
 def fit_boosted(
     train: DataFrame,
     features: Sequence[str],

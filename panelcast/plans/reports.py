@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast import schemas
@@ -221,3 +222,100 @@ def two_stage_points_report(
         [(n_aligned, errors["n_test"], errors["rmse_points"], errors["rmse_rate"], errors["rmse_minutes"])],
         "n_aligned bigint, n_test bigint, rmse_points double, rmse_rate double, rmse_minutes double",
     )
+
+
+BACKTEST = (
+    "season string, n_train long, n_test long, form_rmse double, linear_rmse double, linear_mae double, "
+    "boosted_rmse double, boosted_mae double"
+)
+
+
+def season_backtest(lines: DataFrame, params: models.BoostingParams = models.POINTS_BOOSTING) -> DataFrame:
+    """Errors on each season of models that were fitted on all earlier seasons.
+
+    ``lines`` holds one line per player and game (``extracts.latest_game_lines``).
+    One row per season but the first: sizes, and errors of predicting the mean
+    points of the last 10 games, of least squares and of boosted trees. All features
+    use earlier games only. One pass sums up what every linear fit needs.
+    """
+    table = features.feature_table(lines, lag=1).where(F.col("GAME_DATE").isNotNull())
+    rows = cut_lineage(features.complete_model_rows(table, keep=["season"]))
+    inputs, label = schemas.POINTS_FEATURES, schemas.POINTS_LABEL
+    sums = models.product_sums(rows, inputs, label, "season")
+    seasons = sorted(sums)
+    fits, scored = [], []
+    for season in seasons[1:]:
+        earlier = sum(sums[s] for s in seasons if s < season)
+        fits.append((season, int(earlier[0, 0]), models.least_squares(earlier)))
+        boosted = models.fit_boosted(rows.where(F.col("season") < season), inputs, label, params, "boosted")
+        scored.append(models.predict(boosted, rows.where(F.col("season") == season), "boosted"))
+    spark = lines.sparkSession
+    if not fits:
+        return spark.createDataFrame([], BACKTEST)
+    terms = spark.createDataFrame(fits, "season string, n_train long, terms array<double>")
+    linear = models.linear_value([F.col("terms")[i] for i in range(len(inputs) + 1)], [F.col(c) for c in inputs])
+    scored = reduce(DataFrame.unionByName, scored).join(terms, "season").withColumn("linear", linear)
+    errors = [
+        e.alias(f"{name}_{kind}")
+        for name, predicted in (("form", "pointsLast10"), ("linear", "linear"), ("boosted", "boosted"))
+        for kind, e in zip(("rmse", "mae"), diagnostics.error_metrics(label, predicted), strict=True)
+    ]
+    found = scored.groupBy("season").agg(F.first("n_train").alias("n_train"), F.count(F.lit(1)).alias("n_test"), *errors)
+    return found.drop("form_mae")
+
+
+def other_measures_report(
+    game_logs: DataFrame, roster: DataFrame, measures: Sequence[str], seasons: Sequence[str] = schemas.DEFAULT_SEASONS
+) -> DataFrame:
+    """The leak-free linear baseline for other columns of the game log than points, one row per measure.
+
+    ``mean_rmse`` is the error of predicting the mean of the training rows.
+    """
+    spark, inputs, label = game_logs.sparkSession, schemas.POINTS_FEATURES, schemas.POINTS_LABEL
+    by_measure = features.form_of_measures(extracts.ingest_game_logs(game_logs, roster, seasons), measures)
+    split = [
+        exact_hash_split(rows, "row_id", SPLIT_SEED, TEST_SHARE).withColumn("measure", F.lit(measure))
+        for measure, rows in by_measure.items()
+    ]
+    rows = cut_lineage(reduce(DataFrame.unionByName, split))
+    sums = models.product_sums(rows.where(~F.col("is_test")), inputs, label, "measure")
+    fits = [(m, int(s[0, 0]), float(s[0, -1] / s[0, 0]), models.least_squares(s)) for m, s in sums.items()]
+    terms = spark.createDataFrame(fits, "measure string, n_train long, mean double, terms array<double>")
+    linear = models.linear_value([F.col("terms")[i] for i in range(len(inputs) + 1)], [F.col(c) for c in inputs])
+    scored = rows.where("is_test").join(terms, "measure").withColumn("linear", linear)
+    return scored.groupBy("measure").agg(
+        F.first("n_train").alias("n_train"),
+        F.count(F.lit(1)).alias("n_test"),
+        *diagnostics.error_metrics(label, "linear"),
+        diagnostics.error_metrics(label, "mean")[0].alias("mean_rmse"),
+    )
+
+
+def next_game_forecast(lines: DataFrame) -> DataFrame:
+    """Points of each player's next game, against every opponent they have met, at home and away.
+
+    ``lines`` holds one line per player and game. Least squares is fitted on
+    features of earlier games; the next game's features are the player's form and
+    their form against the opponent as of the latest game. Pairs without a full form are left out.
+    """
+    inputs, label = schemas.POINTS_FEATURES, schemas.POINTS_LABEL
+    past = features.feature_table(lines, lag=1).where(F.col("GAME_DATE").isNotNull())
+    rows = features.complete_model_rows(past).withColumn("_all", F.lit("all"))
+    sums = models.product_sums(rows, inputs, label, "_all")
+    table = cut_lineage(features.feature_table(lines))
+    form = features.current_form_snapshot(table).withColumnRenamed("GAME_DATE", "last_game_date")
+    met = features.opponent_form_snapshot(table).drop("GAME_DATE", "row_id")
+    known = form.join(met, "PlayerId").na.drop(subset=[c for c in inputs if c != "isHomeGame"])
+    terms = models.least_squares(sums["all"]) if sums else [0.0] * (len(inputs) + 1)
+
+    def points(home: float) -> Column:
+        return models.linear_value(terms, [F.lit(home) if c == "isHomeGame" else F.col(c) for c in inputs])
+
+    return known.where(F.lit(bool(sums))).select(
+        "PlayerId",
+        features.OPPONENT,
+        "PlayerName",
+        "last_game_date",
+        points(1.0).alias("points_home"),
+        points(0.0).alias("points_away"),
+    )

@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 import logging
-import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
@@ -42,9 +39,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def default_output(spark: SparkSession, name: str) -> str:
-    """Where a job keeps its output unless told otherwise: a fixed folder in the warehouse."""
-    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/panelcast/{name}"
+def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
+    """The folder that a job writes: ``output``, or a new folder in the warehouse if none is given.
+
+    Jobs write with Spark's default mode, so an existing folder is an error and
+    nothing is ever removed. Whoever owns a folder clears it before it is used again.
+    """
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return (output or f"{warehouse}/panelcast/{name}-{uuid.uuid4().hex[:12]}").rstrip("/")
 
 
 @dataclass(frozen=True)
@@ -55,57 +57,6 @@ class WriteResult:
     rows: int
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Parquet at ``path`` read with ``schema``, or an empty frame if the path doesn't exist yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
-class Output:
-    """A job's lasting output at a known place, in versions.
-
-    Each run writes a new folder and then adds a line to the version log, so
-    readers see either the whole new version or the one before. Earlier
-    versions stay until someone clears them away.
-    """
-
-    _LOG = "version string, rows bigint"
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-
-    @property
-    def folder(self) -> str:
-        """The folder of the version that this run writes."""
-        return f"{self.path}/{self.version}"
-
-    def publish(self, rows: int) -> None:
-        """Make this run's folder the current version."""
-        line = self.spark.createDataFrame([(self.version, rows)], self._LOG)
-        line.coalesce(1).write.mode("append").parquet(f"{self.path}/_versions")
-        log.info("%d rows written to %s", rows, self.folder)
-
-    def write(self, df: DataFrame, partition_by: list[str] | None = None) -> WriteResult:
-        """Write ``df`` as the new current version."""
-        result = write_parquet(df, self.folder, partition_by)
-        self.publish(result.rows)
-        return result
-
-    def current(self) -> WriteResult:
-        """Folder and row count of the current version."""
-        schema = self.spark.createDataFrame([], self._LOG).schema
-        last = read_or_empty(self.spark, f"{self.path}/_versions", schema).orderBy(F.desc("version")).first()
-        if last is None:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return WriteResult(f"{self.path}/{last['version']}", last["rows"])
-
-
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> WriteResult:
     """Write ``df`` as Parquet to a new folder and count the rows written."""
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
@@ -113,4 +64,6 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return WriteResult(path=path, rows=int(obs.get["rows"]))
+    result = WriteResult(path=path, rows=int(obs.get["rows"]))
+    log.info("%d rows written to %s", result.rows, result.path)
+    return result

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from panelcast import schemas
 from panelcast.functions.columns import parse_game_date
+from panelcast.sources.landed_csv import player_of_line, season_of_path
 
 
 def active_roster(roster: DataFrame) -> DataFrame:
@@ -127,7 +128,8 @@ def extract_manifest(game_logs: DataFrame) -> DataFrame:
     """One row per landed extract: owner, size, game-date range, lateness and currency.
 
     An extract may hold stray lines of other players; its owner is the
-    (Player_ID, season) with the most lines, ties to the smaller Player_ID.
+    (Player_ID, season) with the most lines, ties to the smaller Player_ID, then
+    to the smaller season.
     """
     dated = game_logs.withColumn("_date", parse_game_date("GAME_DATE"))
     per_unit = dated.groupBy("extract_id", "Player_ID", "season").agg(
@@ -137,9 +139,7 @@ def extract_manifest(game_logs: DataFrame) -> DataFrame:
         F.max("_date").alias("last_game_date"),
     )
     per_extract = per_unit.groupBy("extract_id").agg(
-        F.max_by(
-            F.struct("Player_ID", "season"), F.struct(F.col("lines"), (-F.col("Player_ID")).alias("_p"))
-        ).alias("_owner"),
+        F.min_by(F.struct("Player_ID", "season"), F.struct(-F.col("lines"), "Player_ID", "season")).alias("_owner"),
         F.max("landed_at").alias("landed_at"),
         F.sum("lines").alias("lines"),
         F.min("first_game_date").alias("first_game_date"),
@@ -200,3 +200,30 @@ def shared_player_names(roster: DataFrame) -> DataFrame:
     )
     return grouped.where(F.col("players") >= 2)
 
+
+
+def refetch_plan(gaps: DataFrame, classified: DataFrame) -> DataFrame:
+    """Player-seasons to request again: (player_id, season, reason, bad_lines).
+
+    ``gaps`` are the units without landed games (``ingest_gaps``) and ``classified``
+    the landed CSV lines (``landed_csv.classify_lines``). A unit is requested again if
+    some of its lines are damaged. Without any lines, it is if it was never
+    requested or its last request failed.
+    """
+    owned = classified.select(
+        player_of_line(F.col("line")).alias("player_id"),
+        season_of_path(F.col("path")).alias("season"),
+        F.col("reason").isNotNull().alias("bad"),
+    )
+    lines = owned.where(F.col("player_id").isNotNull()).groupBy("player_id", "season").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if("bad").alias("bad_lines")
+    )
+    bad = F.coalesce("bad_lines", F.lit(0))
+    reason = (
+        F.when(bad > 0, "damaged")
+        .when(F.col("lines").isNotNull(), None)
+        .when(F.col("attempts") == 0, "never_requested")
+        .when(F.col("last_status") == "error", "failed")
+    )
+    plan = gaps.join(lines, ["player_id", "season"], "left")
+    return plan.select("player_id", "season", reason.alias("reason"), bad.alias("bad_lines")).where("reason is not null")

@@ -70,6 +70,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     ddl = ", ".join(f"`_t{i}` STRING" for i in range(len(names)))
     bare = F.regexp_replace(line, _QUOTED_FIELD, "")
     count = F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) + 1
+    tokenised = F.when((count == len(names)) & ~bare.contains('"'), F.from_csv(line, ddl, _TOKENIZER))
     tokens = keep.select(
         "line_id",
         "path",
@@ -77,7 +78,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "line",
         count.alias("_n"),
         bare.contains('"').alias("_stray_quote"),
-        F.when((count == len(names)) & ~bare.contains('"'), F.from_csv(line, ddl, _TOKENIZER)).alias("_tok"),
+        # A generator's result is computed once, where the optimizer would copy a plain column into each of its uses.
+        F.explode(F.array(tokenised)).alias("_tok"),
     )
     texts = tokens.select(
         "line_id",
@@ -120,3 +122,13 @@ def season_of_path(path: Column) -> Column:
     """The text between 'season=' and the next '/' of a landed file path."""
     return F.regexp_extract(path, r"season=([^/]*)", 1)
 
+
+
+# The second field of a line, with or without quotes around it.
+_SECOND_FIELD = r'^(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+),(?:"([^",]*+)"|([^,"]*+))(?:,|$)'
+
+
+def player_of_line(line: Column) -> Column:
+    """The player a line is about, from its second field; null if that isn't a whole number."""
+    quoted, plain = (F.regexp_extract(line, _SECOND_FIELD, i) for i in (1, 2))
+    return F.concat(quoted, plain).try_cast("bigint")
