@@ -1,19 +1,20 @@
-"""Jobs that keep outputs: versions, fresh results, interrupted streams and fits that repeat."""
+"""Jobs that keep outputs: readable folders, fresh results, interrupted streams and fits that repeat."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
+import histories
+import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from panelcast import catalog, schemas
-from panelcast.plans import diagnostics, models
-from panelcast.session import Output
-from panelcast.sources import extracts, landed_csv, tables
+from panelcast.plans import diagnostics, features, models
+from panelcast.sources import landed_csv, tables
 from panelcast.streaming import jobs
-from panelcast.streaming.tables import BucketedTable
 
 
 @pytest.fixture
@@ -37,14 +38,15 @@ def test_results_follow_the_landed_tables(spark, root, folder):
     assert catalog.complete_model_rows(spark, folder).count() > before > 0
 
 
-def test_a_second_run_replaces_the_first(spark, root, folder):
-    whole = catalog.ingest_game_logs(spark, root, output=folder).count()
-    assert Output(spark, folder).current().rows == whole
-    one = catalog.ingest_game_logs(spark, root, output=folder, seasons=["2023-24"])
-    current = Output(spark, folder).current()
-    assert current.rows == one.count() < whole
-    assert {r[0] for r in one.select("season").distinct().collect()} == {"2023-24"}
-    assert extracts.read_raw_log(spark, current.path).count() == current.rows
+def test_outputs_are_plain_folders_that_no_run_overwrites(spark, root, folder):
+    whole = catalog.ingest_game_logs(spark, root, output=f"{folder}/log").count()
+    assert spark.read.parquet(f"{folder}/log").count() == whole
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        catalog.ingest_game_logs(spark, root, output=f"{folder}/log", seasons=["2023-24"])
+    assert spark.read.parquet(f"{folder}/log").count() == whole
+    # Without a folder of its own, each run gets a new one.
+    seasons = [catalog.ingest_game_logs(spark, root, seasons=[s]).select("season").distinct() for s in schemas.DEFAULT_SEASONS[:2]]
+    assert [r.collect()[0][0] for r in seasons] == list(schemas.DEFAULT_SEASONS[:2])
 
 
 def test_long_csv_fields_are_sorted_out(spark):
@@ -61,37 +63,68 @@ def test_long_csv_fields_are_sorted_out(spark):
     assert [r["reason"] for r in bad.collect()] == ["unbalanced_quote"]
 
 
-@pytest.mark.parametrize("fail_at", [1, 2, 3])
-def test_feature_refresh_survives_a_stop_within_a_batch(spark, root, folder, monkeypatch, fail_at):
-    logs, roster = tables.game_logs(spark, root).where("Player_ID % 5 = 0"), tables.roster(spark, root)
+# Players whose games landed again in a later month.
+FETCHED_AGAIN = (11000000000013, 11000000000261)
 
-    def land_and_run(rows):
-        rows.write.mode("append").parquet(f"{folder}/arrivals")
-        run()
+
+def changes(before, after):
+    """Window features that differ between two states of the feature table, both indexed by row_id."""
+    found = {}
+    for row_id in before.index.intersection(after.index):
+        for name in features.WINDOW_COLUMNS:
+            old, new = before.at[row_id, name], after.at[row_id, name]
+            if np.isnan(old) != np.isnan(new) or abs(old - new) > 1e-9 * max(abs(old), abs(new)):
+                found[row_id, name] = (old, new)
+    return found
+
+
+@pytest.mark.parametrize("fail_at", [None, 6, 8])
+def test_late_games_and_a_stop_within_a_batch(spark, root, folder, monkeypatch, fail_at):
+    """Rows land month by month; a job that stops between any two of its tables goes on as if it hadn't."""
+    rows = histories.ingested(root)
+    rows = rows[rows.Player_ID.isin(FETCHED_AGAIN)]
+    months = sorted(rows.landed_at.dt.strftime("%Y-%m").unique())[:3]
+    logs, roster = tables.game_logs(spark, root), tables.roster(spark, root)
+    logs = logs.where(F.col("Player_ID").isin(*FETCHED_AGAIN))
+    for month in months:
+        landed = logs.where(F.date_format("landed_at", "yyyy-MM") == month)
+        landed.coalesce(1).write.mode("append").parquet(f"{folder}/arrivals")
 
     def run():
-        stream = jobs.landed_stream(spark, f"{folder}/arrivals", schemas.GAME_LOGS)
+        stream = jobs.landed_stream(spark, f"{folder}/arrivals", schemas.GAME_LOGS, files_per_batch=1)
         return jobs.refresh_features(stream, roster, f"{folder}/store", f"{folder}/checkpoint", buckets=4)
 
-    land_and_run(logs.where("row_id % 2 = 0"))
-    commit, calls = BucketedTable._commit, []
+    append, calls = jobs.VersionedRows.append, []
 
     def stop(self, *args):
         calls.append(args)
         if len(calls) == fail_at:
             raise RuntimeError("stopped")
-        commit(self, *args)
+        append(self, *args)
 
-    monkeypatch.setattr(BucketedTable, "_commit", stop)
-    with pytest.raises(Exception, match="stopped"):
-        land_and_run(logs.where("row_id % 2 = 1"))
-    monkeypatch.undo()
+    if fail_at:
+        monkeypatch.setattr(jobs.VersionedRows, "append", stop)
+        with pytest.raises(Exception, match="stopped"):
+            run()
+        monkeypatch.undo()
     store = run()
-    expected = catalog.features.feature_table(extracts.ingest_game_logs(logs, roster))
-    found = store.features.read(spark)
-    assert found.count() == expected.count()
-    columns = ["row_id", "PlayerId", "PTS", "pointsNextGame"]
-    assert found.select(columns).exceptAll(expected.select(columns)).isEmpty()
+
+    expected, before = {}, None
+    for month in months:
+        so_far = rows[rows.landed_at.dt.strftime("%Y-%m") <= month]
+        after = histories.with_form(so_far, lag=0).set_index("row_id")
+        if before is not None:
+            expected |= {(month, *key): pair for key, pair in changes(before, after).items()}
+        before = after
+    found = {(r["batch"], r["row_id"], r["feature"]): r for r in jobs.late_row_impact(store).collect()}
+    assert found.keys() == expected.keys() and expected
+    for key, pair in expected.items():
+        got = [np.nan if v is None else v for v in (found[key]["before"], found[key]["after"])]
+        assert got == pytest.approx(list(pair), nan_ok=True)
+    current = store.features.latest().toPandas().set_index("row_id")
+    assert current.index.is_unique and set(current.index) == set(before.index)
+    for name in features.WINDOW_COLUMNS:
+        np.testing.assert_allclose(current[name].astype(float), before[name].reindex(current.index))
 
 
 def test_fits_do_not_depend_on_the_partitions_of_their_input(spark):
