@@ -1,213 +1,143 @@
-"""Recursive exponentially weighted mean as a distributed prefix scan.
+"""Recursive exponentially weighted mean over histories of any length.
 
 The mean follows the non-adjusted recursion with missing values kept in place:
 the first non-null value x sets m = x; a null leaves m unchanged; a value x
 arriving g rows after the previous non-null one sets
 ``m = (d*m + alpha*x) / (d + alpha)`` with ``d = (1 - alpha) ** g``.
 
-The recursion is sequential, but its steps form a monoid. A *summary* of a run
-of rows holds
-
-* ``h``  - 1 if the run has a non-null value, else 0;
-* ``x1`` - its first non-null value;
-* ``g1`` - rows up to and including that first value;
-* ``A``, ``B`` - the affine map ``m -> A*m + B`` of every later value in the run;
-* ``T``  - rows after its last non-null value (all rows if it has none);
-* ``L``  - its length.
-
-Two adjacent summaries combine exactly (the gap between them is
-``X.T + Y.g1``), so the mean after any row is the inclusive prefix summary,
-evaluated as ``A*x1 + B``. The scan runs per (series, block) with a vectorised
-segmented doubling scan over Arrow batches (``mapInPandas`` on rows
-partitioned by series and block and sorted within partitions). Block totals are scanned the same way, recursively,
-and each block's carry is applied as a Spark column expression. No group ever
-holds more than ``block`` rows, however long one player's history is.
+Each step is linear in m. So blocks of a history are computed side by side, as
+if each were the first. Beside its mean, every row gets the factor by which a
+change of the block's first mean reaches it. What the earlier blocks change
+about the first mean is then worked out block by block, from one small row each,
+and added with that factor. No task holds more than one block's rows of a series
+at a time, however long one player's history is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from panelcast.operators.history import DEFAULT_BLOCK
 from panelcast.session import cut_lineage
 
-FIELDS = ("h", "x1", "g1", "A", "B", "T", "L")
 
+def linear_recurrence(factor: np.ndarray, term: np.ndarray) -> np.ndarray:
+    """Every m of ``m[i] = factor[i] * m[i-1] + term[i]``; a factor of 0 starts anew.
 
-class _NumpyOps:
-    @staticmethod
-    def where(cond, a, b):
-        return np.where(cond, a, b)
-
-    @staticmethod
-    def power(base, exponent):
-        return np.power(base, exponent)
-
-
-class _SparkOps:
-    @staticmethod
-    def where(cond, a, b):
-        return F.when(cond, a).otherwise(b)
-
-    @staticmethod
-    def power(base, exponent):
-        return F.pow(F.lit(base), exponent)
-
-
-def combine(X: Mapping, Y: Mapping, alpha: float, ops=_NumpyOps) -> dict:
-    """Summary of run X followed by run Y (arrays or Spark columns)."""
-    decay = 1.0 - alpha
-    xh = X["h"] > 0.5
-    yh = Y["h"] > 0.5
-    d = ops.power(decay, X["T"] + Y["g1"])
-    a = d / (d + alpha)
-    b = alpha * Y["x1"] / (d + alpha)
-    both = xh & yh
-    return {
-        "h": ops.where(xh | yh, 1.0, 0.0),
-        "x1": ops.where(xh, X["x1"], Y["x1"]),
-        "g1": ops.where(xh, X["g1"], X["L"] + Y["g1"]),
-        "A": ops.where(both, Y["A"] * a * X["A"], ops.where(xh, X["A"], Y["A"])),
-        "B": ops.where(both, Y["A"] * (a * X["B"] + b) + Y["B"], ops.where(xh, X["B"], Y["B"])),
-        "T": ops.where(yh, Y["T"], X["T"] + Y["L"]),
-        "L": X["L"] + Y["L"],
-    }
-
-
-def _segmented_scan(fields: dict[str, np.ndarray], segment: np.ndarray, alpha: float) -> dict[str, np.ndarray]:
-    """Hillis-Steele inclusive scan of per-row summaries, restarting at each new segment.
-
-    Rows are in order; ``segment`` numbers the contiguous groups. A row only
-    combines with a row ``step`` places earlier when both are in one segment.
+    Steps are joined in pairs, then fours, and so on.
     """
-    n = len(segment)
-    cur = {k: v.astype("float64", copy=True) for k, v in fields.items()}
-    step = 1
-    while step < n:
-        same = segment[:-step] == segment[step:]
-        if not same.any():
-            break
-        left = {k: v[:-step] for k, v in cur.items()}
-        right = {k: v[step:] for k, v in cur.items()}
-        merged = combine(left, right, alpha)
-        nxt = {k: v.copy() for k, v in cur.items()}
-        for k in FIELDS:
-            nxt[k][step:] = np.where(same, merged[k], right[k])
-        cur = nxt
-        step <<= 1
-    return cur
-
-
-def _names(prefix: str) -> dict[str, str]:
-    return {f: f"{prefix}_{f}" for f in FIELDS}
-
-
-def _row_summaries(value: Column, prefix: str) -> list[Column]:
-    """Per-row summary columns of one series value."""
-    obs = value.isNotNull()
-    n = _names(prefix)
-    return [
-        F.when(obs, 1.0).otherwise(0.0).alias(n["h"]),
-        F.coalesce(value.cast("double"), F.lit(0.0)).alias(n["x1"]),
-        F.lit(1.0).alias(n["g1"]),
-        F.lit(1.0).alias(n["A"]),
-        F.lit(0.0).alias(n["B"]),
-        F.when(obs, 0.0).otherwise(1.0).alias(n["T"]),
-        F.lit(1.0).alias(n["L"]),
-    ]
-
-
-def _scan_groups(df: DataFrame, group_cols: list[str], order_col: str, prefixes: list[str], alpha: float) -> DataFrame:
-    """Replace per-row summaries by inclusive prefix summaries within each group.
-
-    Rows are hash-partitioned by the group and sorted within partitions, then
-    scanned batch by batch with a segmented scan: many groups share one Arrow
-    batch, and a group that spans batches continues from the carried summary
-    of its last row. Each group is bounded by the block size.
-    """
-    schema = df.schema
-    names = {p: _names(p) for p in prefixes}
-
-    def scan(batches):
-        carry_key = None
-        carry = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            starts = np.zeros(len(pdf), dtype=bool)
-            starts[0] = True
-            for c in group_cols:
-                codes = pd.factorize(pdf[c])[0]
-                starts[1:] |= codes[1:] != codes[:-1]
-            first_key, last_key = (tuple(pdf[group_cols].iloc[i].astype(str)) for i in (0, -1))
-            segment = np.cumsum(starts)
-            lead = carry is not None and first_key == carry_key
-            if lead:
-                segment = np.concatenate([[segment[0]], segment])
-            for p in prefixes:
-                cols = names[p]
-                arrays = {f: pdf[cols[f]].to_numpy(dtype="float64") for f in FIELDS}
-                if lead:
-                    arrays = {f: np.concatenate([[carry[p][f]], arrays[f]]) for f in FIELDS}
-                out = _segmented_scan(arrays, segment, alpha)
-                for f in FIELDS:
-                    pdf[cols[f]] = out[f][1:] if lead else out[f]
-            carry_key = last_key
-            carry = {p: {f: float(pdf[names[p][f]].iloc[-1]) for f in FIELDS} for p in prefixes}
-            yield pdf
-
-    arranged = df.repartition(*[F.col(c) for c in group_cols]).sortWithinPartitions(*group_cols, order_col)
-    return arranged.mapInPandas(scan, schema=schema)
-
-
-def _prefix_summaries(
-    df: DataFrame,
-    keys: list[str],
-    order_col: str,
-    prefixes: list[str],
-    alpha: float,
-    block: int,
-    depth: int = 0,
-) -> DataFrame:
-    # Positions are dense from 0, so the longest series has max(order) + 1 rows.
-    top = df.agg(F.max(order_col)).first()[0]
-    if top is None or top + 1 <= block:
-        return cut_lineage(_scan_groups(df, keys, order_col, prefixes, alpha))
-
-    blk = f"_e_blk{depth}"
-    staged = df.withColumn(blk, F.floor(F.col(order_col) / F.lit(block)).cast("long"))
-    # Materialised once: both the block totals and the carry join read it.
-    local = cut_lineage(_scan_groups(staged, keys + [blk], order_col, prefixes, alpha))
-
-    all_fields = [n for p in prefixes for n in _names(p).values()]
-    totals = local.groupBy(*keys, blk).agg(
-        *[F.max_by(F.col(c), F.col(order_col)).alias(c) for c in all_fields]
-    )
-    scanned = _prefix_summaries(totals, keys, blk, prefixes, alpha, block, depth + 1)
-    carry = scanned.select(
-        *keys,
-        (F.col(blk) + 1).alias(blk),
-        *[F.col(c).alias(f"_c{c}") for c in all_fields],
-    )
-    joined = local.join(carry, keys + [blk], "left")
-    merged_cols = {}
-    for p in prefixes:
-        names = _names(p)
-        X = {f: F.col(f"_c{names[f]}") for f in FIELDS}
-        Y = {f: F.col(names[f]) for f in FIELDS}
-        merged = combine(X, Y, alpha, ops=_SparkOps)
-        has_carry = F.col(f"_c{names['L']}").isNotNull()
-        for f in FIELDS:
-            merged_cols[names[f]] = F.when(has_carry, merged[f]).otherwise(Y[f])
-    # One projection for all fields: chained withColumn calls would re-analyse the plan each time.
-    keep = [c for c in local.columns if c != blk and c not in merged_cols]
-    return joined.select(*keep, *[col.alias(name) for name, col in merged_cols.items()])
+    product, value, step = factor.copy(), term.copy(), 1
+    while step < len(value) and product[step:].any():
+        value[step:] += product[step:] * value[:-step]
+        product[step:] *= product[:-step]
+        step *= 2
+    return value
+
+
+class _Series:
+    """Means of one series within blocks, batch after batch."""
+
+    def __init__(self, alpha: float) -> None:
+        self.alpha = alpha
+        self.block, self.position, self.mean, self.reach = None, 0, np.nan, np.nan
+
+    def add(self, blocks: np.ndarray, positions: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(mean, reach) of each row; ``reach`` is the share of a change of the block's first mean that is left."""
+        # A block that began in the last batch goes on as if its mean so far were one more value.
+        goes_on = int(self.block == blocks[0] and not np.isnan(self.mean))
+        if goes_on:
+            blocks, positions = np.append(blocks[0], blocks), np.append(self.position, positions)
+            values = np.append(self.mean, values)
+        seen = ~np.isnan(values)
+        known = np.flatnonzero(seen)
+        if not len(known):
+            self.block, self.mean = blocks[-1], np.nan
+            return values, values
+        first = np.append(True, blocks[known[1:]] != blocks[known[:-1]])
+        gap = np.where(first, 1, np.diff(positions[known], prepend=0))
+        decay = (1 - self.alpha) ** gap.astype(float)
+        factor = np.where(first, 0.0, decay / (decay + self.alpha))
+        begun = first.astype(float)
+        if goes_on:
+            begun[0] = self.reach
+        means = linear_recurrence(factor, np.where(first, values[known], self.alpha * values[known] / (decay + self.alpha)))
+        reaches = linear_recurrence(factor, begun)
+        last = np.maximum(np.cumsum(seen) - 1, 0)
+        own = (blocks[known[last]] == blocks) & (known[last] <= np.arange(len(blocks)))
+        mean, reach = np.where(own, means[last], np.nan), np.where(own, reaches[last], np.nan)
+        self.block, self.position, self.mean, self.reach = blocks[-1], positions[known[-1]], mean[-1], reach[-1]
+        return mean[goes_on:], reach[goes_on:]
+
+
+def _local_means(rows: DataFrame, keys: list[str], names: list[str], alpha: float) -> DataFrame:
+    """Means and reaches within each block; takes and returns keys, block, position and values."""
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        series = {n: _Series(alpha) for n in names}
+        for batch in batches:
+            if len(batch):
+                blocks, positions = batch["_group"].to_numpy(), batch["_pos"].to_numpy()
+                for n in names:
+                    values = batch[n].to_numpy(dtype="float64")
+                    batch[f"{n}_mean"], batch[f"{n}_reach"] = series[n].add(blocks, positions, values)
+                yield batch
+
+    added = ", ".join(f"{n}_mean double, {n}_reach double" for n in names)
+    # The hash tells neighbouring blocks apart whatever the types of the keys.
+    grouped = rows.withColumn("_group", F.xxhash64(*keys, "_block"))
+    arranged = grouped.repartition(*keys, "_block").sortWithinPartitions(*keys, "_block", "_pos")
+    found = arranged.mapInPandas(scan, f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in grouped.schema)}, {added}")
+    # Python has one kind of missing number.
+    whole = [F.when(~F.isnan(c), F.col(c)).alias(c) for n in names for c in (n, f"{n}_mean", f"{n}_reach")]
+    return found.select(*keys, "_block", "_pos", *whole)
+
+
+def _corrections(local: DataFrame, keys: list[str], names: list[str], alpha: float) -> DataFrame:
+    """What earlier blocks mean for each block: by how much they change its first mean, and their last mean."""
+
+    def ends(n: str) -> list[Column]:
+        mean, seen = F.col(f"{n}_mean"), F.when(F.col(n).isNotNull(), F.col("_pos"))
+        return [
+            F.min_by(mean, seen).alias(f"{n}_first"),
+            F.min(seen).alias(f"{n}_from"),
+            F.max_by(mean, seen).alias(f"{n}_last"),
+            F.max_by(F.col(f"{n}_reach"), seen).alias(f"{n}_left"),
+            F.max(seen).alias(f"{n}_to"),
+        ]
+
+    totals = local.groupBy(*keys, "_block").agg(*[c for n in names for c in ends(n)])
+    totals = totals.withColumn("_group", F.xxhash64(*keys))
+
+    def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        group, state = None, {}
+        for batch in batches:
+            changes = {n: np.zeros(len(batch)) for n in names}
+            before = {n: np.full(len(batch), np.nan) for n in names}
+            columns = {n: batch[[f"{n}_{c}" for c in ("first", "from", "last", "left", "to")]].to_numpy(float) for n in names}
+            for i, own in enumerate(batch["_group"].to_numpy()):
+                if own != group:
+                    group, state = own, {}
+                for n in names:
+                    first, start, last, left, end = columns[n][i]
+                    mean, position = state.get(n, (np.nan, 0))
+                    before[n][i] = mean
+                    if np.isnan(first):
+                        continue
+                    if n in state:
+                        decay = (1 - alpha) ** (start - position)
+                        changes[n][i] = decay * (mean - first) / (decay + alpha)
+                    state[n] = (last + left * changes[n][i], end)
+            found = {f"{n}_{name}": c[n] for n in names for name, c in (("change", changes), ("before", before))}
+            yield batch[[*keys, "_block"]].assign(**found)
+
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in local.select(*keys, "_block").schema)
+    arranged = totals.repartition(*keys).sortWithinPartitions(*keys, "_block")
+    return arranged.mapInPandas(follow, f"{kinds}, {', '.join(f'{n}_change double, {n}_before double' for n in names)}")
 
 
 def ewm_scan(
@@ -224,24 +154,29 @@ def ewm_scan(
     :func:`panelcast.operators.history.positions`). The mean includes the
     current row and is null before a series' first non-null value. Rows with a
     null position get nulls. The input is read more than once, so pass a
-    materialised frame (see :func:`panelcast.session.cut_lineage`).
+    materialised frame (see :func:`panelcast.session.cut_lineage`). Only keys,
+    positions and values go through Python.
     """
-    keys = list(keys)
-    prefixes = [f"_e{i}" for i in range(len(series))]
-    summaries = [c for p, value in zip(prefixes, series.values()) for c in _row_summaries(value, p)]
-    staged = df.select("*", *summaries)
-    scanned = _prefix_summaries(staged, keys, pos, prefixes, alpha, block)
-    placed = F.col(pos).isNotNull()
-    means = []
-    for p, out in zip(prefixes, series.keys()):
-        n = _names(p)
-        value = F.when(placed & (F.col(n["h"]) > 0.5), F.col(n["A"]) * F.col(n["x1"]) + F.col(n["B"]))
-        means.append(value.cast(DoubleType()).alias(out))
-    summary_cols = {c for p in prefixes for c in _names(p).values()}
-    return scanned.select(*[c for c in scanned.columns if c not in summary_cols], *means)
+    keys, names = list(keys), [f"_e{i}" for i in range(len(series))]
+    values = [value.cast("double").alias(n) for n, value in zip(names, series.values(), strict=True)]
+    rows = df.where(F.col(pos).isNotNull()).select(
+        *keys, F.floor(F.col(pos) / block).alias("_block"), F.col(pos).cast("long").alias("_pos"), *values
+    )
+    local = cut_lineage(_local_means(rows, keys, names, alpha))
+    means = [F.col(f"{n}_mean") for n in names]
+    # Positions are dense from 0, so only a position beyond the first block has earlier blocks.
+    if (df.agg(F.max(pos)).first()[0] or 0) >= block:
+        changes = _corrections(local, keys, names, alpha)
+        local = local.join(changes, [*keys, "_block"])
+        # Rows before a block's first value keep the mean of the blocks before.
+        means = [
+            F.coalesce(F.col(f"{n}_mean") + F.col(f"{n}_reach") * F.col(f"{n}_change"), F.nanvl(f"{n}_before", F.lit(None)))
+            for n in names
+        ]
+    found = local.select(*keys, F.col("_pos").alias(pos), *[m.alias(n) for m, n in zip(means, series, strict=True)])
+    return df.join(found, [*keys, pos], "left").select(*df.columns, *series)
 
 
 def span_alpha(span: float) -> float:
     """Smoothing factor of a span: 2 / (span + 1)."""
     return 2.0 / (span + 1.0)
-
