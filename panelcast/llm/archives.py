@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.common import stored
+from panelcast.llm.common import frame_of, stored
 
 MIN_REVISIT_BYTES = 100
 # HTTP response header with the number of the source row that a record was made from.
@@ -91,7 +91,7 @@ def _converted(batches: Iterator[pd.DataFrame], whole: bool) -> Iterator[pd.Data
                 url, date = fields["URL"], fields["Archive-date"]
                 head, payload = _http_parts(url, body)
                 source = _header_value(head, SOURCE_HEADER)
-                uri = f"urn:uuid:{uuid5(NAMESPACE_URL, f'{url} {date} {source} {number}')}"
+                uri = f"urn:uuid:{uuid5(NAMESPACE_URL, f'{url} {date} {source} {file} {number}')}"
                 row = (file, number, None if source is None else int(source), uri, sha256(payload).hexdigest(), len(payload))
                 if whole:
                     when = datetime.strptime(date, "%Y%m%d%H%M%S").strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -107,7 +107,7 @@ def _converted(batches: Iterator[pd.DataFrame], whole: bool) -> Iterator[pd.Data
 
 def _frame(rows: list[tuple], whole: bool) -> pd.DataFrame:
     columns = [x.split()[0] for x in (_RECORDS if whole else _FACTS).split(", ")]
-    return pd.DataFrame(rows, columns=columns).astype({"source_id": "Int64"})
+    return frame_of(rows, columns, "source_id")
 
 
 def _files(spark: SparkSession, path: str) -> DataFrame:
@@ -128,7 +128,8 @@ def convert_records(files: DataFrame, warc_path: str, min_revisit_bytes: int = M
     Of records with equal payloads of at least ``min_revisit_bytes``, the one
     with the smallest source id (then file and number) is a response and all
     others are revisits that refer to it. Records without HTTP headers become
-    resources. Each task reads one file at a time.
+    resources. A page that was recorded several times has a record for each. Each
+    task reads one file at a time.
     """
     facts = stored(files.mapInPandas(lambda b: _converted(b, False), _FACTS), "arc_facts")
     place = F.struct(F.coalesce("source_id", F.lit(2**63 - 1)).alias("source"), "file", "number", "source_id", "record_uri")

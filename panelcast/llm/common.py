@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,3 +38,9 @@ def hash_sample(df: DataFrame, max_rows: int, *keys: str) -> DataFrame:
         return df
     cut = int(max_rows / total * (1 << 30))
     return df.where(F.pmod(F.xxhash64(*keys), F.lit(1 << 30)) < cut)
+
+
+def frame_of(rows: Sequence[tuple], columns: Sequence[str], *whole: str) -> pd.DataFrame:
+    """A frame whose ``whole`` columns hold exact whole numbers or nulls, which pandas would turn into fractions."""
+    values = dict(zip(columns, zip(*rows, strict=True), strict=True)) if rows else dict.fromkeys(columns, ())
+    return pd.DataFrame({c: pd.array(v, dtype="Int64") if c in whole else list(v) for c, v in values.items()})

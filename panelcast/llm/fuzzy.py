@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.common import stored
+from panelcast.llm.common import frame_of, stored
 
 WINDOW = 7
 # The block size is chosen for signatures of half to all of this length; repeated passages can make longer ones.
@@ -134,10 +134,10 @@ def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             else:
                 rows.append((*_compared(*before, text, own), part, None, None))
             before = (doc_id, text, own)
-        yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64", "n_chars": "Int64"})
+        yield frame_of(rows, columns, "doc_id", "n_chars")
     if before is not None:
         last = (before[0], None, None, before[2], None, None, None, part, "last", before[1])
-        yield pd.DataFrame([last], columns=columns).astype({"doc_id": "Int64", "n_chars": "Int64"})
+        yield frame_of([last], columns, "doc_id", "n_chars")
 
 
 def compare_neighbours(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -156,13 +156,15 @@ def compare_neighbours(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
         F.desc_nulls_last("doc_id"), "text"
     )
     schema = f"{_RESULT}, part int, edge string, text string"
+    # As text, since pandas has no large whole numbers beside nulls.
+    ordered = ordered.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
     found = stored(ordered.mapInPandas(_neighbours, schema), "neighbours")
 
     firsts = found.where("edge = 'first'").select("part", F.col("text").alias("following"), F.col("fingerprint").alias("next"))
     parts = sorted(row["part"] for row in firsts.select("part").collect())
     links = [(p, parts[(bisect_left(parts, p) + 1) % len(parts)]) for p in parts]
     order = docs.sparkSession.createDataFrame(links, "part int, next_part int")
-    lasts = found.where("edge = 'last'").select("doc_id", "text", "fingerprint", "part").join(order, "part")
+    lasts = found.where("edge = 'last'").select(F.col("doc_id").cast("string").alias("doc_id"), "text", "fingerprint", "part").join(order, "part")
     pairs = lasts.join(firsts.withColumnRenamed("part", "next_part"), "next_part")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -171,7 +173,7 @@ def compare_neighbours(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
                 _compared(None if pd.isna(r.doc_id) else int(r.doc_id), r.text, r.fingerprint, r.following, r.next)
                 for r in batch.itertuples()
             ]
-            yield pd.DataFrame(rows, columns=[x.split()[0] for x in _RESULT.split(", ")]).astype({"doc_id": "Int64"})
+            yield frame_of(rows, [x.split()[0] for x in _RESULT.split(", ")], "doc_id")
 
     inner = found.where("edge is null").drop("part", "edge", "text")
     return inner.unionByName(pairs.mapInPandas(compare, _RESULT))

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.common import stored
+from panelcast.llm.common import frame_of, stored
 from panelcast.llm.vocabulary import word_encoder
 
 SEQUENCE_TOKENS = 2048
@@ -184,8 +184,7 @@ def pack_documents(tokens: DataFrame, window: int = SEQUENCE_TOKENS) -> DataFram
                 for d, start, n, s, offset in pieces
             ]
             doc_ids, documents, size = [], [], 0
-            frame = pd.DataFrame(rows, columns=["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"])
-            return frame.astype({"doc_id": "Int64"})
+            return frame_of(rows, ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"], "doc_id")
 
         for batch in batches:
             for doc_id, ids in zip(batch["doc_id"], batch["ids"], strict=True):
@@ -198,7 +197,8 @@ def pack_documents(tokens: DataFrame, window: int = SEQUENCE_TOKENS) -> DataFram
             yield shard()
 
     schema = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
-    return tokens.select("doc_id", "ids").mapInPandas(packed, schema)
+    # Ids as text, since pandas has no large whole numbers beside nulls.
+    return tokens.select(F.col("doc_id").cast("string").alias("doc_id"), "ids").mapInPandas(packed, schema)
 
 
 def pack_texts(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -22,11 +22,11 @@ FAN_IN = 64
 def quantised(vectors: DataFrame, vec_id: str, embedding: str, scale: int = SCALE) -> DataFrame:
     """(vec_id, vector): floor(scale * x) of each component.
 
-    Vectors that are null or empty, or hold null or non-finite components, are left out.
+    Vectors that are null or empty, hold null or non-finite components, or have no id are left out.
     """
     x = F.col(embedding)
     good = F.forall(x, lambda v: F.coalesce(F.abs(v.cast("double")) < F.lit(float("inf")), F.lit(False)))
-    return vectors.where(good & (F.size(x) > 0)).select(
+    return vectors.where(good & (F.size(x) > 0) & F.col(vec_id).isNotNull()).select(
         F.col(vec_id).alias("vec_id"), F.transform(x, lambda v: F.floor(v.cast("double") * scale)).alias("vector")
     )
 
@@ -35,9 +35,11 @@ def _tiles(vectors: DataFrame, tiles: int, prefix: str) -> DataFrame:
     """Pack vectors into ``tiles`` tiles by a hash of their id, for each number of dimensions."""
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("vec_id", kind="stable")
-        values = np.stack(group["vector"]).astype("<i8")
-        row = (group["tile"].iat[0], values.shape[1], group["vec_id"].to_numpy("<i8").tobytes(), values.tobytes())
+        rows = np.column_stack([group["vec_id"].to_numpy("<i8"), np.stack(group["vector"]).astype("<i8")])
+        # By id; all copies of a row lie in one tile, and count once.
+        rows = np.unique(rows, axis=0)
+        ids, values = rows[:, 0].tobytes(), np.ascontiguousarray(rows[:, 1:])
+        row = (group["tile"].iat[0], values.shape[1], ids, values.tobytes())
         return pd.DataFrame([row], columns=[f"{prefix}_tile", "dims", f"{prefix}_ids", f"{prefix}_values"])
 
     hashed = vectors.select("*", F.size("vector").alias("dims"), F.pmod(F.xxhash64("vec_id"), F.lit(tiles)).alias("tile"))
@@ -86,7 +88,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, tile_rows: int = TI
 
     Both tables hold (vec_id, vector) with whole numbers, as ``quantised``
     gives them. A candidate with the query's own id doesn't count; ties go to
-    the smaller id; only vectors of equal length are compared. Queries without
+    the smaller id; rows that repeat both id and vector count once; only vectors
+    of equal length are compared. Queries without
     any candidate have no row.
     """
     query_tiles = max(1, -(-queries.count() // tile_rows))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from corpora import documents
 
-from panelcast.llm import archives, fuzzy, topk
+from panelcast.llm import archives, fuzzy, packing, topk
 from panelcast.session import work_dir
 
 
@@ -92,3 +92,31 @@ def test_archives_of_both_versions(spark):
     assert [r["payload_bytes"] for r in found] == [len(p) for p in pages]
     assert [r["refers_to_source"] for r in found] == [None, 0, None, None, None, None, 0]
     assert [r["record_type"] == "revisit" for r in found] == [r["refers_to_source"] is not None for r in found]
+
+
+def test_repeated_pages_have_a_record_each(spark):
+    """The same page, made up for the test, in three files."""
+    body = b"HTTP/1.0 200 OK\r\nX-Source-Id: 7\r\n\r\n" + b"x" * 200
+    block = b"1 0 Test\nURL IP-address Archive-date Content-type Archive-length\n"
+    data = b"filedesc://a.arc 0.0.0.0 20240101000000 text/plain %d\n%s\n" % (len(block), block)
+    data += b"http://a.b/ 1.2.3.4 20240203040506 text/html %d\n%s\n" % (len(body), body)
+    table = spark.createDataFrame([(f"f{i}", bytearray(data)) for i in range(3)], "path string, content binary")
+    out = work_dir(spark, "warc")
+    archives.convert_records(table, out)
+    found = archives.read_warc(spark, out).collect()
+    assert sorted(r["record_type"] for r in found) == ["response", "revisit", "revisit"]
+
+
+def test_large_ids_beside_missing_ones(spark):
+    large = 2**53 + 1
+    docs = spark.createDataFrame([(large, "one two"), (None, "three"), (large + 2, None)], "doc_id long, text string")
+    assert {r["doc_id"] for r in fuzzy.compare_neighbours(docs.coalesce(1)).collect()} == {large, None, large + 2}
+    tokens = spark.createDataFrame([(large, bytearray(8)), (None, bytearray(4))], "doc_id long, ids binary")
+    assert {r["doc_id"] for r in packing.pack_documents(tokens.coalesce(1)).collect()} == {large, None}
+
+
+def test_repeated_vectors_count_once(spark):
+    rows = [(0, [1.0, 1.0])] * 2 + [(i, [float(i), 1.0]) for i in (1, 2, 2, 3, 4)] + [(None, [9.0, 9.0])]
+    vectors = topk.quantised(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id", "embedding")
+    found = topk.top_k(vectors.where("vec_id = 0"), vectors, 3).orderBy("rank").collect()
+    assert [(r["rank"], r["vec_id"]) for r in found] == [(1, 4), (2, 3), (3, 2)]
