@@ -43,5 +43,6 @@ def hash_sample(df: DataFrame, max_rows: int, *keys: str) -> DataFrame:
 def frame_of(rows: Sequence[tuple], columns: Sequence[str], *whole: str) -> pd.DataFrame:
     """A frame whose ``whole`` columns hold exact whole numbers or nulls, which pandas would turn into fractions."""
     values = dict(zip(columns, zip(*rows, strict=True), strict=True)) if rows else dict.fromkeys(columns, ())
-    kinds = {c: "Int64" if c in whole else object for c in columns}
-    return pd.DataFrame({c: pd.Series(v, dtype=kinds[c]) for c, v in values.items()})
+    # Arrow doesn't take an empty column whose kind pandas had to guess.
+    other = None if rows else object
+    return pd.DataFrame({c: pd.Series(v, dtype="Int64" if c in whole else other) for c, v in values.items()})

@@ -95,12 +95,13 @@ def test_archives_of_both_versions(spark):
 
 
 def test_repeated_pages_have_a_record_each(spark):
-    """The same page, made up for the test, in three files."""
+    """The same page, made up for the test, in three files, and a file without pages."""
     body = b"HTTP/1.0 200 OK\r\nX-Source-Id: 7\r\n\r\n" + b"x" * 200
     block = b"1 0 Test\nURL IP-address Archive-date Content-type Archive-length\n"
     data = b"filedesc://a.arc 0.0.0.0 20240101000000 text/plain %d\n%s\n" % (len(block), block)
-    data += b"http://a.b/ 1.2.3.4 20240203040506 text/html %d\n%s\n" % (len(body), body)
-    table = spark.createDataFrame([(f"f{i}", bytearray(data)) for i in range(3)], "path string, content binary")
+    page = b"http://a.b/ 1.2.3.4 20240203040506 text/html %d\n%s\n" % (len(body), body)
+    files = [(f"f{i}", bytearray(data + page)) for i in range(3)] + [("none", bytearray(data))]
+    table = spark.createDataFrame(files, "path string, content binary")
     out = work_dir(spark, "warc")
     archives.convert_records(table, out)
     found = archives.read_warc(spark, out).collect()
