@@ -1,15 +1,17 @@
 """Training sequences of related documents, by lexical retrieval.
 
-Documents are encoded and laid out in shards. Each shard has a BM25 inverted
-index of its documents, with document frequencies of the whole corpus. A seed
-document opens a sequence, and its best unused neighbours fill it, as long as
-there are any. A document that doesn't fit is cut, and its rest opens the next
-sequence.
+Documents are encoded and sorted by content, so that related ones meet wherever
+they were stored: a document's place is given by the nearest of a few hundred
+centres learned from a sample, then by the next nearest ones. Runs of sorted
+documents are shards. Each has a BM25 inverted index, with document frequencies
+of the whole corpus. A seed document opens a sequence, and its best unused
+neighbours fill it, as long as there are any. A document that doesn't fit is cut,
+and its rest opens the next sequence.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.common import frame_of, stored
+from panelcast.llm.common import frame_of, hash_sample, stored
 from panelcast.llm.vocabulary import word_encoder
 
 SEQUENCE_TOKENS = 2048
@@ -26,9 +28,15 @@ END_TOKEN = 1
 SHARD_DOCUMENTS = 2048
 SHARD_TOKENS = 1 << 22
 TEXTS_AT_ONCE = 256
-QUERY_TERMS = 16
-NEIGHBOURS = 16
 K1, B = 1.2, 0.75
+# A term is frequent in a shard if at least one in so many documents holds it.
+FREQUENT = 16
+# Centres are learned from about this many documents, each reduced to this many numbers.
+SAMPLE_DOCUMENTS, SKETCH = 8192, 64
+CENTRES, NEAREST, LEARNING_STEPS = 256, 3, 10
+# While there are few partitions, one has this many tokens, and beyond that at most the second number.
+FEW_PARTITIONS = 64
+PARTITION_TOKENS = 1 << 25
 
 
 def tokenised(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -60,8 +68,8 @@ def _token_frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
     yield pd.DataFrame({"token": np.append(seen, [-1, -2]), "n": np.append(documents[seen], [count, total])})
 
 
-def corpus_statistics(tokens: DataFrame) -> tuple[np.ndarray, float]:
-    """Inverse document frequency of every token, and the mean length, over all documents.
+def corpus_statistics(tokens: DataFrame) -> tuple[np.ndarray, float, int]:
+    """Inverse document frequency of every token, the mean length and the number of tokens, over all documents.
 
     Each task counts for itself; the driver gets a row for each token of the vocabulary.
     """
@@ -74,47 +82,111 @@ def corpus_statistics(tokens: DataFrame) -> tuple[np.ndarray, float]:
     idf = np.log1p((documents - frequency + 0.5) / (frequency + 0.5))
     # Every document has the end token, so sharing it tells nothing.
     idf[END_TOKEN : END_TOKEN + 1] = 0
-    return idf, total / max(1, documents)
+    return idf, total / max(1, documents), total
+
+
+def term_weights(tokens: np.ndarray, idf: np.ndarray, mean_length: float) -> tuple[np.ndarray, np.ndarray]:
+    """A document's distinct terms and their BM25 weights."""
+    own, counts = np.unique(tokens, return_counts=True)
+    norm = K1 * (1 - B + B * len(tokens) / mean_length)
+    return own, (idf[own] * counts * (K1 + 1) / (counts + norm)).astype(np.float32)
+
+
+def sketches(
+    documents: Iterable[bytes], idf: np.ndarray, mean_length: float, directions: np.ndarray
+) -> np.ndarray:
+    """Each document's weights along random directions, scaled to length 1, so that products tell likeness."""
+    rows = []
+    for ids in documents:
+        own, weights = term_weights(np.frombuffer(ids, dtype="<u4"), idf, mean_length)
+        rows.append(weights @ directions[own])
+    found = np.array(rows, dtype=np.float32).reshape(-1, SKETCH)
+    return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
+
+
+def learn_centres(sample: np.ndarray) -> np.ndarray:
+    """Centres of groups of similar sketches, neighbouring ones next to each other."""
+    centres = sample[np.linspace(0, len(sample) - 1, min(CENTRES, len(sample))).astype(int)]
+    for _ in range(LEARNING_STEPS):
+        nearest = np.argmax(sample @ centres.T, axis=1)
+        sums = np.zeros_like(centres)
+        np.add.at(sums, nearest, sample)
+        length = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = np.where(length > 0, sums / np.maximum(length, 1e-9), centres)
+    likeness, chain = centres @ centres.T, [0]
+    left = np.ones(len(centres), dtype=bool)
+    for _ in centres[1:]:
+        left[chain[-1]] = False
+        chain.append(int(np.argmax(np.where(left, likeness[chain[-1]], -np.inf))))
+    return centres[chain]
+
+
+def places(found: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """A whole number for each sketch: the number of its nearest centre, then of the next ones."""
+    nearest = np.argsort(-(found @ centres.T), axis=1, kind="stable")[:, :NEAREST]
+    return nearest @ CENTRES ** np.arange(nearest.shape[1])[::-1]
+
+
+def sorted_by_content(tokens: DataFrame, idf: np.ndarray, mean_length: float, partitions: int) -> DataFrame:
+    """``tokens`` (doc_id, ids) in ``partitions`` ranges of similar documents.
+
+    Centres are learned from about ``SAMPLE_DOCUMENTS`` documents, of which the
+    driver gets the sketches; every document is placed. Those with equal places are in
+    the order of a hash, by which any number of copies is spread over partitions.
+    """
+    directions = np.random.default_rng(0).standard_normal((len(idf), SKETCH), dtype=np.float32)
+    context = tokens.sparkSession.sparkContext
+    shared = context.broadcast((idf, mean_length, directions))
+
+    def sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"sketch": list(sketches(batch["ids"], *shared.value))})
+
+    sample = hash_sample(tokens, SAMPLE_DOCUMENTS, "doc_id", "ids").select("ids")
+    # Copies of one row share a hash, so only the limit bounds the sample for certain.
+    rows = sample.mapInPandas(sampled, "sketch array<float>").limit(2 * SAMPLE_DOCUMENTS).collect()
+    if not rows:
+        return tokens.select("doc_id", "ids")
+    centres = context.broadcast(learn_centres(np.array(sorted(r["sketch"] for r in rows), dtype=np.float32)))
+
+    @F.pandas_udf("long")
+    def place(encoded: pd.Series) -> pd.Series:
+        return pd.Series(places(sketches(encoded, *shared.value), centres.value), dtype="int64")
+
+    placed = tokens.select("doc_id", "ids", place("ids").alias("_place"), F.xxhash64("doc_id", "ids").alias("_hash"))
+    ranges = placed.repartitionByRange(partitions, "_place", "_hash").sortWithinPartitions("_place", "_hash", "doc_id")
+    return ranges.select("doc_id", "ids")
 
 
 class Index:
     """BM25 inverted index of one shard."""
 
     def __init__(self, documents: list[np.ndarray], idf: np.ndarray, mean_length: float) -> None:
-        terms, weights, sizes = [], [], []
-        for tokens in documents:
-            own, counts = np.unique(tokens, return_counts=True)
-            norm = K1 * (1 - B + B * len(tokens) / mean_length)
-            weight = (idf[own] * counts * (K1 + 1) / (counts + norm)).astype(np.float32)
-            terms.append(own)
-            weights.append(weight)
-            sizes.append(len(own))
-        # A document's query: its terms, those that weigh most in it first.
-        self.queries = [t[np.argsort(-w, kind="stable")] for t, w in zip(terms, weights, strict=True)]
-        every = np.concatenate(terms)
+        self.terms, weights = zip(*[term_weights(d, idf, mean_length) for d in documents], strict=True)
+        every = np.concatenate(self.terms)
         order = np.argsort(every, kind="stable")
-        self.documents = np.repeat(np.arange(len(documents)), sizes)[order]
+        self.documents = np.repeat(np.arange(len(documents)), [len(t) for t in self.terms])[order]
         self.weights = np.concatenate(weights)[order]
         self.starts = np.searchsorted(every[order], np.arange(len(idf) + 1))
+        # Lists of terms that many documents hold are kept as a weight for every document, which adds up faster.
+        frequent = np.flatnonzero(np.diff(self.starts) * FREQUENT >= len(documents))
+        self.row = np.full(len(idf), -1)
+        self.row[frequent] = np.arange(len(frequent))
+        self.full = np.zeros((len(frequent), len(documents)), dtype=np.float32)
+        row = self.row[every[order]]
+        self.full[row[row >= 0], self.documents[row >= 0]] = self.weights[row >= 0]
         self.unused = np.ones(len(documents), dtype=bool)
 
     def neighbours(self, seed: int) -> list[int]:
-        """The best unused documents for ``seed``, best first; none only if no unused one shares a term with it.
-
-        The terms that weigh most in ``seed`` decide; the others are asked once these find nothing.
-        """
-        query = self.queries[seed]
-        return self._best(query[:QUERY_TERMS]) or self._best(query[QUERY_TERMS:])
-
-    def _best(self, query: np.ndarray) -> list[int]:
-        scores = np.zeros(len(self.unused), dtype=np.float32)
-        for term in query:
-            part = slice(self.starts[term], self.starts[term + 1])
-            scores[self.documents[part]] += self.weights[part]
+        """All unused documents that share a term with ``seed``, best first."""
+        own = self.terms[seed]
+        row = self.row[own]
+        scores, rare = self.full[row[row >= 0]].sum(axis=0), own[row < 0]
+        for start, end in zip(self.starts[rare], self.starts[rare + 1], strict=True):
+            scores[self.documents[start:end]] += self.weights[start:end]
         scores *= self.unused
-        best = np.argpartition(-scores, min(NEIGHBOURS, len(scores) - 1))[:NEIGHBOURS]
-        best = best[scores[best] > 0]
-        return best[np.lexsort((best, -scores[best]))].tolist()
+        best = np.argsort(-scores, kind="stable")
+        return best[: np.count_nonzero(scores > 0)].tolist()
 
 
 def _tail(pieces: list[tuple], sequence: int) -> tuple[list[tuple], int]:
@@ -137,10 +209,12 @@ def pack(
     """Pieces (document, start, length, sequence, offset) of a shard, and the next free sequence number."""
     index = Index(documents, idf, mean_length)
     pieces: list[tuple] = []
-    opened, offset, next_seed, seed, candidates = 0, 0, 0, None, []
+    opened, offset, next_seed = 0, 0, 0
+    # The document whose neighbours are wanted next, and those of the last one that are still unused.
+    seed, candidates = None, []
     for _ in documents:
-        if not candidates and seed is not None:
-            candidates = index.neighbours(seed)[::-1]
+        if seed is not None:
+            seed, candidates = None, index.neighbours(seed)[::-1]
         if candidates:
             current = candidates.pop()
         else:
@@ -167,9 +241,11 @@ def pack_documents(tokens: DataFrame, window: int = SEQUENCE_TOKENS) -> DataFram
     A row for each piece: doc_id, start, ids (its token ids), doc_tokens,
     sequence_id, offset. Every token lies in exactly one piece. All sequences
     have ``window`` tokens, but for the last of each shard, whose lengths are
-    powers of two. A shard is a run of stored documents of bounded size.
+    powers of two. A shard is a run of documents sorted by content, of bounded size.
     """
-    statistics = tokens.sparkSession.sparkContext.broadcast(corpus_statistics(tokens))
+    idf, mean_length, total = corpus_statistics(tokens)
+    statistics = tokens.sparkSession.sparkContext.broadcast((idf, mean_length))
+    partitions = max(1, min(FEW_PARTITIONS, total // SHARD_TOKENS), -(-total // PARTITION_TOKENS))
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         idf, mean_length = statistics.value
@@ -198,7 +274,8 @@ def pack_documents(tokens: DataFrame, window: int = SEQUENCE_TOKENS) -> DataFram
 
     schema = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
     # Ids as text, since pandas has no large whole numbers beside nulls.
-    return tokens.select(F.col("doc_id").cast("string").alias("doc_id"), "ids").mapInPandas(packed, schema)
+    named = tokens.select(F.col("doc_id").cast("string").alias("doc_id"), "ids")
+    return sorted_by_content(named, idf, mean_length, partitions).mapInPandas(packed, schema)
 
 
 def pack_texts(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

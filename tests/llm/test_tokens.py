@@ -96,5 +96,31 @@ def test_short_documents_fill_a_window_with_their_own_topic():
     assert np.mean([len(s) for s in sequences.values()]) < 1.2
 
 
+def test_related_documents_stored_apart_meet(spark):
+    """The best neighbours by BM25 over all documents lie in a document's own shard, a tenth of the corpus."""
+    rng, n = np.random.default_rng(3), 4000
+    words = rng.integers(2, 5000, (40, 60))
+    # Half of each text is of its topic, half of words that all topics use.
+    texts = [np.append(rng.choice(words[i % 40], 40), rng.integers(5000, 5300, 40)).astype("<u4") for i in range(n)]
+    rows = [(str(i), t.tobytes()) for i, t in enumerate(texts)]
+    tokens = packing.stored(spark.createDataFrame(rows, "doc_id string, ids binary").repartition(7), "tokens")
+    idf, mean_length, total = packing.corpus_statistics(tokens)
+    assert total == 80 * n
+    order = [int(r["doc_id"]) for r in packing.sorted_by_content(tokens, idf, mean_length, 3).collect()]
+    assert sorted(order) == list(range(n))
+    shard = np.empty(n, dtype=int)
+    shard[order] = np.arange(n) // (n // 10)
+    weights = np.zeros((n, len(idf)), dtype=np.float32)
+    for i, text in enumerate(texts):
+        own, weight = packing.term_weights(text, idf, mean_length)
+        weights[i, own] = weight
+    found = []
+    for seed in range(0, n, 40 + 1):
+        scores = weights[:, np.unique(texts[seed])].sum(axis=1)
+        scores[seed] = 0
+        found.append(np.mean(shard[np.argsort(-scores)[:16]] == shard[seed]))
+    assert np.mean(found) >= 0.9
+
+
 def test_no_documents(spark):
     assert packing.pack_texts(documents(spark, []), vocabulary("word_bpe_49k.json")[0]).count() == 0
