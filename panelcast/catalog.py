@@ -190,6 +190,11 @@ def opponent_rolling_means(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def rolling_form_by_season(spark: SparkSession, root: str) -> DataFrame:
+    """Rolling form across seasons, as the models use it, beside form that starts anew with each season."""
+    return features.rolling_form_by_season(tables.game_logs(spark, root))
+
+
 def _history(spark: SparkSession, root: str) -> DataFrame:
     return features.two_stage_history(tables.game_logs(spark, root))
 
@@ -425,9 +430,44 @@ def next_game_forecast(spark: SparkSession, root: str, output: str | None = None
     return spark.read.schema(forecast.schema).parquet(written.path)
 
 
+def feature_drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """How far each model feature, and points, moved from season to season: when to fit the models anew."""
+    table = features.feature_table(cut_lineage(_games(spark, root)), lag=1)
+    return features.feature_drift(table, [*schemas.POINTS_FEATURES, schemas.POINTS_LABEL])
+
+
+def opponent_defence_report(spark: SparkSession, root: str) -> DataFrame:
+    """The leak-free baseline with and without what the opponent has lately allowed all players."""
+    return reports.opponent_defence_report(cut_lineage(_games(spark, root)))
+
+
+def fallback_predictions(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Predict every held-out game, with simpler models for players without a full history.
+
+    Writes ``<output>/predictions``, which is returned read back, and the number of
+    games and the errors of each model to ``<output>/errors``.
+    """
+    folder = output_folder(spark, output, "fallback_predictions")
+    found = reports.fallback_predictions(cut_lineage(_games(spark, root)))
+    written = spark.read.schema(found.schema).parquet(write_parquet(found, f"{folder}/predictions").path)
+    errors = written.groupBy("model").agg(F.count(F.lit(1)).alias("n_test"), *diagnostics.error_metrics())
+    write_parquet(errors, f"{folder}/errors")
+    return written
+
+
 # ---------------------------------------------------------------- two-stage model
 
 
+def two_stage_comparison(
+    spark: SparkSession,
+    root: str,
+    points: models.BoostingParams = models.POINTS_BOOSTING,
+    stages: models.BoostingParams = models.STAGE_BOOSTING,
+) -> DataFrame:
+    """The linear, boosted and two-stage models on the same held-out games."""
+    return reports.two_stage_comparison(cut_lineage(_games(spark, root)), points, stages)
+
+
 def _two_stage_data(spark: SparkSession, root: str) -> reports.TwoStageData:
     return reports.two_stage_data(tables.game_logs(spark, root))
 

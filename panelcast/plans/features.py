@@ -516,3 +516,106 @@ def minutes_volatility_report(game_logs: DataFrame, roster: DataFrame) -> DataFr
             "max_std",
         )
     )
+
+
+def rolling_form_by_season(game_logs: DataFrame, player: str = "Player_ID", block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Rolling points and minutes over a player's last 5 and 10 games, and over those of the same season only.
+
+    The second kind starts anew with each season and is null until the season has enough games.
+    """
+    narrow = game_logs.select(
+        "row_id",
+        player,
+        "season",
+        parse_game_date("GAME_DATE").alias("game_date"),
+        as_double("PTS").alias("_pts"),
+        as_double("MIN").alias("_min"),
+    )
+    placed = positions(cut_lineage(narrow), [("_pos", [player]), ("_spos", [player, "season"])], "game_date")
+
+    def means(points: str, minutes: str):
+        def build(w: WindowSpec):
+            return [
+                (f"{name}Last{n}", full_mean(F.col(value), w, 1 - n, 0))
+                for n in (5, 10)
+                for name, value in ((points, "_pts"), (minutes, "_min"))
+            ]
+
+        return build
+
+    rolled = blocked_window(placed, [player], "_pos", back=9, ahead=0, build=means("points", "minutes"), block=block)
+    seasonal = means("seasonPoints", "seasonMinutes")
+    both = blocked_window(rolled, [player, "season"], "_spos", back=9, ahead=0, build=seasonal, block=block)
+    names = [f"{name}Last{n}" for n in (5, 10) for name in ("points", "minutes")]
+    return both.select("row_id", player, "season", *names, *[f"season{c[0].upper()}{c[1:]}" for c in names])
+
+
+def feature_drift(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How far the distribution of each column has moved from one season to the next one in ``table``.
+
+    One row per column and season but the first: known values and their means in both
+    seasons, and the largest difference between the shares of values up to any
+    point (0: same distribution, 1: no overlap), on values rounded to 6 decimals.
+    Equal values are counted first. Running totals are built from ranges of
+    values, so no task ranks all values of a season.
+    """
+    seasons = table.select("season").distinct()
+    # One row for each season.
+    pairs = seasons.withColumn("_before", F.lag("season").over(Window.orderBy("season"))).where("_before IS NOT NULL")
+    named = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), as_double(c).alias("_x")) for c in columns]))
+    long = table.select("season", named.alias("_f")).select("season", "_f.feature", "_f._x")
+    value = F.round("_x", 6) + F.lit(0.0)
+    counts = cut_lineage(
+        long.groupBy("season", "feature", value.alias("_v")).agg(F.count("_x").alias("_n"), F.sum("_x").alias("_sum"))
+    )
+    totals = counts.groupBy("season", "feature").agg(F.sum("_n").alias("n"), F.sum("_sum").alias("_total"))
+    totals = totals.select("season", "feature", "n", F.when(F.col("n") > 0, F.col("_total") / F.col("n")).alias("mean"))
+    now = pairs.join(totals, "season").withColumnsRenamed({"n": "n_now", "mean": "mean_now"})
+    before = totals.withColumnsRenamed({"season": "_before", "n": "n_before", "mean": "mean_before"})
+    sizes = now.join(before, ["_before", "feature"])
+
+    known = counts.where(F.col("_v").isNotNull())
+    none = F.lit(0).cast("long")
+    own = known.join(pairs, "season").select("season", "feature", "_v", F.col("_n").alias("_now"), none.alias("_old"))
+    old = known.withColumnRenamed("season", "_before").join(pairs, "_before")
+    old = old.select("season", "feature", "_v", none.alias("_now"), F.col("_n").alias("_old"))
+    keys = ["season", "feature"]
+    steps = own.unionByName(old).groupBy(*keys, "_v").agg(F.sum("_now").alias("_now"), F.sum("_old").alias("_old"))
+    steps = steps.withColumn("_range", F.floor(F.col("_v") / QUANTILE_RANGE))
+    ranges = steps.groupBy(*keys, "_range").agg(F.sum("_now").alias("_in_now"), F.sum("_old").alias("_in_old"))
+    upto = Window.partitionBy(*keys).orderBy("_range")
+    ranges = ranges.select(
+        *keys,
+        "_range",
+        *[(F.sum(f"_in_{k}").over(upto) - F.col(f"_in_{k}")).alias(f"_below_{k}") for k in ("now", "old")],
+    )
+    within = Window.partitionBy(*keys, "_range").orderBy("_v")
+    placed = steps.select(*keys, "_range", *[F.sum(f"_{k}").over(within).alias(f"_upto_{k}") for k in ("now", "old")])
+    shares = placed.join(ranges, [*keys, "_range"]).join(sizes.select(*keys, "n_now", "n_before"), keys)
+    share_now = (F.col("_below_now") + F.col("_upto_now")) / F.nullif("n_now", F.lit(0))
+    share_old = (F.col("_below_old") + F.col("_upto_old")) / F.nullif("n_before", F.lit(0))
+    distance = shares.groupBy(*keys).agg(F.max(F.abs(share_now - share_old)).alias("distance"))
+    return sizes.join(distance, keys, "left").select(
+        "feature", "season", "n_before", "n_now", "mean_before", "mean_now", "distance"
+    )
+
+
+ALLOWED_DAYS = 30
+
+
+def opponent_allowed_rate(table: DataFrame, days: int = ALLOWED_DAYS) -> DataFrame:
+    """(opponent, day, opponentAllowedRate): points per minute that all players scored against a team lately.
+
+    Ratio of sums over games of the ``days`` days before ``day``, that day excluded. Games are
+    summed up by team and day first, so the rest handles one row for each of these.
+    """
+    points, minutes = as_double("PTS"), as_double("MIN")
+    day = F.to_date("GAME_DATE").alias("_day")
+    dated = table.where(F.col("GAME_DATE").isNotNull() & F.col(OPPONENT).isNotNull())
+    both = points.isNotNull() & minutes.isNotNull()
+    daily = dated.groupBy(OPPONENT, day).agg(
+        F.sum(F.when(both, points)).alias("_points"), F.sum(F.when(both, minutes)).alias("_minutes")
+    )
+    recent = Window.partitionBy(OPPONENT).orderBy(F.unix_date("_day")).rangeBetween(-days, -1)
+    allowed = F.sum("_points").over(recent) / F.nullif(F.sum("_minutes").over(recent), F.lit(0.0))
+    return daily.select(OPPONENT, "_day", allowed.alias("opponentAllowedRate"))

@@ -10,11 +10,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast import schemas
+from panelcast.functions.columns import as_double
 from panelcast.operators.split import exact_hash_split
 from panelcast.plans import diagnostics, features, models
 from panelcast.session import cut_lineage, write_parquet
@@ -319,3 +321,100 @@ def next_game_forecast(lines: DataFrame) -> DataFrame:
         points(1.0).alias("points_home"),
         points(0.0).alias("points_away"),
     )
+
+
+def _linear_fit(rows: DataFrame, inputs: Sequence[str], label: str) -> np.ndarray | None:
+    """``product_sums`` of all rows, in which no input is missing; None without rows."""
+    return models.product_sums(rows.withColumn("_all", F.lit("all")), inputs, label, "_all").get("all")
+
+
+COMPARISON = "model string, n_train long, n_test long, rmse double, mae double"
+
+
+def opponent_defence_report(lines: DataFrame) -> DataFrame:
+    """Whether it helps the leak-free baseline to know what the opponent has lately allowed.
+
+    ``lines`` holds one line per player and game. Least squares is fitted to the same training
+    rows with the points models' features (``form``) and with ``opponentAllowedRate``
+    beside them (``form_and_defence``). No rows if there is nothing to learn from.
+    """
+    spark, label, rate = lines.sparkSession, schemas.POINTS_LABEL, "opponentAllowedRate"
+    inputs = [*schemas.POINTS_FEATURES, rate]
+    table = cut_lineage(features.feature_table(lines, lag=1))
+    dated = features.complete_model_rows(table.where(F.col("GAME_DATE").isNotNull()), keep=["GAME_DATE", features.OPPONENT])
+    allowed = features.opponent_allowed_rate(table)
+    rows = dated.withColumn("_day", F.to_date("GAME_DATE")).join(allowed, [features.OPPONENT, "_day"]).dropna(subset=[rate])
+    split = cut_lineage(exact_hash_split(cut_lineage(rows), "row_id", SPLIT_SEED, TEST_SHARE))
+    sums = _linear_fit(split.where(~F.col("is_test")), inputs, label)
+    schema = f"{COMPARISON}, rate_coefficient double"
+    if sums is None:
+        return spark.createDataFrame([], schema)
+    both = models.least_squares(sums)
+    without = models.least_squares(np.delete(np.delete(sums, len(inputs), 0), len(inputs), 1))
+    found = []
+    for name, terms, columns in (("form", without, inputs[:-1]), ("form_and_defence", both, inputs)):
+        scored = split.where("is_test").withColumn("_linear", models.linear_value(terms, [F.col(c) for c in columns]))
+        errors = scored.agg(F.count(F.lit(1)), *diagnostics.error_metrics(label, "_linear")).first()
+        found.append((name, int(sums[0, 0]), *errors, terms[-1] if columns is inputs else None))
+    return spark.createDataFrame(found, schema)
+
+
+# From the fullest model to the one whose features every game has.
+FALLBACKS = {
+    "full": schemas.POINTS_FEATURES,
+    "form": ["pointsLast10", "minutesLast10", "pointsPerMinuteLast10", "isHomeGame"],
+    "career": ["careerPointsPerMinute", "careerMinutes", "isHomeGame"],
+    "home": ["isHomeGame"],
+}
+
+
+def fallback_predictions(lines: DataFrame) -> DataFrame:
+    """Points of every held-out game, by the fullest of four linear models whose features are known.
+
+    ``lines`` holds one line per player and game. Games without a date, points or
+    a home flag are left out. Each model learns from all training rows that have
+    its features; without any, its predictions are null.
+    """
+    label = schemas.POINTS_LABEL
+    table = features.feature_table(lines, lag=1).dropna(subset=["GAME_DATE", "isHomeGame"])
+    form = [c for c in schemas.POINTS_FEATURES if c != "isHomeGame"]
+    points = as_double(label).alias(label)
+    rows = table.select("row_id", "PlayerId", "isHomeGame", *form, points).dropna(subset=[label])
+    careers = features.add_career_means(features.placed_measures(lines, "PlayerId"), "PlayerId")
+    rows = rows.join(careers.select("row_id", "careerPointsPerMinute", "careerMinutes"), "row_id")
+    split = cut_lineage(exact_hash_split(cut_lineage(rows), "row_id", SPLIT_SEED, TEST_SHARE))
+    model, predicted = F.lit(None).cast("string"), F.lit(None).cast("double")
+    for name, inputs in reversed(FALLBACKS.items()):
+        sums = _linear_fit(split.where(~F.col("is_test")).dropna(subset=inputs), inputs, label)
+        value = F.lit(None) if sums is None else models.linear_value(models.least_squares(sums), [F.col(c) for c in inputs])
+        known = reduce(Column.__and__, [F.col(c).isNotNull() for c in inputs])
+        model, predicted = F.when(known, name).otherwise(model), F.when(known, value).otherwise(predicted)
+    return split.where("is_test").select(
+        "row_id", "PlayerId", model.alias("model"), F.col(label).alias("actual"), predicted.alias("predicted")
+    )
+
+
+def two_stage_comparison(
+    lines: DataFrame,
+    points: models.BoostingParams = models.POINTS_BOOSTING,
+    stages: models.BoostingParams = models.STAGE_BOOSTING,
+) -> DataFrame:
+    """Errors of the linear, the boosted and the two-stage model on the same held-out games.
+
+    ``lines`` holds one line per player and game. Only games that have every
+    feature of all three models count, so that they learn from the same rows too.
+    """
+    inputs, label = schemas.POINTS_FEATURES, schemas.POINTS_LABEL
+    aligned = features.aligned_rows(features.two_stage_history(lines, "PlayerId"))
+    form = features.complete_model_rows(features.feature_table(lines, lag=1))
+    rows = aligned.join(form.select("row_id", *[c for c in inputs if c != "isHomeGame"]), "row_id")
+    data = TwoStageData(cut_lineage(exact_hash_split(cut_lineage(rows), "row_id", SPLIT_SEED, TEST_SHARE)))
+    linear = models.fit_linear(data.train, inputs, label, "linear")
+    boosted = models.fit_boosted(data.train, inputs, label, points, "boosted")
+    scored = models.predict(boosted, models.predict(linear, data.test, "linear"), "boosted")
+    scored = cut_lineage(models.predict_two_stage(fit_two_stage(data, stages), scored))
+    n_train, found = data.train.count(), []
+    for name, predicted in (("linear", "linear"), ("boosted", "boosted"), ("two_stage", "points_pred")):
+        errors = scored.agg(F.count(F.lit(1)), *diagnostics.error_metrics(label, predicted)).first()
+        found.append((name, n_train, *errors))
+    return lines.sparkSession.createDataFrame(found, COMPARISON)
