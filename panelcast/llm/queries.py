@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm import (
@@ -45,10 +45,14 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents")
     ratios = secrets.fit_log_ratios(secrets.training_samples(docs))
     found = secrets.scan_secrets(docs, ratios)
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long") for k in range(3)]
+
+    def count(kind: int) -> Column:
+        # A second parameter of the lambda would get the position of the element.
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
     return found.select(
         "doc_id",
-        *[n.alias(f"n_{name}") for n, name in zip(counts, secrets.KINDS, strict=False)],
+        *[count(k).alias(f"n_{secrets.KINDS[k]}") for k in range(3)],
         F.sha2(secrets.spans_text(F.filter("secrets", lambda s: s["kind"] < 3)), 256).alias("base_sha256"),
         secrets.spans_text(F.col("secrets")).alias("spans"),
     )
