@@ -11,14 +11,16 @@ and its rest opens the next sequence.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from panelcast.llm.common import frame_of, hash_sample, stored
 from panelcast.llm.vocabulary import word_encoder
@@ -39,30 +41,38 @@ FEW_PARTITIONS = 64
 PARTITION_TOKENS = 1 << 25
 
 
+def encoded(batches: Iterable[pa.RecordBatch], encode: Callable[[list[str]], list[bytes]]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, ids) of (doc_id, text), in small batches, so that a task holds few texts and token ids at once."""
+    end = np.array([END_TOKEN], dtype="<u4").tobytes()
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            part = batch.slice(at, TEXTS_AT_ONCE)
+            ids = [x + end for x in encode([t or "" for t in part.column(1).to_pylist()])]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+
+
 def tokenised(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, ids): each text's token ids and the end token, as little-endian unsigned 32-bit numbers."""
     model = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
-    end = np.array([END_TOKEN], dtype="<u4").tobytes()
 
-    @F.pandas_udf("binary")
-    def ids(texts: pd.Series) -> pd.Series:
-        encoder, encoded = word_encoder(model.value), []
-        for at in range(0, len(texts), TEXTS_AT_ONCE):
-            encoded += encoder.encode([t or "" for t in texts[at : at + TEXTS_AT_ONCE]])
-        return pd.Series([x + end for x in encoded], dtype=object)
+    def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return encoded(batches, word_encoder(model.value).encode)
 
-    return docs.select(F.col(doc_id).alias("doc_id"), ids(F.col(text)).alias("ids"))
+    named = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    return named.mapInArrow(ids, StructType([named.schema["doc_id"], StructField("ids", BinaryType())]))
 
 
 def _token_frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    documents, count, total = np.zeros(0, dtype=np.int64), 0, 0
+    documents, places, count, total = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), 0, 0
     for batch in batches:
         for ids in batch["ids"]:
             tokens = np.frombuffer(ids, dtype="<u4")
-            seen = np.unique(tokens)
-            if seen[-1] >= len(documents):
-                documents = np.pad(documents, (0, 2 * int(seen[-1]) + 1 - len(documents)))
-            documents[seen] += 1
+            if (top := int(tokens.max())) >= len(documents):
+                documents, places = (np.pad(x, (0, 2 * top + 1 - len(x))) for x in (documents, places))
+            # Of equal tokens, the one whose place is kept counts.
+            own = np.arange(len(tokens))
+            places[tokens] = own
+            documents[tokens[places[tokens] == own]] += 1
             count, total = count + 1, total + len(tokens)
     seen = np.flatnonzero(documents)
     yield pd.DataFrame({"token": np.append(seen, [-1, -2]), "n": np.append(documents[seen], [count, total])})
@@ -127,6 +137,22 @@ def places(found: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return nearest @ CENTRES ** np.arange(nearest.shape[1])[::-1]
 
 
+def range_bounds(found: np.ndarray, hashes: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes that cut a sample, sorted by both, into ``ranges`` equal parts."""
+    cuts = np.lexsort((hashes, found))[np.arange(1, ranges) * len(found) // ranges]
+    return found[cuts], hashes[cuts]
+
+
+def range_numbers(
+    found: np.ndarray, hashes: np.ndarray, bound_places: np.ndarray, bound_hashes: np.ndarray
+) -> np.ndarray:
+    """The range of each document: how many bounds are not above its place and hash."""
+    first, end = (np.searchsorted(bound_places, found, side) for side in ("left", "right"))
+    for i in np.flatnonzero(first < end):
+        first[i] += np.searchsorted(bound_hashes[first[i] : end[i]], hashes[i], "right")
+    return first.astype(np.int32)
+
+
 def sorted_by_content(tokens: DataFrame, idf: np.ndarray, mean_length: float, partitions: int) -> DataFrame:
     """``tokens`` (doc_id, ids) in ``partitions`` ranges of similar documents.
 
@@ -137,24 +163,31 @@ def sorted_by_content(tokens: DataFrame, idf: np.ndarray, mean_length: float, pa
     directions = np.random.default_rng(0).standard_normal((len(idf), SKETCH), dtype=np.float32)
     context = tokens.sparkSession.sparkContext
     shared = context.broadcast((idf, mean_length, directions))
+    hashed = tokens.select("doc_id", "ids", F.xxhash64("doc_id", "ids").alias("_hash"))
 
     def sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"sketch": list(sketches(batch["ids"], *shared.value))})
+            yield pd.DataFrame({"sketch": list(sketches(batch["ids"], *shared.value)), "hash": batch["_hash"]})
 
-    sample = hash_sample(tokens, SAMPLE_DOCUMENTS, "doc_id", "ids").select("ids")
+    sample = hash_sample(hashed, SAMPLE_DOCUMENTS, "doc_id", "ids").select("ids", "_hash")
     # Copies of one row share a hash, so only the limit bounds the sample for certain.
-    rows = sample.mapInPandas(sampled, "sketch array<float>").limit(2 * SAMPLE_DOCUMENTS).collect()
+    rows = sample.mapInPandas(sampled, "sketch array<float>, hash long").limit(2 * SAMPLE_DOCUMENTS).collect()
     if not rows:
         return tokens.select("doc_id", "ids")
-    centres = context.broadcast(learn_centres(np.array(sorted(r["sketch"] for r in rows), dtype=np.float32)))
-
-    @F.pandas_udf("long")
-    def place(encoded: pd.Series) -> pd.Series:
-        return pd.Series(places(sketches(encoded, *shared.value), centres.value), dtype="int64")
-
-    placed = tokens.select("doc_id", "ids", place("ids").alias("_place"), F.xxhash64("doc_id", "ids").alias("_hash"))
-    ranges = placed.repartitionByRange(partitions, "_place", "_hash").sortWithinPartitions("_place", "_hash", "doc_id")
+    rows.sort()
+    found = np.array([r["sketch"] for r in rows], dtype=np.float32)
+    learned = learn_centres(found)
+    bounds = range_bounds(places(found, learned), np.array([r["hash"] for r in rows]), partitions)
+    centres = context.broadcast((learned, *bounds))
+
+    @F.pandas_udf("place long, range int")
+    def place(encoded: pd.Series, hashes: pd.Series) -> pd.DataFrame:
+        learned, *bounds = centres.value
+        found = places(sketches(encoded, *shared.value), learned)
+        return pd.DataFrame({"place": found, "range": range_numbers(found, hashes.to_numpy(), *bounds)})
+
+    placed = hashed.withColumn("_at", place("ids", "_hash"))
+    ranges = placed.repartitionById(partitions, F.col("_at.range")).sortWithinPartitions("_at.place", "_hash", "doc_id")
     return ranges.select("doc_id", "ids")
 
 
@@ -164,7 +197,8 @@ class Index:
     def __init__(self, documents: list[np.ndarray], idf: np.ndarray, mean_length: float) -> None:
         self.terms, weights = zip(*[term_weights(d, idf, mean_length) for d in documents], strict=True)
         every = np.concatenate(self.terms)
-        order = np.argsort(every, kind="stable")
+        # Numbers of 16 bits are sorted several times faster.
+        order = np.argsort(every.astype(np.uint16) if len(idf) <= 1 << 16 else every, kind="stable")
         self.documents = np.repeat(np.arange(len(documents)), [len(t) for t in self.terms])[order]
         self.weights = np.concatenate(weights)[order]
         self.starts = np.searchsorted(every[order], np.arange(len(idf) + 1))

@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpora import documents
 from tokenizers import Tokenizer
@@ -76,6 +77,20 @@ def test_every_token_lies_in_one_piece(spark, odd_texts, window):
         assert end <= window and end & (end - 1) == 0
 
 
+def test_texts_are_encoded_a_few_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(5000)), "text": ["a"] * 4999 + [None]})
+    seen = []
+
+    def encode(texts):
+        seen.append(len(texts))
+        return [t.encode() for t in texts]
+
+    found = packing.encoded([batch], encode)
+    assert next(found).num_rows == seen[0] <= 256
+    assert len(seen) == 1
+    assert sum(b.num_rows for b in found) + seen[0] == 5000
+
+
 def test_neighbours_share_words():
     rng = np.random.default_rng(1)
     topics = [rng.integers(100 * t, 100 * t + 100, 50).astype("<u4") for t in rng.permutation(np.arange(40) % 8)]
@@ -96,6 +111,15 @@ def test_short_documents_fill_a_window_with_their_own_topic():
     assert np.mean([len(s) for s in sequences.values()]) < 1.2
 
 
+def test_documents_are_spread_over_ranges_by_place_and_hash():
+    rng = np.random.default_rng(4)
+    # Half of all documents have the same place.
+    places, hashes = np.where(rng.random(5000) < 0.5, 7, rng.integers(0, 20, 5000)), rng.integers(-(1 << 62), 1 << 62, 5000)
+    numbers = packing.range_numbers(places, hashes, *packing.range_bounds(places, hashes, 8))
+    assert np.bincount(numbers).tolist() == [625] * 8
+    assert (np.diff(numbers[np.lexsort((hashes, places))]) >= 0).all()
+
+
 def test_related_documents_stored_apart_meet(spark):
     """The best neighbours by BM25 over all documents lie in a document's own shard, a tenth of the corpus."""
     rng, n = np.random.default_rng(3), 4000
