@@ -83,6 +83,12 @@ def test_linear_fit_recovers_exact_relation(spark):
     assert terms["b"] == pytest.approx(-3.0, abs=1e-9)
 
 
+def test_training_partitions_are_worth_a_task():
+    assert models.training_partitions(1_600_000, 7) == 4
+    # However many rows there are, a partition stays small enough for a task.
+    assert models.training_partitions(10**9, 7) >= 10**9 * 72 // models.TRAINING_PARTITION_BYTES
+
+
 def test_coefficient_importance_ranks_absolute_values(spark):
     terms = spark.createDataFrame(
         [("intercept", 9.0), ("a", 2.0), ("b", -3.0), ("c", 0.5)], "term string, coefficient double"
