@@ -83,6 +83,15 @@ def test_linear_fit_recovers_exact_relation(spark):
     assert terms["b"] == pytest.approx(-3.0, abs=1e-9)
 
 
+def test_linear_fit_stores_no_copy_of_its_rows(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(models, "cut_lineage", lambda df: stored.append(df) or df)
+    train = spark.range(50).selectExpr("id AS a", "id * id AS b", "id % 7 AS c", "2.0 * id + 1 AS y")
+    terms = dict(models.linear_terms(models.fit_linear(train, FEATURES, "y"), FEATURES))
+    assert terms["a"] == pytest.approx(2) and terms["intercept"] == pytest.approx(1)
+    assert not stored
+
+
 def test_training_partitions_are_worth_a_task():
     assert models.training_partitions(1_600_000, 7) == 4
     # However many rows there are, a partition stays small enough for a task.
