@@ -93,7 +93,7 @@ def test_linear_fit_stores_no_copy_of_its_rows(spark, monkeypatch):
 
 
 def test_training_partitions_are_worth_a_task():
-    assert models.training_partitions(1_600_000, 7) == 4
+    assert models.training_partitions(1_600_000, 7) == 32
     # However many rows there are, a partition stays small enough for a task.
     assert models.training_partitions(10**9, 7) >= 10**9 * 72 // models.TRAINING_PARTITION_BYTES
 
