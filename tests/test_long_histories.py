@@ -46,3 +46,9 @@ def test_short_histories_are_shuffled_once(spark, log):
     for table in (features.feature_table(stored), features.two_stage_history(stored, "PlayerId")):
         plan = table._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_aligned_rows_hold_what_the_stages_read(spark, log):
+    rows = features.aligned_rows(features.two_stage_history(log, "PlayerId"))
+    read = {*schemas.RATE_FEATURES, schemas.RATE_LABEL, *schemas.MINUTES_FEATURES, schemas.MINUTES_LABEL}
+    assert set(rows.columns) == {"row_id", "PlayerId", "PTS", *read}
