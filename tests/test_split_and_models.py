@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import re
 
 import numpy as np
 import pandas as pd
@@ -170,6 +171,14 @@ def test_permutation_importance_ranks_the_stronger_feature_first(spark):
     assert [r.rank for r in ranked] == [1, 2, 3]
 
 
+def test_permutation_sends_each_recipient_once(spark, capsys):
+    df = _step_frame(spark, seed=8)
+    model = models.fit_linear(df, FEATURES, "y")
+    diagnostics.permutation_importance(model, df, FEATURES, "y", repeats=3).explain()
+    # Donors are copied for their ranks and for the counts behind these, and pairs for each feature.
+    assert len(re.findall(r"\bGenerate explode", capsys.readouterr().out)) == 3
+
+
 def test_permutation_keeps_column_values(spark):
     from panelcast.operators.ordinals import hash_ranks
 
